@@ -64,14 +64,14 @@ def format_duration(ms: ColumnOrName) -> Column:
     NULL for a NULL duration.
     """
     ms = _col(ms)
-    return F.format_string(
+    return F.when(ms.isNotNull(), F.format_string(
         '"hours:" %d,' + _TAB + '"minutes:" %d,' + _TAB + '"seconds:" %d ,'
         + _TAB + '"milliseconds:" %d',
         F.floor(ms / 3600000),
         F.floor(F.pmod(ms, F.lit(3600000)) / 60000),
         F.floor(F.pmod(ms, F.lit(60000)) / 1000),
         F.pmod(ms, F.lit(1000)),
-    ).alias("label")
+    ))
 
 
 def format_duration_compat(ms: ColumnOrName, whole_days: ColumnOrName) -> Column:

@@ -22,6 +22,8 @@ from starmart.schema import CATEGORIES
 
 from pyspark.sql import functions as F
 
+from starmart.plans import warehouse as _warehouse
+
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
     return Star.from_sources(spark, source_dir)
@@ -224,3 +226,33 @@ approx_distinct_products_by_store = _insight("approx_distinct_products_by_store"
 approx_quantity_quantiles_by_store_type = _insight("approx_quantity_quantiles_by_store_type")
 approx_line_revenue_quantiles_by_category = _insight("approx_line_revenue_quantiles_by_category")
 approx_top_products_by_units = _insight("approx_top_products_by_units")
+
+
+# -- the warehouse ------------------------------------------------------------
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh into a new warehouse version; returns the key audit
+    that decides whether the version is published."""
+    return _warehouse.build_warehouse(spark, source_dir)
+
+
+def resume_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finish a stopped build of these sources (or return the audit of the
+    finished one); returns the key audit."""
+    return _warehouse.resume_warehouse_build(spark, source_dir)
+
+
+def cleaning_yield(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read, rejected and written by each load job, as counted
+    during the load of the latest build of these sources."""
+    run_id = _warehouse.latest_finished_run(spark, source_dir)
+    return _warehouse.Warehouse.at(spark).cleaning_yield(run_id)
+
+
+def sales_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the wide sales table, partitioned by year, into a new export
+    folder under the warehouse root and return what was written."""
+    wide = insights.sales_wide_table(_star(spark, source_dir))
+    path = _warehouse.new_export_path(spark, "sales_wide_table")
+    wide.write.partitionBy("year").parquet(path)
+    return spark.read.schema(wide.schema).parquet(path).select(*wide.columns)
