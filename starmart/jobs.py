@@ -23,6 +23,7 @@ from starmart.schema import CATEGORIES
 from pyspark.sql import functions as F
 
 from starmart.plans import warehouse as _warehouse
+from starmart.streaming import jobs as _streaming
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -256,3 +257,35 @@ def sales_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
     path = _warehouse.new_export_path(spark, "sales_wide_table")
     wide.write.partitionBy("year").parquet(path)
     return spark.read.schema(wide.schema).parquet(path).select(*wide.columns)
+
+
+# -- streaming ------------------------------------------------------------------
+
+def stream_orders_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streamed orders appended to the fact table (exactly once)."""
+    return _streaming.stream_orders_ingest(spark, source_dir)
+
+
+def stream_date_times_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streamed sale times appended to the date dimension, late rows kept."""
+    return _streaming.stream_date_times_ingest(spark, source_dir)
+
+
+def stream_revenue_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per year-month over two streams arriving in any order."""
+    return _streaming.stream_revenue_by_year_month(spark, source_dir)
+
+
+def stream_sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running web versus offline totals over streamed orders."""
+    return _streaming.stream_sales_by_channel(spark, source_dir)
+
+
+def stream_store_responses_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest store record per id over streamed API responses."""
+    return _streaming.stream_store_responses_latest(spark, source_dir)
+
+
+def stream_sale_gaps_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean sale gap per year over streamed sale times."""
+    return _streaming.stream_sale_gaps_by_year(spark, source_dir)

@@ -133,9 +133,18 @@ def _year_gap_totals(star: Star) -> DataFrame:
     earliest year), so per-year min, max and count suffice: one partial
     aggregation, then a window over at most one row per calendar year.
     """
-    per_year = (sale_instants(star).groupBy(F.year("ts").alias("_y"))
-                .agg(F.min("ts").alias("_min"), F.max("ts").alias("_max"),
-                     F.count(F.lit(1)).alias("_n")))
+    return year_gap_totals(year_instant_stats(sale_instants(star)))
+
+
+def year_instant_stats(instants: DataFrame) -> DataFrame:
+    """(_y, _min, _max, _n): first and last instant and count per year."""
+    return (instants.groupBy(F.year("ts").alias("_y"))
+            .agg(F.min("ts").alias("_min"), F.max("ts").alias("_max"),
+                 F.count(F.lit(1)).alias("_n")))
+
+
+def year_gap_totals(per_year: DataFrame) -> DataFrame:
+    """Summed gaps and gap counts per year from per-year instant stats."""
     w = Window.orderBy("_y")
     prev_max = F.lag("_max").over(w)
     first = prev_max.isNull()
@@ -149,7 +158,11 @@ def _year_gap_totals(star: Star) -> DataFrame:
 
 def sales_gap_by_year_all(star: Star) -> DataFrame:
     """Every year with a sale: floored mean gap (ms) and its label."""
-    t = _year_gap_totals(star)
+    return mean_gaps(_year_gap_totals(star))
+
+
+def mean_gaps(t: DataFrame) -> DataFrame:
+    """year, mean_gap_ms and its label from per-year gap totals."""
     mean = F.when(F.col("_gaps") > 0, F.floor(F.col("_sum_ms") / F.col("_gaps")))
     return t.select(
         F.col("_y").cast("string").alias("year"),

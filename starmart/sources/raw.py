@@ -40,3 +40,24 @@ def read_product_listing(rows: DataFrame, key: str = "row_no") -> DataFrame:
     return rows.select(
         *[F.col(c) if c == key else null_tokens(c, CSV_NULL_TOKENS).alias(c) for c in rows.columns]
     )
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def read_raw_stream(spark: SparkSession, source_dir: str, name: str,
+                    files_per_batch: int | None = None) -> DataFrame:
+    """A raw table as a stream of appended files, read with its declared
+    schema.  The table may be one file (``<name>.parquet``) or a folder of
+    part files that grows as new rows land."""
+    path = raw_path(source_dir, name)
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
