@@ -289,3 +289,19 @@ def stream_store_responses_latest(spark: SparkSession, source_dir: str) -> DataF
 def stream_sale_gaps_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean sale gap per year over streamed sale times."""
     return _streaming.stream_sale_gaps_by_year(spark, source_dir)
+
+
+def run_all_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine business reports in one frame (report, position, row).
+
+    They run over the current published warehouse version when there is
+    one, otherwise over the star as the load jobs return it on the raw
+    sources.
+    """
+    wh = _warehouse.Warehouse.at(spark)
+    try:
+        current = wh.current_run()
+    except Exception:
+        current = None
+    star = wh.star(current) if current else _star(spark, source_dir)
+    return reports.reports_as_rows(reports.run_all_reports(star))

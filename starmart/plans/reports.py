@@ -246,3 +246,39 @@ def sale_gaps_per_sale(star: Star) -> DataFrame:
         F.explode(F.array_repeat(F.lit(0), F.col("_size").cast("int"))).alias("_x")
     ).drop("_x")
     return lead_rows.unionByName(zero_gap)
+
+
+CORE_REPORTS = {
+    "stores_by_country": stores_by_country,
+    "top_localities": top_localities,
+    "top_sales_months": top_sales_months,
+    "sales_by_channel": sales_by_channel,
+    "sales_share_by_store_type": sales_share_by_store_type,
+    "top_sales_year_months": top_sales_year_months,
+    "staff_by_country": staff_by_country,
+    "country_sales_by_store_type": country_sales_by_store_type,
+    "sales_gap_by_year": sales_gap_by_year,
+}
+
+
+def run_all_reports(star: Star) -> dict[str, DataFrame]:
+    """The nine business reports over one star, by name."""
+    return {name: fn(star) for name, fn in CORE_REPORTS.items()}
+
+
+def reports_as_rows(reports_by_name: dict[str, DataFrame]) -> DataFrame:
+    """All reports in one frame: (report, position, row as JSON text),
+    position being the row's place in the report's own order."""
+    parts = []
+    for name, df in reports_by_name.items():
+        cols = df.columns
+        numbered = df.withColumn("_pos", F.monotonically_increasing_id())
+        w = Window.orderBy("_pos")
+        parts.append(numbered.select(
+            F.lit(name).alias("report"),
+            F.row_number().over(w).cast("int").alias("position"),
+            F.to_json(F.struct(*cols)).alias("row")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
