@@ -33,6 +33,7 @@ from starmart.functions.dates import (
 from starmart.functions.validate import (
     canonical_uuid,
     is_email,
+    is_uuid,
     is_phone,
     validate_email,
     validate_phone,
@@ -46,7 +47,7 @@ from starmart.functions.classify import (
 __all__ = [
     "availability_flag", "canonical_uuid", "digits_without_leading_zeros",
     "fix_typos", "format_duration", "format_duration_compat", "is_email",
-    "is_phone", "normalize_identifier", "normalize_phone", "null_tokens",
+    "is_phone", "is_uuid", "normalize_identifier", "normalize_phone", "null_tokens",
     "parse_decimal_double", "parse_mixed_dates", "parse_price",
     "repair_integer", "round_money", "sale_date", "sale_instant",
     "sales_channel", "strip_leading_zeros", "trim_blanks", "validate_email",

@@ -27,7 +27,7 @@ def whole_number(c: ColumnOrName) -> Column:
     return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast("int"))
 
 
-_HMS = r"\A([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
+_HMS = r"\A[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
 def sale_instant(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName,
@@ -35,10 +35,11 @@ def sale_instant(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName,
     """Zone-free timestamp from year, month and day texts (whole numbers)
     and a 24-hour ``H:m:s`` time; NULL unless they form a valid date-time."""
     t = _col(time_of_day)
-    h = F.when(t.rlike(_HMS), F.regexp_extract(t, _HMS, 1).cast("int"))
-    m = F.regexp_extract(t, _HMS, 2).try_cast("int")
-    s = F.regexp_extract(t, _HMS, 3).try_cast("int")
-    ok = (h < 24) & (m < 60) & (s < 60)
+    parts = F.split(t, ":")
+    h = parts.getItem(0).cast("int")
+    m = parts.getItem(1).cast("int")
+    s = parts.getItem(2).cast("int")
+    ok = t.rlike(_HMS) & (h < 24) & (m < 60) & (s < 60)
     ts = F.try_make_timestamp_ntz(
         whole_number(year), whole_number(month), whole_number(day), h, m, s
     )

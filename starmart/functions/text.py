@@ -36,20 +36,27 @@ def normalize_phone(c: ColumnOrName) -> Column:
     return F.regexp_replace(no_trunk, r"[^0-9]", "")
 
 
+# ASCII white space: space, tab, line feed, vertical tab, form feed, return.
+ASCII_BLANKS = " \t\n\u000b\f\r"
+
+
 def trim_blanks(c: ColumnOrName) -> Column:
     """Remove leading and trailing ASCII white space."""
-    return F.regexp_replace(_col(c), r"\A\s+|\s+\z", "")
+    return F.trim(_col(c), F.lit(ASCII_BLANKS))
 
 
 def strip_leading_zeros(c: ColumnOrName) -> Column:
     """Drop leading zeros but keep at least one character (``000`` -> ``0``)."""
-    return F.regexp_replace(_col(c), r"\A0+(?=.)", "")
+    c = _col(c)
+    stripped = F.ltrim(c, F.lit("0"))
+    return F.when((stripped == "") & (c != ""), F.lit("0")).otherwise(stripped)
 
 
 def digits_without_leading_zeros(c: ColumnOrName) -> Column:
     """All-ASCII-digit text without its leading zeros; anything else NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"\A[0-9]+\z"), strip_leading_zeros(c))
+    return (F.when(c.rlike(r"\A[1-9][0-9]*\z"), c)
+            .when(c.rlike(r"\A[0-9]+\z"), strip_leading_zeros(c)))
 
 
 def normalize_identifier(c: ColumnOrName) -> Column:
@@ -60,8 +67,12 @@ def normalize_identifier(c: ColumnOrName) -> Column:
     otherwise NULL.  The result stays text, so long numbers never overflow
     and fact and dimension keys normalise identically.
     """
-    kept = F.regexp_replace(_col(c), r"[^A-Za-z0-9\s]", "")
-    return digits_without_leading_zeros(trim_blanks(kept))
+    c = _col(c)
+    kept = F.regexp_replace(c, r"[^A-Za-z0-9\s]", "")
+    # Plain numbers without leading zeros (the common case) are already
+    # normal; only other values go through the repairs.
+    return F.when(c.rlike(r"\A[1-9][0-9]*\z"), c).otherwise(
+        digits_without_leading_zeros(trim_blanks(kept)))
 
 
 def null_tokens(c: ColumnOrName, tokens: Iterable[str]) -> Column:

@@ -20,6 +20,8 @@ PHONE_PATTERN = r"\A(?:\+|\(\+)?[0-9 _()\-]*\z"
 _HEX4 = r"[0-9A-Fa-f]{4}"
 _UUID_BODY = rf"{_HEX4}(?:-?{_HEX4}){{7}}"
 UUID_PATTERN = rf"\A(?:\{{{_UUID_BODY}\}}|{_UUID_BODY})\z"
+CANONICAL_UUID_PATTERN = (r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}"
+                          r"-[0-9a-f]{12}\z")
 
 
 def is_email(c: ColumnOrName) -> Column:
@@ -42,12 +44,21 @@ def validate_phone(c: ColumnOrName) -> Column:
     return F.when(is_phone(c), _col(c))
 
 
+def is_uuid(c: ColumnOrName) -> Column:
+    """True when the text is a UUID in any accepted form (NULL for NULL)."""
+    return _col(c).rlike(UUID_PATTERN)
+
+
 def canonical_uuid(c: ColumnOrName) -> Column:
     """32 hex digits in either case, with optional braces and hyphens after
     any group of four, written lower-case 8-4-4-4-12; anything else NULL."""
     c = _col(c)
-    hexes = F.lower(F.translate(c, "{}-", ""))
-    grouped = F.regexp_replace(
-        hexes, r"\A(.{8})(.{4})(.{4})(.{4})(.{12})\z", "$1-$2-$3-$4-$5"
-    )
-    return F.when(c.rlike(UUID_PATTERN), grouped)
+    h = F.lower(F.translate(c, "{}-", ""))
+    grouped = F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4),
+                          F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12))
+    # Values already in canonical form (the common case) pass after one
+    # match.  Otherwise the grouping is blanked by concatenating NULL rather
+    # than placed inside a CASE branch, so that the shared
+    # lower(translate(...)) is computed once per row.
+    regrouped = F.concat(grouped, F.when(is_uuid(c), F.lit("")))
+    return F.when(c.rlike(CANONICAL_UUID_PATTERN), c).otherwise(regrouped)

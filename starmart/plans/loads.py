@@ -70,9 +70,16 @@ def _too_long(c: str | Column, limit: int) -> Column:
     return F.char_length(c) > limit
 
 
-def _bad_uuid(raw: Column, canonical: Column) -> Column:
-    """A non-NULL value that is not a UUID."""
-    return raw.isNotNull() & canonical.isNull()
+def _bad_uuid(raw: Column) -> Column:
+    """A non-NULL value that is not a UUID (checked on the raw text, so the
+    reject filter never recomputes the canonical form)."""
+    return raw.isNotNull() & ~sf.is_uuid(raw)
+
+
+def _normalized_too_long(raw: str, normalized: str, limit: int) -> Column:
+    """Normalising never lengthens a value, so only long raw values need
+    their normalised length checked."""
+    return (F.char_length(raw) > limit) & _too_long(normalized, limit)
 
 
 def _stage(table: str, df: DataFrame, checks: list[tuple[str, Column]],
@@ -119,7 +126,7 @@ def load_dim_users(raw: DataFrame) -> LoadOutput:
     uuid = sf.canonical_uuid("user_uuid")
     typed = distinct.withColumn("_uuid_raw", F.col("user_uuid")).withColumn("user_uuid", uuid)
     checks = [
-        ("user_uuid", _bad_uuid(F.col("_uuid_raw"), F.col("user_uuid"))),
+        ("user_uuid", _bad_uuid(F.col("_uuid_raw"))),
         ("first_name", _too_long("first_name", 255)),
         ("last_name", _too_long("last_name", 255)),
         ("country_code", _too_long("country_code", 2)),
@@ -220,7 +227,7 @@ def load_dim_products(raw: DataFrame) -> LoadOutput:
     )
     checks = [
         ("product_code", _too_long("product_code", 50)),
-        ("uuid", _bad_uuid(F.col("_uuid_raw"), F.col("uuid"))),
+        ("uuid", _bad_uuid(F.col("_uuid_raw"))),
     ]
     return _stage("dim_products", typed, checks, F.col("_raw"))
 
@@ -243,13 +250,13 @@ def load_orders_table(raw: DataFrame) -> LoadOutput:
         "store_code", "product_code",
         F.when(_in_smallint(q), q.try_cast("smallint")).alias("product_quantity"),
         F.col("date_uuid").alias("_d_raw"), F.col("user_uuid").alias("_u_raw"),
-        q.alias("_q_raw"),
+        F.col("card_number").alias("_c_raw"), q.alias("_q_raw"),
         F.struct(*cols).alias("_raw"),
     )
     checks = [
-        ("date_uuid", _bad_uuid(F.col("_d_raw"), F.col("date_uuid"))),
-        ("user_uuid", _bad_uuid(F.col("_u_raw"), F.col("user_uuid"))),
-        ("card_number", _too_long("card_number", 50)),
+        ("date_uuid", _bad_uuid(F.col("_d_raw"))),
+        ("user_uuid", _bad_uuid(F.col("_u_raw"))),
+        ("card_number", _normalized_too_long("_c_raw", "card_number", 50)),
         ("store_code", _too_long("store_code", 50)),
         ("product_code", _too_long("product_code", 50)),
         ("product_quantity", F.col("_q_raw").isNotNull() & ~_in_smallint(F.col("_q_raw"))),
@@ -258,8 +265,11 @@ def load_orders_table(raw: DataFrame) -> LoadOutput:
 
 
 def _date_part(c: str) -> Column:
-    t = sf.trim_blanks(c)
-    return F.when(t.rlike(r"\A[0-9]+\z"), sf.strip_leading_zeros(t)).otherwise(t)
+    """Blank-trimmed; digits lose leading zeros; other text unchanged."""
+    raw = F.col(c)
+    t = sf.trim_blanks(raw)
+    slow = F.when(t.rlike(r"\A[0-9]+\z"), sf.strip_leading_zeros(t)).otherwise(t)
+    return F.when(raw.rlike(r"\A[1-9][0-9]*\z"), raw).otherwise(slow)
 
 
 def load_dim_date_times(raw: DataFrame) -> LoadOutput:
@@ -282,7 +292,7 @@ def load_dim_date_times(raw: DataFrame) -> LoadOutput:
         F.struct(*cols).alias("_raw"),
     )
     checks = [
-        ("date_uuid", _bad_uuid(F.col("_d_raw"), F.col("date_uuid"))),
+        ("date_uuid", _bad_uuid(F.col("_d_raw"))),
         ("year", _too_long("year", 4)),
         ("month", _too_long("month", 2)),
         ("day", _too_long("day", 2)),

@@ -39,11 +39,11 @@ def golden_star(spark):
         ("u2", "A", "B", None, "c", "a@b.co", "x", "UK", "GB", "1", None),
     ]
     cards = [("1", "01/30", "VISA 16 digit", None), ("2", "01/30", "Maestro", None)]
-    return Star(
-        dim_users=spark.createDataFrame(users, schema("dim_users")),
-        dim_card_details=spark.createDataFrame(cards, schema("dim_card_details")),
-        dim_store_details=spark.createDataFrame(stores, schema("dim_store_details")),
-        dim_products=spark.createDataFrame(products, schema("dim_products")),
-        orders_table=spark.createDataFrame(orders, schema("orders_table")),
-        dim_date_times=spark.createDataFrame(dates, schema("dim_date_times")),
-    )
+    return Star.from_tables({
+        "dim_users": spark.createDataFrame(users, schema("dim_users")),
+        "dim_card_details": spark.createDataFrame(cards, schema("dim_card_details")),
+        "dim_store_details": spark.createDataFrame(stores, schema("dim_store_details")),
+        "dim_products": spark.createDataFrame(products, schema("dim_products")),
+        "orders_table": spark.createDataFrame(orders, schema("orders_table")),
+        "dim_date_times": spark.createDataFrame(dates, schema("dim_date_times")),
+    })
