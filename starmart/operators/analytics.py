@@ -37,15 +37,32 @@ def with_grand_total(groups: DataFrame, value: str, total_name: str = "_total")
             .join(F.broadcast(total), "_one").drop("_one"))
 
 
+def exact_ratio(x: Column, y: Column, scale: int = 2) -> Column:
+    """x / y rounded half away from zero to ``scale`` places, exactly.
+
+    A decimal division keeps only a few places and rounds them, so
+    rounding its result again can move a value across a .005 boundary.
+    Here both operands (at most two decimal places) become integers and
+    the rounding is done with integer division.  NULL when y is 0 or NULL.
+    """
+    k = 10 ** scale
+    xi = (x * 100).cast("decimal(38,0)")
+    yi = (y * 100).cast("decimal(38,0)")
+    num = F.abs(xi) * F.lit(2 * k) + F.abs(yi)
+    den = F.abs(yi) * F.lit(2)
+    q = F.call_function("div", num, den).cast("decimal(38,0)")
+    negative = (xi < 0) != (yi < 0)
+    signed = F.when(negative & (xi != 0), -q).otherwise(q)
+    return F.when(yi != 0, (signed / F.lit(k)).cast(MONEY))
+
+
 def share_of_total(groups: DataFrame, value: str, out: str, scale: int = 2) -> DataFrame:
     """Percentage of each group's ``value`` in the grand total, rounded half
     away from zero; NULL when the total is 0 or NULL.  Computed before any
     limit, so the kept groups may sum to less than 100."""
     t = with_grand_total(groups, value)
-    num = F.col(value).cast("decimal(24,2)") * F.lit(100)
-    den = F.col("_total").cast("decimal(24,2)")
-    pct = F.when(den != 0, F.round(F.try_divide(num, den), scale))
-    return t.withColumn(out, pct.cast(MONEY)).drop("_total")
+    pct = exact_ratio(F.col(value) * F.lit(100), F.col("_total"), scale)
+    return t.withColumn(out, pct).drop("_total")
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:

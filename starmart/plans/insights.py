@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import functions as sf
-from starmart.operators.analytics import MONEY, exact_sum, line_revenue, top_k
+from starmart.operators.analytics import MONEY, exact_ratio, exact_sum, line_revenue, top_k
 from starmart.operators.sketches import heavy_hitters
 from starmart.plans.reports import _stores, dated_priced_orders, priced_orders
 from starmart.plans.star import Star
@@ -183,10 +183,8 @@ def revenue_per_staff_by_store(star: Star) -> DataFrame:
     g = (priced_orders(star).join(stores, "store_code")
          .groupBy("store_code", "store_type", "country_code", "staff_numbers")
          .agg(exact_sum("revenue").alias("revenue")))
-    per = F.when(F.col("staff_numbers") != 0,
-                 F.round(F.col("revenue").cast("decimal(18,2)")
-                         / F.col("staff_numbers").cast("decimal(5,0)"), 2))
-    return g.withColumn("revenue_per_staff", per.cast(MONEY))
+    per = exact_ratio(F.col("revenue"), F.col("staff_numbers").cast("decimal(5,0)"))
+    return g.withColumn("revenue_per_staff", per)
 
 
 def available_vs_removed_revenue(star: Star) -> DataFrame:
@@ -214,12 +212,10 @@ def monthly_revenue_change(star: Star) -> DataFrame:
         F.when(F.col("month") == 12, F.col("year") + 1).otherwise(F.col("year")).alias("year"),
         F.when(F.col("month") == 12, F.lit(1)).otherwise(F.col("month") + 1).alias("month"),
         F.col("revenue").alias("previous_revenue"))
-    pct = F.when(F.col("previous_revenue") != 0, F.round(
-        (F.col("revenue").cast("decimal(24,2)") - F.col("previous_revenue").cast("decimal(24,2)"))
-        * F.lit(100) / F.col("previous_revenue").cast("decimal(24,2)"), 2))
+    pct = exact_ratio((F.col("revenue") - F.col("previous_revenue")) * F.lit(100),
+                      F.col("previous_revenue"))
     return (m.join(prev, ["year", "month"], "left")
-            .select("year", "month", "revenue", "previous_revenue",
-                    pct.cast(MONEY).alias("change_pct"))
+            .select("year", "month", "revenue", "previous_revenue", pct.alias("change_pct"))
             .orderBy("year", "month"))
 
 

@@ -90,7 +90,7 @@ def _stage(table: str, df: DataFrame, checks: list[tuple[str, Column]],
     staged = df.select(
         *[F.col(c.name).cast(c.dtype).alias(c.name) for c in specs],
         reason.alias(REASON),
-        F.when(reason.isNotNull(), F.to_json(raw)).alias(RAW_ROW),
+        F.when(reason.isNotNull(), F.to_json(raw, {"ignoreNullFields": "false"})).alias(RAW_ROW),
     )
     return LoadOutput(table, SOURCE_OF[table], staged)
 

@@ -139,3 +139,14 @@ def test_null_tokens(spark):
     from starmart.schema import CSV_NULL_TOKENS
     got = apply(spark, lambda c: sf.null_tokens(c, CSV_NULL_TOKENS), ["NULL", " NULL", "nan", "x", ""])
     assert got == [None, " NULL", None, "x", None]
+
+
+def test_exact_ratio_rounds_half_away_from_zero(spark):
+    from starmart.operators.analytics import exact_ratio
+    rows = [("1.00", "8"), ("-1.00", "8"), ("2.00", "3"), ("1.00", "0"), (None, "2"),
+            ("0.01", "200"), ("100.00", "-3")]
+    df = spark.createDataFrame(rows, "x string, y string").select(
+        F.col("x").cast("decimal(38,2)").alias("x"), F.col("y").cast("decimal(38,2)").alias("y"))
+    got = [r[0] for r in df.select(exact_ratio(F.col("x"), F.col("y"))).collect()]
+    assert got == [Decimal("0.13"), Decimal("-0.13"), Decimal("0.67"), None, None,
+                   Decimal("0.00"), Decimal("-33.33")]
