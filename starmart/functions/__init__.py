@@ -9,12 +9,14 @@ from starmart.functions.text import (
     fix_typos,
     normalize_identifier,
     normalize_phone,
+    null_sentinels,
     null_tokens,
     strip_leading_zeros,
     trim_blanks,
     digits_without_leading_zeros,
 )
 from starmart.functions.numbers import (
+    coerce_numeric,
     parse_decimal_double,
     parse_price,
     repair_integer,
@@ -28,6 +30,8 @@ from starmart.functions.dates import (
     parse_mixed_dates,
     sale_date,
     sale_instant,
+    time_between,
+    timestamp_from_parts,
     whole_number,
 )
 from starmart.functions.validate import (
@@ -45,12 +49,12 @@ from starmart.functions.classify import (
 )
 
 __all__ = [
-    "availability_flag", "canonical_uuid", "digits_without_leading_zeros",
+    "availability_flag", "canonical_uuid", "coerce_numeric", "null_sentinels", "digits_without_leading_zeros",
     "fix_typos", "format_duration", "format_duration_compat", "is_email",
     "is_phone", "is_uuid", "normalize_identifier", "normalize_phone", "null_tokens",
     "parse_decimal_double", "parse_mixed_dates", "parse_price",
     "repair_integer", "round_money", "sale_date", "sale_instant",
-    "sales_channel", "strip_leading_zeros", "trim_blanks", "validate_email",
+    "sales_channel", "strip_leading_zeros", "time_between", "timestamp_from_parts", "trim_blanks", "validate_email",
     "validate_phone", "weight_class", "weight_to_kg", "weight_to_kg_compat",
     "whole_number",
 ]

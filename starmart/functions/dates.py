@@ -93,3 +93,14 @@ def format_duration_compat(ms: ColumnOrName, whole_days: ColumnOrName) -> Column
         F.lit(',' + _TAB + '"seconds:" '), txt(F.floor(F.pmod(rest, F.lit(60000)) / 1000)),
         F.lit(' ,' + _TAB + '"milliseconds:" '), txt(F.pmod(rest, F.lit(60000))),
     )
+
+
+def timestamp_from_parts(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName,
+                         time_of_day: ColumnOrName) -> Column:
+    """Alias of :func:`sale_instant` for general date-part columns."""
+    return sale_instant(year, month, day, time_of_day)
+
+
+def time_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole milliseconds from ``start`` to ``end`` (zone-free timestamps)."""
+    return F.timestamp_diff("MILLISECOND", _col(start), _col(end))

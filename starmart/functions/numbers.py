@@ -21,6 +21,13 @@ def parse_decimal_double(c: ColumnOrName) -> Column:
     return F.when(c.rlike(rf"\A{PLAIN_DECIMAL}\z"), c.try_cast("double"))
 
 
+def coerce_numeric(c: ColumnOrName) -> Column:
+    """Text to a double where it is a plain decimal number, else NULL
+    (``1d``, ``NaN`` and ``N/A`` included, which a bare cast would accept
+    or reject inconsistently)."""
+    return parse_decimal_double(c)
+
+
 def parse_price(c: ColumnOrName, currency: str = "£") -> Column:
     """Delete the currency sign and read a plain decimal, rounded to pence.
 

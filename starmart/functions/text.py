@@ -79,3 +79,9 @@ def null_tokens(c: ColumnOrName, tokens: Iterable[str]) -> Column:
     """NULL where the whole value is one of ``tokens`` (exact match)."""
     c = _col(c)
     return F.when(~c.isin(list(tokens)), c)
+
+
+def null_sentinels(c: ColumnOrName, pattern: str = r"\AN/A\z") -> Column:
+    """NULL where the value matches a placeholder pattern (default ``N/A``)."""
+    c = _col(c)
+    return F.when(~c.rlike(pattern), c)

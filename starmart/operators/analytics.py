@@ -91,3 +91,65 @@ def previous_instant(instants: DataFrame, ts: str = "ts", out: str = "prev_ts")
     return (inner.join(carry, day)
             .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
             .drop(day, "_carry"))
+
+
+# -- generic building blocks -------------------------------------------------
+
+def star_join(fact: DataFrame, *dims: tuple[DataFrame, str]) -> DataFrame:
+    """Inner equi-join of a fact with dimensions on their key columns.
+
+    A fact row appears once per matching dimension row and NULL keys match
+    nothing.  Catalyst picks the strategy: a size-checked broadcast for
+    small dimensions, a shuffle join (with adaptive skew splitting) for
+    large ones.
+    """
+    out = fact
+    for dim, key in dims:
+        out = out.join(dim, key, "inner")
+    return out
+
+
+def filtered_join(fact: DataFrame, dim: DataFrame, key: str, predicate: Column) -> DataFrame:
+    """Inner join with a constant predicate on the dimension, applied to the
+    dimension before the join (so it reaches the dimension's scan)."""
+    return fact.join(dim.where(predicate), key, "inner")
+
+
+def count_by(df: DataFrame, *keys: str | Column, name: str = "count") -> DataFrame:
+    """Rows per key; NULL is a group of its own."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def sum_by(df: DataFrame, keys: Sequence[str | Column], value: str | Column,
+           name: str) -> DataFrame:
+    """Sum of ``value`` per key (NULLs skipped; NULL when all are NULL)."""
+    return df.groupBy(*keys).agg(F.sum(value).alias(name))
+
+
+def measures_by_expression(df: DataFrame, key: Column, key_name: str, count_name: str,
+                           value: str | Column, sum_name: str) -> DataFrame:
+    """Row count and sum in one pass, grouped by a computed key."""
+    return df.groupBy(key.alias(key_name)).agg(F.count(F.lit(1)).alias(count_name),
+                                               F.sum(value).alias(sum_name))
+
+
+def mean_interval_by(df: DataFrame, key: str | Column, start: str, end: str,
+                     name: str = "mean_interval") -> DataFrame:
+    """Mean of ``end - start`` per key as a day-time interval (NULLs skipped)."""
+    gap = F.col(end) - F.col(start)
+    return df.groupBy(key).agg(F.avg(gap).alias(name))
+
+
+def max_lengths(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Longest value (in characters) of each column, all in one scan; NULL
+    for a column without values."""
+    return df.agg(*[F.max(F.char_length(c)).alias(c) for c in columns])
+
+
+def sort_by(df: DataFrame, measure: str, descending: bool = True,
+            keys: Sequence[str] = ()) -> DataFrame:
+    """Total order on a measure with NULL placed as the largest value (first
+    when descending, last when ascending), ties broken on ``keys``
+    ascending with NULL last."""
+    m = F.desc_nulls_first(measure) if descending else F.asc_nulls_last(measure)
+    return df.orderBy(m, *[F.asc_nulls_last(k) for k in keys])

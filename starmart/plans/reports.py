@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from starmart import functions as sf
 from starmart.operators.analytics import (
-    MONEY, exact_sum, line_revenue, previous_instant, share_of_total, top_k,
+    MONEY, exact_sum, filtered_join, line_revenue, previous_instant, share_of_total,
+    star_join, top_k,
 )
 from starmart.plans.star import Star
 
@@ -27,15 +28,15 @@ def priced_orders(star: Star) -> DataFrame:
     products = star.dim_products.select(
         "product_code", "price_gbp", "category", "product_name",
         "weight_class", "still_available")
-    return (star.orders_table.join(products, "product_code")
-            .withColumn("revenue", line_revenue()))
+    return star_join(star.orders_table, (products, "product_code")) \
+        .withColumn("revenue", line_revenue())
 
 
 def dated_priced_orders(star: Star) -> DataFrame:
     """Priced fact rows joined to their date-dimension row."""
     dates = star.dim_date_times.select("date_uuid", "year", "month", "day",
                                        "timestamp", "time_period")
-    return priced_orders(star).join(dates, "date_uuid")
+    return star_join(priced_orders(star), (dates, "date_uuid"))
 
 
 def _stores(star: Star) -> DataFrame:
@@ -108,8 +109,8 @@ def staff_by_country(star: Star) -> DataFrame:
 
 def country_sales_by_store_type(star: Star, country: str = "DE") -> DataFrame:
     """Revenue per store type among one country's stores, smallest first."""
-    stores = _stores(star).where(F.col("country_code") == country)
-    g = (priced_orders(star).join(stores, "store_code")
+    g = (filtered_join(priced_orders(star), _stores(star), "store_code",
+                       F.col("country_code") == country)
          .groupBy("store_type", "country_code").agg(exact_sum("revenue").alias("_sum")))
     return (g.orderBy(F.asc_nulls_last("_sum"), F.asc_nulls_last("store_type"))
             .select(F.round("_sum", 2).cast(MONEY).alias("total_sales"),
