@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions import validate as _v
 from starmart.functions import weight_to_kg, weight_to_kg_compat
 from starmart.plans import insights, quality, reports
+from starmart.plans import loads as _loads
 from starmart.plans.loads import LOADERS
 from starmart.plans.star import Star, load_outputs
 from starmart.schema import SOURCE_OF
@@ -106,6 +107,31 @@ def weight_conversion_differences(spark: SparkSession, source_dir: str) -> DataF
     return out.where(~F.col("weight_kg").eqNullSafe(F.col("compat_weight_kg")))
 
 
+# Reference SQL (DuckDB) over the raw tables for the two jobs above.
+VALIDATE_USER_CONTACTS_SQL = r"""
+SELECT "index",
+  CASE WHEN regexp_full_match(email_address, '[a-z0-9!#$%&''*+/=?^_`{|}~-]+(\.[a-z0-9!#$%&''*+/=?^_`{|}~-]+)*@[a-z0-9]([a-z0-9-]*[a-z0-9])?(\.[a-z0-9]([a-z0-9-]*[a-z0-9])?)+')
+       THEN email_address END AS email_address,
+  CASE WHEN regexp_full_match(phone_number, '(\+|\(\+)?[0-9 _()\-]*') THEN phone_number END AS phone_number,
+  coalesce(regexp_full_match(email_address, '[a-z0-9!#$%&''*+/=?^_`{|}~-]+(\.[a-z0-9!#$%&''*+/=?^_`{|}~-]+)*@[a-z0-9]([a-z0-9-]*[a-z0-9])?(\.[a-z0-9]([a-z0-9-]*[a-z0-9])?)+'), false) AS email_valid,
+  coalesce(regexp_full_match(phone_number, '(\+|\(\+)?[0-9 _()\-]*'), false) AS phone_valid
+FROM legacy_users
+"""
+
+WEIGHT_CONVERSION_DIFFERENCES_SQL = f"""
+WITH p AS ({_loads.PRODUCT_LISTING_SQL}),
+k AS (SELECT product_code, weight, regexp_replace(weight, ' \\.$', '') AS w FROM p
+      WHERE category IN ('diy', 'food-and-drink', 'health-and-beauty', 'homeware', 'pets',
+                         'sports-and-leisure', 'toys-and-games')),
+c AS (SELECT product_code, weight, {_loads.WEIGHT_KG_SQL} AS weight_kg,
+             CASE WHEN weight = '16oz' THEN 0.454
+                  WHEN regexp_full_match(weight, '([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+))(kg)?')
+                  THEN regexp_extract(weight, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)', 0)::DOUBLE END
+             AS compat_weight_kg FROM k)
+SELECT * FROM c WHERE weight_kg IS DISTINCT FROM compat_weight_kg
+"""
+
+
 # -- integrity and profiling ----------------------------------------------
 
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:

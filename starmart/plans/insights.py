@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from starmart import functions as sf
 from starmart.operators.analytics import MONEY, exact_ratio, exact_sum, line_revenue, top_k
 from starmart.operators.sketches import heavy_hitters
-from starmart.plans.reports import _stores, dated_priced_orders, priced_orders
+from starmart.plans.reports import (
+    _DATED, _PRICED, _REV, _sql_ratio, _stores, dated_priced_orders, priced_orders,
+)
 from starmart.plans.star import Star
 
 
@@ -295,3 +297,168 @@ def sales_wide_table(star: Star) -> DataFrame:
     return wide.select(*fact_cols, "year", "month", "day", "timestamp", "time_period",
                        "user_country", "card_provider", "store_type", "store_country",
                        "category", "price_gbp", line_revenue().alias("revenue"))
+
+
+# -- reference SQL (DuckDB) over the star tables -----------------------------
+
+_M = "::DECIMAL(38,2)"
+
+_TS = ("CASE WHEN regexp_full_match(d.year, '[0-9]+') AND regexp_full_match(d.month, '[0-9]+') "
+       "AND regexp_full_match(d.day, '[0-9]+') "
+       "AND regexp_full_match(d.timestamp, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}') "
+       "THEN try_strptime(d.year || '-' || d.month || '-' || d.day || ' ' || d.timestamp, "
+       "'%Y-%m-%d %H:%M:%S') END")
+
+USER_LIFETIME_VALUE_SQL = f"""
+SELECT o.user_uuid, count(*)::BIGINT AS order_rows, sum(o.product_quantity)::BIGINT AS units,
+       sum({_REV}){_M} AS revenue, min({_TS})::TIMESTAMP AS first_sale,
+       max({_TS})::TIMESTAMP AS last_sale
+FROM {_DATED} WHERE o.user_uuid IS NOT NULL GROUP BY o.user_uuid
+"""
+
+REVENUE_BY_USER_COUNTRY_SQL = f"""
+SELECT u.country_code, count(DISTINCT o.user_uuid)::BIGINT AS buyers, count(*)::BIGINT AS order_rows,
+       round(sum({_REV}), 2){_M} AS revenue
+FROM {_PRICED} JOIN dim_users u ON o.user_uuid = u.user_uuid
+GROUP BY u.country_code ORDER BY sum({_REV}) DESC NULLS FIRST, u.country_code ASC NULLS LAST
+"""
+
+NEW_USERS_BY_JOIN_MONTH_SQL = """
+SELECT country_code, year(join_date)::INT AS join_year, month(join_date)::INT AS join_month,
+       count(*)::BIGINT AS new_users
+FROM dim_users GROUP BY ALL ORDER BY join_year, join_month, country_code NULLS LAST
+"""
+
+PRODUCTS_NEVER_SOLD_SQL = """
+SELECT product_code, product_name, category, still_available FROM dim_products p
+WHERE NOT EXISTS (SELECT 1 FROM orders_table o WHERE o.product_code = p.product_code)
+"""
+
+STORES_WITHOUT_SALES_SQL = """
+SELECT store_code, store_type, country_code, opening_date FROM dim_store_details s
+WHERE NOT EXISTS (SELECT 1 FROM orders_table o WHERE o.store_code = s.store_code)
+"""
+
+USERS_WITHOUT_ORDERS_SQL = """
+SELECT user_uuid, country_code, join_date FROM dim_users u
+WHERE NOT EXISTS (SELECT 1 FROM orders_table o WHERE o.user_uuid = u.user_uuid)
+"""
+
+STORE_RANK_WITHIN_COUNTRY_SQL = f"""
+WITH g AS (SELECT s.country_code, s.store_code, sum({_REV}){_M} AS revenue
+           FROM {_PRICED} JOIN dim_store_details s ON o.store_code = s.store_code
+           GROUP BY s.country_code, s.store_code)
+SELECT *, (rank() OVER (PARTITION BY country_code ORDER BY revenue DESC NULLS LAST))::INT
+       AS rank_in_country FROM g
+"""
+
+STORE_TYPE_MEAN_QUANTITY_SQL = """
+SELECT s.store_type, count(*)::BIGINT AS order_rows, avg(o.product_quantity)::DOUBLE AS mean_quantity
+FROM orders_table o JOIN dim_store_details s ON o.store_code = s.store_code GROUP BY s.store_type
+"""
+
+REPEAT_BUYERS_BY_COUNTRY_SQL = """
+WITH per AS (SELECT u.country_code, o.user_uuid, count(*) AS n
+             FROM orders_table o JOIN dim_users u ON o.user_uuid = u.user_uuid GROUP BY ALL)
+SELECT country_code, count(*)::BIGINT AS buyers, count(*) FILTER (WHERE n >= 2)::BIGINT AS repeat_buyers,
+       (count(*) FILTER (WHERE n >= 2) / count(*))::DOUBLE AS repeat_share
+FROM per GROUP BY country_code
+"""
+
+_SALE_DATE = ("CASE WHEN regexp_full_match(d.year, '[0-9]+') AND regexp_full_match(d.month, '[0-9]+') "
+              "AND regexp_full_match(d.day, '[0-9]+') THEN "
+              "try_strptime(d.year || '-' || d.month || '-' || d.day, '%Y-%m-%d')::DATE END")
+
+TOP_SALES_DAYS_SQL = f"""
+SELECT {_SALE_DATE} AS sale_date, count(*)::BIGINT AS order_rows, sum({_REV}){_M} AS revenue
+FROM {_DATED} WHERE {_SALE_DATE} IS NOT NULL GROUP BY 1
+ORDER BY revenue DESC NULLS FIRST, sale_date ASC LIMIT 10
+"""
+
+REVENUE_BY_STORE_SQL = f"""
+SELECT o.store_code, count(*)::BIGINT AS order_rows, sum(o.product_quantity)::BIGINT AS units,
+       sum({_REV}){_M} AS revenue FROM {_PRICED} GROUP BY o.store_code
+"""
+
+REVENUE_BY_CATEGORY_MONTH_SQL = f"""
+SELECT p.category, d.year, d.month, sum(o.product_quantity)::BIGINT AS units,
+       sum({_REV}){_M} AS revenue FROM {_DATED} GROUP BY p.category, d.year, d.month
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+SELECT p.product_code, p.product_name, p.category, sum(o.product_quantity)::BIGINT AS units,
+       sum({_REV}){_M} AS revenue FROM {_PRICED} GROUP BY p.product_code, p.product_name, p.category
+ORDER BY revenue DESC NULLS FIRST, product_code NULLS LAST, product_name NULLS LAST,
+         category NULLS LAST LIMIT 10
+"""
+
+REVENUE_BY_COUNTRY_YEAR_SQL = f"""
+SELECT s.country_code, d.year, count(*)::BIGINT AS order_rows, round(sum({_REV}), 2){_M} AS revenue
+FROM {_DATED} JOIN dim_store_details s ON o.store_code = s.store_code GROUP BY s.country_code, d.year
+"""
+
+SALES_BY_TIME_PERIOD_SQL = f"""
+SELECT d.time_period, count(*)::BIGINT AS order_rows, sum(o.product_quantity)::BIGINT AS units,
+       sum({_REV}){_M} AS revenue FROM {_DATED} GROUP BY d.time_period
+"""
+
+SALES_BY_WEEKDAY_HOUR_SQL = f"""
+WITH r AS (SELECT {_REV} AS rev, {_TS} AS ts FROM {_DATED})
+SELECT isodow(ts)::INT AS weekday, hour(ts)::INT AS hour, count(*)::BIGINT AS order_rows,
+       sum(rev){_M} AS revenue FROM r WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+REVENUE_BY_CARD_PROVIDER_SQL = f"""
+SELECT c.card_provider, count(*)::BIGINT AS order_rows, round(sum({_REV}), 2){_M} AS revenue
+FROM {_PRICED} JOIN dim_card_details c ON o.card_number = c.card_number GROUP BY c.card_provider
+ORDER BY sum({_REV}) DESC NULLS FIRST, c.card_provider ASC NULLS LAST
+"""
+
+UNITS_BY_WEIGHT_CLASS_SQL = f"""
+SELECT p.weight_class, count(*)::BIGINT AS order_rows, sum(o.product_quantity)::BIGINT AS units,
+       sum({_REV}){_M} AS revenue FROM {_PRICED} GROUP BY p.weight_class
+"""
+
+REVENUE_PER_STAFF_BY_STORE_SQL = f"""
+WITH g AS (SELECT s.store_code, s.store_type, s.country_code, s.staff_numbers, sum({_REV}){_M} AS revenue
+           FROM {_PRICED} JOIN dim_store_details s ON o.store_code = s.store_code GROUP BY ALL)
+SELECT *, ({_sql_ratio('revenue', 'staff_numbers')}){_M} AS revenue_per_staff FROM g
+"""
+
+AVAILABLE_VS_REMOVED_REVENUE_SQL = f"""
+SELECT p.still_available, count(*)::BIGINT AS order_rows, sum(o.product_quantity)::BIGINT AS units,
+       sum({_REV}){_M} AS revenue FROM {_PRICED} GROUP BY p.still_available
+"""
+
+_MONTHLY = f"""
+SELECT d.year::INT AS year, d.month::INT AS month, sum({_REV}){_M} AS revenue FROM {_DATED}
+WHERE regexp_full_match(d.year, '[0-9]+') AND regexp_full_match(d.month, '[0-9]+')
+  AND d.month::INT BETWEEN 1 AND 12 GROUP BY 1, 2
+"""
+
+MONTHLY_REVENUE_CHANGE_SQL = f"""
+WITH m AS ({_MONTHLY})
+SELECT m.year, m.month, m.revenue, p.revenue AS previous_revenue,
+       ({_sql_ratio('(m.revenue - p.revenue) * 100', 'p.revenue')}){_M} AS change_pct
+FROM m LEFT JOIN m p ON p.year * 12 + p.month = m.year * 12 + m.month - 1
+ORDER BY m.year, m.month
+"""
+
+RUNNING_REVENUE_BY_YEAR_SQL = f"""
+WITH m AS ({_MONTHLY})
+SELECT year, month, revenue, (sum(revenue) OVER (PARTITION BY year ORDER BY month
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)){_M} AS revenue_to_date
+FROM m ORDER BY year, month
+"""
+
+SALES_WIDE_TABLE_SQL = f"""
+SELECT o.date_uuid, o.user_uuid, o.card_number, o.store_code, o.product_code, o.product_quantity,
+       d.year, d.month, d.day, d.timestamp, d.time_period, u.country_code AS user_country,
+       c.card_provider, s.store_type, s.country_code AS store_country, p.category, p.price_gbp,
+       ({_REV}){_M} AS revenue
+FROM orders_table o LEFT JOIN dim_date_times d ON o.date_uuid = d.date_uuid
+LEFT JOIN dim_users u ON o.user_uuid = u.user_uuid
+LEFT JOIN dim_card_details c ON o.card_number = c.card_number
+LEFT JOIN dim_store_details s ON o.store_code = s.store_code
+LEFT JOIN dim_products p ON o.product_code = p.product_code
+"""

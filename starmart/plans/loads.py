@@ -309,3 +309,213 @@ LOADERS = {
     "orders_table": load_orders_table,
     "dim_date_times": load_dim_date_times,
 }
+
+
+# -- reference SQL (DuckDB) for the conformed rows of each load job -----------
+# Plain SQL over the raw tables, used by the tests as an independent
+# statement of what each load job keeps.
+
+_UUID_RE = ("[0-9A-Fa-f]{4}(-?[0-9A-Fa-f]{4}){7}|"
+            "\\{[0-9A-Fa-f]{4}(-?[0-9A-Fa-f]{4}){7}\\}")
+_DATE_SHAPES = ("[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}|"
+                "[0-9]{4} [A-Za-z]+ [0-9]{1,2}|[A-Za-z]+ [0-9]{4} [0-9]{1,2}|"
+                "[0-9]{1,2} [A-Za-z]+ [0-9]{4}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|"
+                "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}")
+
+
+def _sql_date(c: str) -> str:
+    fmts = ["%Y-%m-%d", "%Y/%m/%d", "%Y %B %d", "%B %Y %d", "%d %B %Y", "%m/%d/%Y",
+            "%d/%m/%Y", "%Y-%m-%d %H:%M:%S"]
+    tries = ", ".join(f"try_strptime({c}, '{f}')" for f in fmts)
+    return f"CASE WHEN regexp_full_match({c}, '{_DATE_SHAPES}') THEN coalesce({tries})::DATE END"
+
+
+def _sql_uuid(c: str) -> str:
+    h = f"lower(translate({c}, '{{}}-', ''))"
+    return (f"CASE WHEN regexp_full_match({c}, '{_UUID_RE}') THEN "
+            f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-' || substr({h}, 13, 4) "
+            f"|| '-' || substr({h}, 17, 4) || '-' || substr({h}, 21, 12) END")
+
+
+def _sql_bad_uuid(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT regexp_full_match({c}, '{_UUID_RE}'))"
+
+
+def _sql_no_zeros(c: str) -> str:
+    return f"CASE WHEN ltrim({c}, '0') = '' THEN '0' ELSE ltrim({c}, '0') END"
+
+
+_SQL_BLANKS = "(' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
+
+def _sql_card(c: str) -> str:
+    t = f"trim(regexp_replace({c}, '[^A-Za-z0-9 \\t\\n\\x0B\\f\\r]', '', 'g'), {_SQL_BLANKS})"
+    return f"CASE WHEN regexp_full_match({t}, '[0-9]+') THEN {_sql_no_zeros(t)} END"
+
+
+DIM_USERS_SQL = f"""
+WITH fixed AS (
+  SELECT user_uuid, first_name, last_name, {_sql_date('date_of_birth')} AS date_of_birth,
+         company, email_address, address, country, replace(country_code, 'GGB', 'GB') AS country_code,
+         regexp_replace(replace(phone_number, '(0)', ''), '[^0-9]', '', 'g') AS phone_number,
+         {_sql_date('join_date')} AS join_date
+  FROM legacy_users),
+kept AS (
+  SELECT DISTINCT * FROM fixed
+  WHERE user_uuid IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
+    AND date_of_birth IS NOT NULL AND company IS NOT NULL AND email_address IS NOT NULL
+    AND address IS NOT NULL AND country IS NOT NULL AND country_code IS NOT NULL
+    AND phone_number IS NOT NULL AND join_date IS NOT NULL)
+SELECT {_sql_uuid('user_uuid')} AS user_uuid, first_name, last_name, date_of_birth, company,
+       email_address, address, country, country_code, phone_number, join_date
+FROM kept
+WHERE NOT {_sql_bad_uuid('user_uuid')} AND length(first_name) <= 255
+  AND length(last_name) <= 255 AND length(country_code) <= 2
+"""
+
+DIM_CARD_DETAILS_SQL = f"""
+SELECT * FROM (
+  SELECT {_sql_card('card_number')} AS card_number, expiry_date, card_provider,
+         {_sql_date('date_payment_confirmed')} AS date_payment_confirmed
+  FROM card_document_rows
+  WHERE card_provider IN ('American Express', 'Diners Club / Carte Blanche', 'Discover',
+        'JCB 15 digit', 'JCB 16 digit', 'Maestro', 'Mastercard', 'VISA 13 digit',
+        'VISA 16 digit', 'VISA 19 digit'))
+WHERE coalesce(length(card_number) <= 19, true) AND coalesce(length(expiry_date) <= 5, true)
+"""
+
+STORE_RECORDS_SQL = """
+WITH cand AS (
+  SELECT store_id, fetched_at, body FROM store_responses
+  WHERE status_code = 200 AND coalesce(list_contains(json_keys(body), 'store_code'), false)),
+latest AS (SELECT store_id, arg_max(body, (fetched_at, body)) AS body FROM cand GROUP BY store_id)
+SELECT store_id,
+  json_extract_string(body, '$.index') AS "index", json_extract_string(body, '$.address') AS address,
+  json_extract_string(body, '$.longitude') AS longitude, json_extract_string(body, '$.lat') AS lat,
+  json_extract_string(body, '$.locality') AS locality,
+  json_extract_string(body, '$.store_code') AS store_code,
+  json_extract_string(body, '$.staff_numbers') AS staff_numbers,
+  json_extract_string(body, '$.opening_date') AS opening_date,
+  json_extract_string(body, '$.store_type') AS store_type,
+  json_extract_string(body, '$.latitude') AS latitude,
+  json_extract_string(body, '$.country_code') AS country_code,
+  json_extract_string(body, '$.continent') AS continent
+FROM latest
+"""
+
+_SQL_DECIMAL = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)"
+
+DIM_STORE_DETAILS_SQL = f"""
+WITH rec AS ({STORE_RECORDS_SQL}),
+fixed AS (
+  SELECT *, replace(replace(continent, 'eeEurope', 'Europe'), 'eeAmerica', 'America') AS cont,
+         regexp_replace(staff_numbers, '[A-Za-z]', '', 'g') AS staff_digits
+  FROM rec),
+typed AS (
+  SELECT store_code, store_type, address, locality,
+         CASE WHEN store_code = 'WEB-1388012W' THEN NULL ELSE country_code END AS country_code,
+         cont AS continent,
+         CASE WHEN regexp_full_match(longitude, '{_SQL_DECIMAL}') THEN longitude::DOUBLE END AS longitude,
+         CASE WHEN regexp_full_match(latitude, '{_SQL_DECIMAL}') THEN latitude::DOUBLE END AS latitude,
+         CASE WHEN regexp_full_match(staff_digits, '\\s*[+-]?[0-9]+\\s*')
+              THEN try_cast(trim(staff_digits) AS HUGEINT) END AS staff,
+         {_sql_date('opening_date')} AS opening_date
+  FROM fixed WHERE cont IN ('Europe', 'America'))
+SELECT store_code, store_type, address, locality, country_code, continent, longitude, latitude,
+       staff::SMALLINT AS staff_numbers, opening_date
+FROM typed
+WHERE coalesce(length(store_code) <= 50, true) AND coalesce(length(store_type) <= 255, true)
+  AND coalesce(length(locality) <= 255, true) AND coalesce(length(country_code) <= 2, true)
+  AND coalesce(length(continent) <= 255, true) AND staff BETWEEN -32768 AND 32767
+  AND opening_date IS NOT NULL
+"""
+
+_NULL_TOKENS_SQL = ("('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', "
+                    "'1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', "
+                    "'nan', 'null')")
+
+
+def _sql_token(c: str) -> str:
+    return f"CASE WHEN {c} IN {_NULL_TOKENS_SQL} THEN NULL ELSE {c} END AS {c}"
+
+
+PRODUCT_LISTING_SQL = "SELECT row_no, " + ", ".join(_sql_token(c) for c in (
+    "product_name", "product_price", "weight", "category", "\"EAN\"", "date_added", "uuid",
+    "removed", "product_code")) + " FROM product_listing"
+
+_N = "([0-9]+(\\.[0-9]*)?|\\.[0-9]+)"
+WEIGHT_KG_SQL = (
+    "(CASE WHEN regexp_full_match(w, '{n}(kg)?') THEN regexp_extract(w, '^{n}', 1)::DECIMAL(20,6)::DOUBLE "
+    "WHEN regexp_full_match(w, '{n}(g|ml)') THEN (regexp_extract(w, '^{n}', 1)::DECIMAL(20,6) / 1000)::DOUBLE "
+    "WHEN regexp_full_match(w, '{n} x {n}(g|ml)') THEN (regexp_extract(w, '^{n} x {n}', 1)::DECIMAL(20,6) "
+    "* regexp_extract(w, '^{n} x {n}', 3)::DECIMAL(20,6) / 1000)::DOUBLE "
+    "WHEN regexp_full_match(w, '{n}oz') THEN round(regexp_extract(w, '^{n}', 1)::DECIMAL(20,6) "
+    "* 0.028349523125, 3)::DOUBLE END)").format(n=_N)
+
+DIM_PRODUCTS_SQL = f"""
+WITH p AS ({PRODUCT_LISTING_SQL}),
+k AS (
+  SELECT *, regexp_replace(weight, ' \\.$', '') AS w, replace(product_price, '£', '') AS price_text
+  FROM p WHERE category IN ('diy', 'food-and-drink', 'health-and-beauty', 'homeware', 'pets',
+                            'sports-and-leisure', 'toys-and-games')),
+t AS (
+  SELECT product_code, product_name,
+         CASE WHEN regexp_full_match(price_text, '{_SQL_DECIMAL}')
+              THEN round(price_text::DECIMAL(38,18), 2)::DECIMAL(12,2) END AS price_gbp,
+         {WEIGHT_KG_SQL} AS weight_kg, category,
+         CASE WHEN regexp_full_match("EAN", '[0-9]+') THEN {_sql_no_zeros('"EAN"')} END AS "EAN",
+         {_sql_date('date_added')} AS date_added, {_sql_uuid('uuid')} AS uuid_c, uuid AS uuid_raw,
+         coalesce(removed LIKE 'Still_%', false) AS still_available
+  FROM k)
+SELECT product_code, product_name, price_gbp, weight_kg,
+       CASE WHEN weight_kg < 2 THEN 'Light' WHEN weight_kg BETWEEN 3 AND 40 THEN 'Mid_Sized'
+            WHEN weight_kg BETWEEN 41 AND 140 THEN 'Heavy' ELSE 'Truck_required' END AS weight_class,
+       category, "EAN", date_added, uuid_c AS uuid, still_available
+FROM t WHERE coalesce(length(product_code) <= 50, true) AND NOT {_sql_bad_uuid('uuid_raw')}
+"""
+
+ORDERS_TABLE_SQL = f"""
+SELECT {_sql_uuid('date_uuid')} AS date_uuid, {_sql_uuid('user_uuid')} AS user_uuid,
+       {_sql_card('card_number')} AS card_number, store_code, product_code,
+       product_quantity::SMALLINT AS product_quantity
+FROM legacy_orders
+WHERE NOT {_sql_bad_uuid('date_uuid')} AND NOT {_sql_bad_uuid('user_uuid')}
+  AND coalesce(length({_sql_card('card_number')}) <= 50, true)
+  AND coalesce(length(store_code) <= 50, true) AND coalesce(length(product_code) <= 50, true)
+  AND coalesce(product_quantity BETWEEN -32768 AND 32767, true)
+"""
+
+
+def _sql_part(c: str) -> str:
+    t = f"trim({c}, {_SQL_BLANKS})"
+    return f"CASE WHEN regexp_full_match({t}, '[0-9]+') THEN {_sql_no_zeros(t)} ELSE {t} END"
+
+
+DIM_DATE_TIMES_SQL = f"""
+SELECT * FROM (
+  SELECT {_sql_uuid('date_uuid')} AS date_uuid, {_sql_part('year')} AS year,
+         {_sql_part('month')} AS month, {_sql_part('day')} AS day, timestamp, time_period,
+         date_uuid AS d_raw
+  FROM sale_times WHERE time_period IN ('Morning', 'Midday', 'Evening', 'Late_Hours'))
+WHERE NOT {_sql_bad_uuid('d_raw')} AND coalesce(length(year) <= 4, true)
+  AND coalesce(length(month) <= 2, true) AND coalesce(length(day) <= 2, true)
+"""
+
+STAR_SQL = {
+    "dim_users": DIM_USERS_SQL,
+    "dim_card_details": DIM_CARD_DETAILS_SQL,
+    "dim_store_details": DIM_STORE_DETAILS_SQL,
+    "dim_products": DIM_PRODUCTS_SQL,
+    "orders_table": ORDERS_TABLE_SQL,
+    "dim_date_times": "SELECT date_uuid, year, month, day, timestamp, time_period FROM ("
+                      + DIM_DATE_TIMES_SQL + ")",
+}
+
+
+def with_star(sql: str) -> str:
+    """Prefix a query over the star tables with the star's definitions."""
+    ctes = ",\n".join(f"{name} AS ({body})" for name, body in STAR_SQL.items())
+    body = sql.strip()
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:]}"
+    return f"WITH {ctes}\n{body}"

@@ -160,3 +160,49 @@ def orphan_order_rows(star: Star) -> DataFrame:
     cols = [c.name for c in WAREHOUSE[FACT]]
     return (out.select(*cols, F.concat_ws(",", *flags).alias("missing_keys"))
             .where(F.col("missing_keys") != ""))
+
+
+# -- reference SQL (DuckDB) over the star tables -----------------------------
+
+_PK_PARTS = [(t, k) for t, k in PRIMARY_KEYS.items()]
+
+PRIMARY_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS key_column, {k}::VARCHAR AS key_value, "
+    f"count(*)::BIGINT AS row_count FROM {t} GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1"
+    for t, k in _PK_PARTS)
+
+FOREIGN_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS key_column, o.{c} AS key_value, count(*)::BIGINT AS row_count "
+    f"FROM orders_table o WHERE o.{c} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {d} x WHERE x.{PRIMARY_KEYS[d]} = o.{c}) GROUP BY o.{c}"
+    for c, d in FOREIGN_KEYS)
+
+CONSTRAINT_AUDIT_SQL = f"""
+WITH pk AS ({PRIMARY_KEY_VIOLATIONS_SQL}), fk AS ({FOREIGN_KEY_VIOLATIONS_SQL}),
+names AS (
+  {" UNION ALL ".join(f"SELECT 'pk_{k}' AS constraint_name, '{t}' AS table_name, 'p' AS kind, '{k}' AS col" for t, k in _PK_PARTS)}
+  UNION ALL
+  {" UNION ALL ".join(f"SELECT 'fk_orders_table_{c}', 'orders_table', 'f', '{c}'" for c, _ in FOREIGN_KEYS)})
+SELECT n.constraint_name, n.table_name, n.kind,
+       coalesce(CASE WHEN n.kind = 'p'
+                     THEN (SELECT sum(row_count) FROM pk WHERE pk.table_name = n.table_name)
+                     ELSE (SELECT sum(row_count) FROM fk WHERE fk.key_column = n.col) END, 0)::BIGINT
+       AS violation_count
+FROM names n
+"""
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count FROM {t}" for t in TABLE_ORDER)
+
+FIT_VARCHAR_WIDTHS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, coalesce(max(length({c})), 50)::INT AS max_length FROM orders_table"
+    for c in FACT_CODE_COLUMNS)
+
+REPEATED_ORDER_ROWS_SQL = """
+SELECT date_uuid, user_uuid, card_number, store_code, product_code, product_quantity,
+       count(*)::BIGINT AS copies FROM orders_table GROUP BY ALL HAVING count(*) > 1
+"""
+
+ORPHAN_ORDER_ROWS_SQL = "SELECT * FROM (SELECT o.*, concat_ws(',', " + ", ".join(
+    f"CASE WHEN o.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {d} x WHERE x.{PRIMARY_KEYS[d]} = o.{c}) "
+    f"THEN '{c}' END" for c, d in FOREIGN_KEYS) + ") AS missing_keys FROM orders_table o) WHERE missing_keys <> ''"

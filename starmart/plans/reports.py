@@ -283,3 +283,99 @@ def reports_as_rows(reports_by_name: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- reference SQL (DuckDB) over the star tables -----------------------------
+# Used by the tests as an independent statement of each report.
+
+_REV = "o.product_quantity * p.price_gbp"
+_PRICED = ("orders_table o JOIN dim_products p ON o.product_code = p.product_code")
+_DATED = _PRICED + " JOIN dim_date_times d ON o.date_uuid = d.date_uuid"
+
+
+def _sql_ratio(x: str, y: str) -> str:
+    """x / y half away from zero at 2 places, exactly, for 2-place decimals."""
+    xi = f"(({x}) * 100)::HUGEINT"
+    yi = f"(({y}) * 100)::HUGEINT"
+    q = f"((abs({xi}) * 200 + abs({yi})) // (2 * abs({yi})))"
+    return (f"CASE WHEN {yi} <> 0 THEN ((CASE WHEN ({xi} < 0) <> ({yi} < 0) AND {xi} <> 0 "
+            f"THEN -1 ELSE 1 END) * {q})::DECIMAL(38,0) / 100 END")
+
+
+STORES_BY_COUNTRY_SQL = """
+SELECT country_code AS country, count(*)::BIGINT AS total_no_stores FROM dim_store_details
+GROUP BY country_code ORDER BY total_no_stores DESC, country ASC NULLS LAST
+"""
+
+TOP_LOCALITIES_SQL = """
+SELECT locality, count(*)::BIGINT AS total_no_stores FROM dim_store_details
+GROUP BY locality ORDER BY total_no_stores DESC, locality ASC NULLS LAST LIMIT 7
+"""
+
+TOP_SALES_MONTHS_SQL = f"""
+SELECT sum({_REV})::DECIMAL(38,2) AS total_sales, d.month FROM {_DATED}
+GROUP BY d.month ORDER BY total_sales DESC NULLS FIRST, d.month ASC NULLS LAST LIMIT 7
+"""
+
+SALES_BY_CHANNEL_SQL = """
+SELECT count(*)::BIGINT AS number_of_sales, sum(product_quantity)::BIGINT AS product_quantity_count,
+       CASE WHEN starts_with(store_code, 'WEB') THEN 'Web' ELSE 'Offline' END AS location
+FROM orders_table GROUP BY location
+"""
+
+SALES_SHARE_BY_STORE_TYPE_SQL = f"""
+WITH g AS (
+  SELECT s.store_type, sum({_REV}) AS total FROM {_PRICED}
+  JOIN dim_store_details s ON o.store_code = s.store_code GROUP BY s.store_type),
+t AS (SELECT g.*, sum(total) OVER () AS grand FROM g)
+SELECT store_type, round(total, 2)::DECIMAL(38,2) AS total_sales,
+       ({_sql_ratio('total * 100', 'grand')})::DECIMAL(38,2) AS percentage_total
+FROM t ORDER BY total DESC NULLS FIRST, store_type ASC NULLS LAST LIMIT 5
+"""
+
+TOP_SALES_YEAR_MONTHS_SQL = f"""
+SELECT round(sum({_REV}), 2)::DECIMAL(38,2) AS total_sales, d.year, d.month FROM {_DATED}
+GROUP BY d.year, d.month
+ORDER BY sum({_REV}) DESC NULLS FIRST, d.year ASC NULLS LAST, d.month ASC NULLS LAST LIMIT 11
+"""
+
+STAFF_BY_COUNTRY_SQL = """
+SELECT sum(staff_numbers)::BIGINT AS total_staff_numbers, country_code FROM dim_store_details
+GROUP BY country_code ORDER BY total_staff_numbers DESC NULLS FIRST, country_code ASC NULLS LAST
+"""
+
+COUNTRY_SALES_BY_STORE_TYPE_SQL = f"""
+SELECT round(sum({_REV}), 2)::DECIMAL(38,2) AS total_sales, s.store_type, s.country_code
+FROM {_PRICED} JOIN dim_store_details s ON o.store_code = s.store_code AND s.country_code = 'DE'
+GROUP BY s.store_type, s.country_code
+ORDER BY sum({_REV}) ASC NULLS LAST, s.store_type ASC NULLS LAST
+"""
+
+SALE_INSTANTS_SQL = """
+SELECT date_uuid, CASE WHEN regexp_full_match(year, '[0-9]+') AND regexp_full_match(month, '[0-9]+')
+  AND regexp_full_match(day, '[0-9]+')
+  AND regexp_full_match(timestamp, '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+  THEN try_strptime(year || '-' || month || '-' || day || ' ' || timestamp, '%Y-%m-%d %H:%M:%S') END AS ts
+FROM dim_date_times
+"""
+
+SALE_GAPS_PER_SALE_SQL = f"""
+WITH i AS ({SALE_INSTANTS_SQL})
+SELECT date_uuid, ts::TIMESTAMP AS sale_ts,
+       lag(ts) OVER (ORDER BY ts, date_uuid NULLS LAST)::TIMESTAMP AS previous_sale_ts,
+       (epoch_ms(ts) - epoch_ms(lag(ts) OVER (ORDER BY ts, date_uuid NULLS LAST)))::BIGINT AS gap_ms
+FROM i WHERE ts IS NOT NULL
+"""
+
+_LABEL = ("printf('\"hours:\" %d,' || chr(9) || '\"minutes:\" %d,' || chr(9) || "
+          "'\"seconds:\" %d ,' || chr(9) || '\"milliseconds:\" %d', "
+          "m // 3600000, (m % 3600000) // 60000, (m % 60000) // 1000, m % 1000)")
+
+SALES_GAP_BY_YEAR_SQL = f"""
+WITH i AS ({SALE_INSTANTS_SQL}),
+g AS (SELECT year(ts) AS y, epoch_ms(ts) - epoch_ms(lag(ts) OVER (ORDER BY ts)) AS gap
+      FROM i WHERE ts IS NOT NULL),
+a AS (SELECT y::VARCHAR AS year, (sum(gap) // count(gap))::BIGINT AS m FROM g GROUP BY y)
+SELECT year, m AS mean_gap_ms, CASE WHEN m IS NOT NULL THEN {_LABEL} END AS actual_time_taken
+FROM a ORDER BY mean_gap_ms DESC NULLS FIRST, year ASC LIMIT 5
+"""

@@ -72,3 +72,14 @@ def read_raw_stream(spark: SparkSession, source_dir: str, name: str,
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir.rstrip("/"))
+
+
+# -- reference SQL (DuckDB) over the raw tables -------------------------------
+
+EXTRACT_CARD_ROWS_SQL = """
+SELECT card_number, expiry_date, card_provider, date_payment_confirmed, source_file, page_number
+FROM card_document_rows
+WHERE NOT (coalesce(card_number = 'card_number', false) AND coalesce(expiry_date = 'expiry_date', false)
+  AND coalesce(card_provider = 'card_provider', false)
+  AND coalesce(date_payment_confirmed = 'date_payment_confirmed', false))
+"""

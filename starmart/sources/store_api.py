@@ -45,3 +45,15 @@ def store_fetch_summary(calls: DataFrame) -> DataFrame:
         F.max(F.struct("fetched_at", "status_code"))["status_code"].alias("final_status"),
         F.coalesce(F.max(cand), F.lit(False)).alias("found"),
     )
+
+
+# -- reference SQL (DuckDB) over the raw call log -----------------------------
+
+STORE_FETCH_SUMMARY_SQL = """
+SELECT store_id, count(*)::BIGINT AS calls, count(*) FILTER (WHERE status_code <> 200)::BIGINT AS failed_calls,
+       min(fetched_at)::TIMESTAMP AS first_fetched_at, max(fetched_at)::TIMESTAMP AS last_fetched_at,
+       arg_max(status_code, (fetched_at, status_code))::INT AS final_status,
+       coalesce(bool_or(status_code = 200 AND coalesce(list_contains(json_keys(body), 'store_code'), false)), false)
+       AS found
+FROM store_responses GROUP BY store_id
+"""
