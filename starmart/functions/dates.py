@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.text import ColumnOrName, _col
+from starmart.functions.text import ColumnOrName, _col, reusable
 from starmart.schema import DATE_LAYOUTS
 
 
+@reusable
 def parse_mixed_dates(c: ColumnOrName, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     """Parse text with the first of ``layouts`` that reads the whole value.
 
@@ -30,6 +31,7 @@ def whole_number(c: ColumnOrName) -> Column:
 _HMS = r"\A[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
+@reusable
 def sale_instant(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName,
                  time_of_day: ColumnOrName) -> Column:
     """Zone-free timestamp from year, month and day texts (whole numbers)
@@ -46,6 +48,7 @@ def sale_instant(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName,
     return F.when(ok, ts)
 
 
+@reusable
 def sale_date(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
     """Calendar date from year, month and day texts; NULL if invalid."""
     return F.try_make_timestamp_ntz(

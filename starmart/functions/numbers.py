@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.text import ColumnOrName, _col
+from starmart.functions.text import ColumnOrName, _col, reusable
 
 # A plain decimal number: optional sign, digits with an optional fraction.
 PLAIN_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
@@ -15,6 +15,7 @@ _UNSIGNED = r"(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 KG_PER_OUNCE = "0.028349523125"
 
 
+@reusable
 def parse_decimal_double(c: ColumnOrName) -> Column:
     """A plain decimal number as a double; anything else (``N/A``) NULL."""
     c = _col(c)
@@ -28,6 +29,7 @@ def coerce_numeric(c: ColumnOrName) -> Column:
     return parse_decimal_double(c)
 
 
+@reusable
 def parse_price(c: ColumnOrName, currency: str = "£") -> Column:
     """Delete the currency sign and read a plain decimal, rounded to pence.
 
@@ -39,6 +41,7 @@ def parse_price(c: ColumnOrName, currency: str = "£") -> Column:
     return F.round(exact, 2).try_cast("decimal(12,2)")
 
 
+@reusable
 def repair_integer(c: ColumnOrName) -> Column:
     """Delete ASCII letters (``J41`` -> 41, ``6n2`` -> 62), then read a whole
     number as a bigint; anything else NULL."""
@@ -46,6 +49,7 @@ def repair_integer(c: ColumnOrName) -> Column:
     return F.when(digits.rlike(r"\A\s*[+-]?[0-9]+\s*\z"), F.trim(digits).try_cast("bigint"))
 
 
+@reusable
 def weight_to_kg(c: ColumnOrName) -> Column:
     """Weight text to kilograms.
 
@@ -74,6 +78,7 @@ def weight_to_kg(c: ColumnOrName) -> Column:
     return value.cast("double")
 
 
+@reusable
 def weight_to_kg_compat(c: ColumnOrName) -> Column:
     """The original conversion, which lost grams, millilitres and packs.
 

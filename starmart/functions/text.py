@@ -7,14 +7,40 @@ newline.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import functools
+from collections.abc import Callable, Iterable, Mapping
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
+def reusable(fn: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse the expression built for the same column names.
+
+    A Column is an unresolved expression tree, valid for any DataFrame of
+    the same Spark context.  Building a large cleaning expression costs
+    hundreds of calls into the JVM, so calls whose arguments are all plain
+    names or constants are answered from a cache kept per Spark context.
+    """
+    cache: dict[tuple, Column] = {}
+
+    @functools.wraps(fn)
+    def wrapper(*args, **kwargs):
+        plain = all(isinstance(a, (str, int, float, tuple)) for a in args) and all(
+            isinstance(v, (str, int, float, tuple)) for v in kwargs.values())
+        if not plain:
+            return fn(*args, **kwargs)
+        key = (id(SparkContext._active_spark_context), args, tuple(sorted(kwargs.items())))
+        if key not in cache:
+            cache[key] = fn(*args, **kwargs)
+        return cache[key]
+
+    return wrapper
+
+
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -27,6 +53,7 @@ def fix_typos(c: ColumnOrName, replacements: Mapping[str, str]) -> Column:
     return out
 
 
+@reusable
 def normalize_phone(c: ColumnOrName) -> Column:
     """Delete every ``(0)``, then every character that is not an ASCII digit.
 
@@ -59,6 +86,7 @@ def digits_without_leading_zeros(c: ColumnOrName) -> Column:
             .when(c.rlike(r"\A[0-9]+\z"), strip_leading_zeros(c)))
 
 
+@reusable
 def normalize_identifier(c: ColumnOrName) -> Column:
     """Card-number normalisation.
 
@@ -75,6 +103,7 @@ def normalize_identifier(c: ColumnOrName) -> Column:
         digits_without_leading_zeros(trim_blanks(kept)))
 
 
+@reusable
 def null_tokens(c: ColumnOrName, tokens: Iterable[str]) -> Column:
     """NULL where the whole value is one of ``tokens`` (exact match)."""
     c = _col(c)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.text import ColumnOrName, _col
+from starmart.functions.text import ColumnOrName, _col, reusable
 
 # Local part: dot-separated pieces of lower-case atext characters.
 _ATEXT = r"[a-z0-9!#$%&'*+/=?^_`{|}~-]+"
@@ -44,11 +44,13 @@ def validate_phone(c: ColumnOrName) -> Column:
     return F.when(is_phone(c), _col(c))
 
 
+@reusable
 def is_uuid(c: ColumnOrName) -> Column:
     """True when the text is a UUID in any accepted form (NULL for NULL)."""
     return _col(c).rlike(UUID_PATTERN)
 
 
+@reusable
 def canonical_uuid(c: ColumnOrName) -> Column:
     """32 hex digits in either case, with optional braces and hyphens after
     any group of four, written lower-case 8-4-4-4-12; anything else NULL."""
