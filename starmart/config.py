@@ -23,3 +23,20 @@ def warehouse_root(spark: SparkSession, override: str | None = None) -> str:
         return ckpt.rstrip("/") + "/starmart"
     raise RuntimeError(
         f"no shared output folder: set {WAREHOUSE_CONF} or spark.checkpoint.dir")
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the cluster's checkpoint folder and cut its
+    lineage, so several consumers read it instead of recomputing it.
+
+    The folder is the session's ``spark.checkpoint.dir``; it is handed to
+    the Spark context only when the context has none yet.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

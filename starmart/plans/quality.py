@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.config import checkpointed
 from starmart.plans.star import Star
 from starmart.schema import FOREIGN_KEYS, PRIMARY_KEYS, TABLE_ORDER, WAREHOUSE
 
@@ -145,11 +146,11 @@ def orphan_order_rows(star: Star) -> DataFrame:
     """Fact rows naming a key absent from its dimension, with the names of
     the missing key columns (in key order, comma-joined).
 
-    Fact rows are matched against the orphan key values found by
-    :func:`foreign_key_violations`, which are usually few, so each of the
-    five lookups joins against a small table.
+    The orphan key values found by :func:`foreign_key_violations` (usually
+    few) are computed once and checkpointed; the fact is then scanned once
+    and looked up against them for each of the five keys.
     """
-    orphans = foreign_key_violations(star).select("key_column", "key_value")
+    orphans = checkpointed(foreign_key_violations(star).select("key_column", "key_value"))
     out = star.orders_table
     flags = []
     for col, _ in FOREIGN_KEYS:

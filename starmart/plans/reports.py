@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import functions as sf
+from starmart.config import checkpointed
 from starmart.operators.analytics import (
     MONEY, exact_sum, filtered_join, line_revenue, previous_instant, share_of_total,
     star_join, top_k,
@@ -221,10 +222,14 @@ def sale_gaps_per_sale(star: Star) -> DataFrame:
     chunks spread over the cluster, so one hot instant never lands whole
     in a single task.
     """
-    inst = sale_instants(star)
-    keys = inst.groupBy("ts", "date_uuid").agg(F.count(F.lit(1)).alias("n"))
-    per_ts = distinct_instant_gaps(star).select("ts", "first_uuid", "prev_ts")
-    k = keys.join(per_ts, "ts")
+    # The counted keys and their matched instants feed several branches;
+    # each is checkpointed once so the cleaned date rows are computed once
+    # and a lost executor never forces the whole lineage to rerun.
+    keys = checkpointed(
+        sale_instants(star).groupBy("ts", "date_uuid").agg(F.count(F.lit(1)).alias("n")))
+    distinct = keys.groupBy("ts").agg(F.min("date_uuid").alias("first_uuid"))
+    per_ts = previous_instant(distinct, "ts", "prev_ts").select("ts", "first_uuid", "prev_ts")
+    k = checkpointed(keys.join(per_ts, "ts"))
     is_first = F.col("date_uuid").eqNullSafe(F.col("first_uuid"))
     lead_rows = k.where(is_first).select(
         "date_uuid", F.col("ts").alias("sale_ts"), F.col("prev_ts").alias("previous_sale_ts"),
