@@ -99,3 +99,14 @@ def test_heavy_hitters_membership_and_error(spark):
     for k, est in got.items():
         assert exact[k] >= (0.01 - 1 / 201) * total
         assert exact[k] - total / 201 <= est <= exact[k]
+
+
+def test_hot_instant_holding_a_third_of_the_rows(spark):
+    """One instant (and one uuid) holds a third of all rows."""
+    rows = date_rows(11, n=300)
+    hot = ("hot", "2020", "6", "1", "12:00:00", "Midday")
+    rows += [hot] * 150 + [("h2", "2020", "6", "1", "12:00:00", "Midday")] * 10
+    star = star_with_dates(spark, rows)
+    got = Counter(tuple(r) for r in reports.sale_gaps_per_sale(star).collect())
+    want, _ = brute_force(rows)
+    assert got == Counter(want)
