@@ -28,6 +28,7 @@ import hashlib
 import json
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -224,9 +225,12 @@ class Warehouse:
         if existing is not None:
             return existing
         done = self.commits(run_id)
-        for table in TABLE_ORDER:
-            if table not in done:
-                self.write_table(run_id, source_dir, table)
+        todo = [t for t in TABLE_ORDER if t not in done]
+        # The six loads are independent: submit them as concurrent Spark
+        # jobs so small tables do not wait behind the fact table.
+        with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+            for f in [pool.submit(self.write_table, run_id, source_dir, t) for t in todo]:
+                f.result()
         audit = quality.constraint_audit(self.star_of_run(run_id))
         audit.coalesce(1).write.mode("errorifexists").parquet(f"{self._run_dir(run_id)}/audit")
         written = self.audit(run_id)
