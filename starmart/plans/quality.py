@@ -21,13 +21,20 @@ FACT_CODE_COLUMNS = ("card_number", "store_code", "product_code")
 DEFAULT_CODE_WIDTH = 50
 
 
+def _key_counts(star: Star, table: str) -> DataFrame:
+    """Rows per primary-key value of one dimension.  Both the primary-key
+    and the foreign-key checks read this one aggregation, so within one
+    plan the dimension is cleaned and shuffled once."""
+    key = PRIMARY_KEYS[table]
+    return star.table(table).groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def primary_key_violations(star: Star) -> DataFrame:
     """NULL or repeated primary key values of the five dimensions: one row
     per (table, key value) with the number of rows holding it."""
     parts = []
     for table, key in PRIMARY_KEYS.items():
-        g = (star.table(table).groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
-             .where(F.col(key).isNull() | (F.col("row_count") > 1)))
+        g = _key_counts(star, table).where(F.col(key).isNull() | (F.col("row_count") > 1))
         parts.append(g.select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"),
                               F.col(key).cast("string").alias("key_value"), "row_count"))
     return reduce(DataFrame.unionByName, parts)
@@ -46,10 +53,10 @@ def _fact_key_counts(star: Star) -> DataFrame:
 
 def _dimension_keys(star: Star) -> DataFrame:
     """(key_column, key_value) of every distinct referenced dimension key."""
-    parts = [star.table(dim).select(F.lit(col).alias("key_column"),
-                                    F.col(PRIMARY_KEYS[dim]).alias("key_value"))
+    parts = [_key_counts(star, dim).select(F.lit(col).alias("key_column"),
+                                           F.col(PRIMARY_KEYS[dim]).alias("key_value"))
              for col, dim in FOREIGN_KEYS]
-    return reduce(DataFrame.unionByName, parts).where(F.col("key_value").isNotNull()).distinct()
+    return reduce(DataFrame.unionByName, parts).where(F.col("key_value").isNotNull())
 
 
 def foreign_key_violations(star: Star) -> DataFrame:
