@@ -8,22 +8,19 @@ ingests) keep their output under the warehouse root, see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.functions import validate as _v
 from starmart.functions import weight_to_kg, weight_to_kg_compat
+from starmart.operators.transforms import keep_allowed, union_by_name
 from starmart.plans import insights, quality, reports
 from starmart.plans import loads as _loads
+from starmart.plans import warehouse as _warehouse
 from starmart.plans.loads import LOADERS
 from starmart.plans.star import Star, load_outputs
-from starmart.schema import SOURCE_OF
+from starmart.schema import CATEGORIES, SOURCE_OF
 from starmart.sources import raw as _raw
 from starmart.sources import store_api
-from starmart.operators.transforms import keep_allowed, union_by_name
-from starmart.schema import CATEGORIES
-
-from pyspark.sql import functions as F
-
-from starmart.plans import warehouse as _warehouse
 from starmart.streaming import jobs as _streaming
 
 

@@ -6,7 +6,7 @@ exact text, exact decimal revenue, explicit NULL ordering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart import functions as sf
@@ -18,7 +18,7 @@ from starmart.plans.reports import (
 from starmart.plans.star import Star
 
 
-def _rounded(c: str) -> F.Column:
+def _rounded(c: str) -> Column:
     return F.round(c, 2).cast(MONEY)
 
 
@@ -265,7 +265,7 @@ def approx_line_revenue_quantiles_by_category(star: Star, accuracy: int = 10000)
     q = F.percentile_approx(pence, [0.25, 0.5, 0.75, 0.99], accuracy)
     g = rows.groupBy("category").agg(F.count(F.lit(1)).alias("lines"), q.alias("_q"))
 
-    def money(i: int) -> F.Column:
+    def money(i: int) -> Column:
         return (F.col("_q")[i].cast("decimal(38,0)") / 100).cast(MONEY)
 
     return g.select("category", "lines", money(0).alias("q25"), money(1).alias("q50"),

@@ -143,7 +143,7 @@ def load_dim_card_details(raw: DataFrame) -> LoadOutput:
     repeated rows stay.  Numbers over 19 or expiry dates over 5
     characters are rejected.
     """
-    cols = [c for c in raw.columns]
+    cols = raw.columns
     kept = keep_allowed(raw, "card_provider", CARD_PROVIDERS)
     typed = kept.select(
         sf.normalize_identifier("card_number").alias("card_number"),

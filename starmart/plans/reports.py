@@ -158,6 +158,11 @@ def year_gap_totals(per_year: DataFrame) -> DataFrame:
     )
 
 
+def _div(a, b):
+    """Exact integer quotient (gaps are never negative)."""
+    return F.call_function("div", a, b)
+
+
 def sales_gap_by_year_all(star: Star) -> DataFrame:
     """Every year with a sale: floored mean gap (ms) and its label."""
     return mean_gaps(_year_gap_totals(star))
@@ -165,7 +170,7 @@ def sales_gap_by_year_all(star: Star) -> DataFrame:
 
 def mean_gaps(t: DataFrame) -> DataFrame:
     """year, mean_gap_ms and its label from per-year gap totals."""
-    mean = F.when(F.col("_gaps") > 0, F.floor(F.col("_sum_ms") / F.col("_gaps")))
+    mean = F.when(F.col("_gaps") > 0, _div(F.col("_sum_ms"), F.col("_gaps")))
     return t.select(
         F.col("_y").cast("string").alias("year"),
         mean.cast("bigint").alias("mean_gap_ms"),
@@ -193,12 +198,12 @@ def sales_gap_by_year_compat(star: Star, k: int = 5) -> DataFrame:
     floored mean of each gap's whole days."""
     gaps = distinct_instant_gaps(star).where(F.col("prev_ts").isNotNull())
     days = (gaps.groupBy(F.year("ts").alias("_y"))
-            .agg(F.sum(F.floor(F.timestamp_diff("MILLISECOND", F.col("prev_ts"), F.col("ts"))
-                               / 86400000)).alias("_days")))
+            .agg(F.sum(_div(F.timestamp_diff("MILLISECOND", F.col("prev_ts"), F.col("ts")),
+                            F.lit(86400000))).alias("_days")))
     t = _year_gap_totals(star).join(days, "_y", "left")
-    mean = F.when(F.col("_gaps") > 0, F.floor(F.col("_sum_ms") / F.col("_gaps")))
+    mean = F.when(F.col("_gaps") > 0, _div(F.col("_sum_ms"), F.col("_gaps")))
     whole_days = F.when(F.col("_gaps") > 0,
-                        F.floor(F.coalesce(F.col("_days"), F.lit(0)) / F.col("_gaps")))
+                        _div(F.coalesce(F.col("_days"), F.lit(0)), F.col("_gaps")))
     out = t.select(F.col("_y").cast("string").alias("year"),
                    mean.cast("bigint").alias("mean_gap_ms"),
                    whole_days.alias("_whole_days"))
