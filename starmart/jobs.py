@@ -57,26 +57,32 @@ def store_fetch_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- load jobs ------------------------------------------------------------
 
 def load_dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Legacy users cleaned, deduplicated and typed into the users dimension."""
     return _load(spark, source_dir, "dim_users")
 
 
 def load_dim_card_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Card document rows filtered to known providers and typed into the card dimension."""
     return _load(spark, source_dir, "dim_card_details")
 
 
 def load_dim_store_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store API call log reduced to one record per store and typed into the store dimension."""
     return _load(spark, source_dir, "dim_store_details")
 
 
 def load_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products CSV rows cleaned into the product dimension (kilograms, pence, weight class)."""
     return _load(spark, source_dir, "dim_products")
 
 
 def load_orders_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Legacy orders typed into the fact table, every row kept."""
     return _load(spark, source_dir, "orders_table")
 
 
 def load_dim_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale-time rows filtered and normalised into the date dimension."""
     return _load(spark, source_dir, "dim_date_times")
 
 
@@ -132,80 +138,99 @@ SELECT * FROM c WHERE weight_kg IS DISTINCT FROM compat_weight_kg
 # -- integrity and profiling ----------------------------------------------
 
 def primary_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL or repeated primary keys of the five dimensions."""
     return quality.primary_key_violations(_star(spark, source_dir))
 
 
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact key values missing from their dimension."""
     return quality.foreign_key_violations(_star(spark, source_dir))
 
 
 def constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per key constraint with its number of violating rows."""
     return quality.constraint_audit(_star(spark, source_dir))
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each of the six star tables."""
     return quality.table_row_counts(_star(spark, source_dir))
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type, declared length, longest value and NULL count of every star column."""
     return quality.column_profile(_star(spark, source_dir))
 
 
 def fit_varchar_widths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest value of the fact's three code columns."""
     return quality.fit_varchar_widths(_star(spark, source_dir))
 
 
 def repeated_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows occurring more than once, with their number of copies."""
     return quality.repeated_order_rows(_star(spark, source_dir))
 
 
 def orphan_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows naming keys missing from their dimensions."""
     return quality.orphan_order_rows(_star(spark, source_dir))
 
 
 # -- the nine business reports --------------------------------------------
 
 def stores_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores per country code, largest first."""
     return reports.stores_by_country(_star(spark, source_dir))
 
 
 def top_localities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seven localities with the most stores."""
     return reports.top_localities(_star(spark, source_dir))
 
 
 def top_sales_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seven calendar months with the most revenue, all years pooled."""
     return reports.top_sales_months(_star(spark, source_dir))
 
 
 def sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows and units through the web store versus offline stores."""
     return reports.sales_by_channel(_star(spark, source_dir))
 
 
 def sales_share_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five store types with the most revenue and their share of all revenue."""
     return reports.sales_share_by_store_type(_star(spark, source_dir))
 
 
 def top_sales_year_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eleven best year-months across all years."""
     return reports.top_sales_year_months(_star(spark, source_dir))
 
 
 def staff_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total staff per country code, largest first."""
     return reports.staff_by_country(_star(spark, source_dir))
 
 
 def country_sales_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per store type among German stores, smallest first."""
     return reports.country_sales_by_store_type(_star(spark, source_dir))
 
 
 def sales_gap_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five years with the longest mean gap between consecutive sales."""
     return reports.sales_gap_by_year(_star(spark, source_dir))
 
 
 def sales_gap_by_year_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sale-gap report with the original label layout."""
     return reports.sales_gap_by_year_compat(_star(spark, source_dir))
 
 
 def sale_gaps_per_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale with the sale just before it and the gap in milliseconds."""
     return reports.sale_gaps_per_sale(_star(spark, source_dir))
 
 
