@@ -32,6 +32,7 @@ from starmart.functions.dates import (
     sale_instant,
     time_between,
     timestamp_from_parts,
+    wall_clock_millis,
     whole_number,
 )
 from starmart.functions.validate import (
@@ -54,7 +55,7 @@ __all__ = [
     "is_phone", "is_uuid", "normalize_identifier", "normalize_phone", "null_tokens",
     "parse_decimal_double", "parse_mixed_dates", "parse_price",
     "repair_integer", "round_money", "sale_date", "sale_instant",
-    "sales_channel", "strip_leading_zeros", "time_between", "timestamp_from_parts", "trim_blanks", "validate_email",
+    "sales_channel", "strip_leading_zeros", "time_between", "timestamp_from_parts", "wall_clock_millis", "trim_blanks", "validate_email",
     "validate_phone", "weight_class", "weight_to_kg", "weight_to_kg_compat",
     "whole_number",
 ]

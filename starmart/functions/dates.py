@@ -104,6 +104,18 @@ def timestamp_from_parts(year: ColumnOrName, month: ColumnOrName, day: ColumnOrN
     return sale_instant(year, month, day, time_of_day)
 
 
+def wall_clock_millis(ts: ColumnOrName) -> Column:
+    """Milliseconds since 1970-01-01 00:00 of a zone-free timestamp, read
+    as wall-clock time: no session time zone (and no daylight-saving
+    shift) takes part, unlike a cast to a zoned timestamp."""
+    ts = _col(ts)
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return (F.unix_date(F.to_date(ts)).cast("bigint") * 86400000
+            + F.hour(ts).cast("bigint") * 3600000 + F.minute(ts).cast("bigint") * 60000
+            + F.floor(seconds * 1000).cast("bigint"))
+
+
 def time_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Whole milliseconds from ``start`` to ``end`` (zone-free timestamps)."""
-    return F.timestamp_diff("MILLISECOND", _col(start), _col(end))
+    """Whole milliseconds from ``start`` to ``end`` (zone-free timestamps,
+    wall-clock difference)."""
+    return wall_clock_millis(end) - wall_clock_millis(start)

@@ -152,8 +152,8 @@ def year_gap_totals(per_year: DataFrame) -> DataFrame:
     first = prev_max.isNull()
     return per_year.select(
         "_y", "_n",
-        F.when(first, F.timestamp_diff("MILLISECOND", F.col("_min"), F.col("_max")))
-        .otherwise(F.timestamp_diff("MILLISECOND", prev_max, F.col("_max"))).alias("_sum_ms"),
+        F.when(first, sf.time_between("_min", "_max"))
+        .otherwise(sf.time_between(prev_max, F.col("_max"))).alias("_sum_ms"),
         F.when(first, F.col("_n") - 1).otherwise(F.col("_n")).alias("_gaps"),
     )
 
@@ -198,7 +198,7 @@ def sales_gap_by_year_compat(star: Star, k: int = 5) -> DataFrame:
     floored mean of each gap's whole days."""
     gaps = distinct_instant_gaps(star).where(F.col("prev_ts").isNotNull())
     days = (gaps.groupBy(F.year("ts").alias("_y"))
-            .agg(F.sum(_div(F.timestamp_diff("MILLISECOND", F.col("prev_ts"), F.col("ts")),
+            .agg(F.sum(_div(sf.time_between("prev_ts", "ts"),
                             F.lit(86400000))).alias("_days")))
     t = _year_gap_totals(star).join(days, "_y", "left")
     mean = F.when(F.col("_gaps") > 0, _div(F.col("_sum_ms"), F.col("_gaps")))
@@ -238,7 +238,7 @@ def sale_gaps_per_sale(star: Star) -> DataFrame:
     is_first = F.col("date_uuid").eqNullSafe(F.col("first_uuid"))
     lead_rows = k.where(is_first).select(
         "date_uuid", F.col("ts").alias("sale_ts"), F.col("prev_ts").alias("previous_sale_ts"),
-        F.timestamp_diff("MILLISECOND", F.col("prev_ts"), F.col("ts")).alias("gap_ms"))
+        sf.time_between("prev_ts", "ts").alias("gap_ms"))
     rest = k.select("date_uuid", "ts",
                     (F.col("n") - F.when(is_first, 1).otherwise(0)).alias("_m")) \
         .where(F.col("_m") > 0)

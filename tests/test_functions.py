@@ -150,3 +150,16 @@ def test_exact_ratio_rounds_half_away_from_zero(spark):
     got = [r[0] for r in df.select(exact_ratio(F.col("x"), F.col("y"))).collect()]
     assert got == [Decimal("0.13"), Decimal("-0.13"), Decimal("0.67"), None, None,
                    Decimal("0.00"), Decimal("-33.33")]
+
+
+def test_gaps_ignore_the_session_time_zone(spark):
+    # 2021-03-14 02:30 does not exist in New York; wall-clock gaps must not care.
+    df = spark.createDataFrame(
+        [(dt.datetime(2021, 3, 14, 1, 30), dt.datetime(2021, 3, 14, 3, 30))],
+        "a timestamp_ntz, b timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert df.select(sf.time_between("a", "b")).first()[0] == 2 * 3600 * 1000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
