@@ -1,4 +1,7 @@
-"""A four-order star small enough to check every report by hand."""
+"""A four-order star small enough to check every report by hand.
+
+Every store, product, user and card below is made up for the tests.
+"""
 
 from decimal import Decimal
 

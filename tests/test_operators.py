@@ -1,4 +1,5 @@
-"""Generic transforms and analytic building blocks on rows built here."""
+"""Generic transforms and analytic building blocks on rows built here
+(all values made up for the tests)."""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Key checks and profiling on planted duplicates, NULL keys and orphans."""
+"""Key checks and profiling on planted duplicates, NULL keys and orphans.
+
+The keys below are made up for the tests.
+"""
 
 from starmart.plans import quality
 from starmart.plans.star import Star
