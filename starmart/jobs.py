@@ -275,6 +275,8 @@ approx_distinct_products_by_store = _insight("approx_distinct_products_by_store"
 approx_quantity_quantiles_by_store_type = _insight("approx_quantity_quantiles_by_store_type")
 approx_line_revenue_quantiles_by_category = _insight("approx_line_revenue_quantiles_by_category")
 approx_top_products_by_units = _insight("approx_top_products_by_units")
+revenue_by_store_opening_year = _insight("revenue_by_store_opening_year")
+category_share_by_store_country = _insight("category_share_by_store_country")
 
 
 # -- the warehouse ------------------------------------------------------------

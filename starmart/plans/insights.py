@@ -230,6 +230,31 @@ def running_revenue_by_year(star: Star) -> DataFrame:
             .orderBy("year", "month"))
 
 
+def revenue_by_store_opening_year(star: Star) -> DataFrame:
+    """Stores grouped by the year they opened: stores with sales, order
+    rows, units and exact revenue, to compare older and newer stores."""
+    stores = star.dim_store_details.select(
+        "store_code", F.year("opening_date").cast("int").alias("opening_year"))
+    return (priced_orders(star).join(stores, "store_code").groupBy("opening_year")
+            .agg(F.countDistinct("store_code").alias("stores"),
+                 F.count(F.lit(1)).alias("order_rows"),
+                 F.sum("product_quantity").cast("bigint").alias("units"),
+                 exact_sum("revenue").alias("revenue"))
+            .orderBy(F.asc_nulls_last("opening_year")))
+
+
+def category_share_by_store_country(star: Star) -> DataFrame:
+    """Each product category's revenue and its percentage of the revenue
+    of its store country (rounded half away from zero; NULL when the
+    country's revenue is 0 or NULL).  The share window is partitioned by
+    country over at most one row per category."""
+    stores = star.dim_store_details.select("store_code", "country_code")
+    g = (priced_orders(star).join(stores, "store_code").groupBy("country_code", "category")
+         .agg(exact_sum("revenue").alias("revenue")))
+    total = F.sum("revenue").over(Window.partitionBy("country_code"))
+    return g.withColumn("share_pct", exact_ratio(F.col("revenue") * F.lit(100), total))
+
+
 # -- approximate answers ------------------------------------------------------
 
 def approx_distinct_buyers_by_month(star: Star, rsd: float = 0.01) -> DataFrame:
@@ -462,3 +487,19 @@ LEFT JOIN dim_card_details c ON o.card_number = c.card_number
 LEFT JOIN dim_store_details s ON o.store_code = s.store_code
 LEFT JOIN dim_products p ON o.product_code = p.product_code
 """
+
+REVENUE_BY_STORE_OPENING_YEAR_SQL = f"""
+SELECT year(s.opening_date)::INT AS opening_year, count(DISTINCT o.store_code)::BIGINT AS stores,
+       count(*)::BIGINT AS order_rows, sum(o.product_quantity)::BIGINT AS units,
+       sum({_REV}){_M} AS revenue
+FROM {_PRICED} JOIN dim_store_details s ON o.store_code = s.store_code
+GROUP BY 1 ORDER BY opening_year NULLS LAST
+"""
+
+CATEGORY_SHARE_BY_STORE_COUNTRY_SQL = f"""
+WITH g AS (SELECT s.country_code, p.category, sum({_REV}){_M} AS revenue
+           FROM {_PRICED} JOIN dim_store_details s ON o.store_code = s.store_code GROUP BY ALL),
+t AS (SELECT *, sum(revenue) OVER (PARTITION BY country_code) AS country_total FROM g)
+SELECT country_code, category, revenue,
+       ({_sql_ratio('revenue * 100', 'country_total')}){_M} AS share_pct FROM t
+"""

@@ -25,7 +25,8 @@ BATCH_JOBS = [
     "top_sales_months", "sales_by_channel", "sales_share_by_store_type",
     "top_sales_year_months", "staff_by_country", "country_sales_by_store_type",
     "sales_gap_by_year", "sales_gap_by_year_compat", "validate_user_contacts",
-    "weight_conversion_differences",
+    "weight_conversion_differences", "revenue_by_store_opening_year",
+    "category_share_by_store_country",
 ]
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas")

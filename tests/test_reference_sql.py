@@ -68,13 +68,15 @@ CASES = {
     "available_vs_removed_revenue": with_star(insights.AVAILABLE_VS_REMOVED_REVENUE_SQL),
     "monthly_revenue_change": with_star(insights.MONTHLY_REVENUE_CHANGE_SQL),
     "running_revenue_by_year": with_star(insights.RUNNING_REVENUE_BY_YEAR_SQL),
+    "revenue_by_store_opening_year": with_star(insights.REVENUE_BY_STORE_OPENING_YEAR_SQL),
+    "category_share_by_store_country": with_star(insights.CATEGORY_SHARE_BY_STORE_COUNTRY_SQL),
 }
 
 ORDERED = {"stores_by_country", "top_localities", "top_sales_months", "sales_share_by_store_type",
            "top_sales_year_months", "staff_by_country", "country_sales_by_store_type",
            "sales_gap_by_year", "top_sales_days", "top_products_by_revenue",
            "revenue_by_user_country", "revenue_by_card_provider", "new_users_by_join_month",
-           "monthly_revenue_change", "running_revenue_by_year"}
+           "monthly_revenue_change", "running_revenue_by_year", "revenue_by_store_opening_year"}
 
 
 def norm(v):

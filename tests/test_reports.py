@@ -144,3 +144,13 @@ def test_repeat_buyers(star):
 def test_card_provider(star):
     assert rows(insights.revenue_by_card_provider(star)) == [("Maestro", 1, D("30.00")),
                                                              ("VISA 16 digit", 2, D("15.00"))]
+
+
+def test_category_share_by_store_country(star):
+    got = sorted(rows(insights.category_share_by_store_country(star)), key=lambda r: (str(r[0]), r[1]))
+    assert got == [("DE", "diy", D("5.00"), D("33.33")), ("DE", "homeware", D("10.00"), D("66.67")),
+                   ("GB", "diy", D("15.00"), D("100.00")), (None, "homeware", D("30.00"), D("100.00"))]
+
+
+def test_revenue_by_store_opening_year(star):
+    assert rows(insights.revenue_by_store_opening_year(star)) == [(None, 4, 4, 12, D("60.00"))]
