@@ -110,8 +110,8 @@ def fit_varchar_widths(star: Star) -> DataFrame:
 def column_profile(star: Star) -> DataFrame:
     """Every column of the six tables: position, type, declared character
     limit, longest value (text columns) and NULL count.  One aggregation
-    per table; the fact's code columns take their fitted widths."""
-    widths = fit_varchar_widths(star)
+    per table; the fact's code columns declare their fitted widths, which
+    are their longest values from the same aggregation (50 when empty)."""
     parts = []
     for t in TABLE_ORDER:
         specs = WAREHOUSE[t]
@@ -123,22 +123,22 @@ def column_profile(star: Star) -> DataFrame:
             aggs += [mx.cast("int").alias(f"m_{c.name}"),
                      F.count(F.when(F.col(c.name).isNull(), 1)).alias(f"n_{c.name}")]
         one = df.agg(*aggs)
+
+        def declared(c) -> F.Column:
+            if t == FACT and c.name in FACT_CODE_COLUMNS:
+                return F.coalesce(F.col(f"m_{c.name}"), F.lit(DEFAULT_CODE_WIDTH)).cast("int")
+            return F.lit(c.max_chars).cast("int")
+
         rows = F.explode(F.array(*[
             F.struct(F.lit(t).alias("table_name"), F.lit(c.name).alias("column_name"),
                      F.lit(i + 1).alias("position"),
                      F.lit(c.dtype.simpleString()).alias("data_type"),
-                     F.lit(c.max_chars).cast("int").alias("declared_length"),
+                     declared(c).alias("declared_length"),
                      F.col(f"m_{c.name}").alias("max_length"),
                      F.col(f"n_{c.name}").cast("bigint").alias("null_count"))
             for i, c in enumerate(specs)]))
         parts.append(one.select(rows.alias("_r")).select("_r.*"))
-    prof = reduce(DataFrame.unionByName, parts)
-    fitted = widths.select(F.lit(FACT).alias("table_name"), "column_name",
-                           F.col("max_length").alias("_fit"))
-    return (prof.join(F.broadcast(fitted), ["table_name", "column_name"], "left")
-            .withColumn("declared_length", F.coalesce("_fit", "declared_length"))
-            .select("table_name", "column_name", "position", "data_type",
-                    "declared_length", "max_length", "null_count"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def repeated_order_rows(star: Star) -> DataFrame:
