@@ -53,10 +53,14 @@ def _fact_key_counts(star: Star) -> DataFrame:
 
 def _dimension_keys(star: Star) -> DataFrame:
     """(key_column, key_value) of every distinct referenced dimension key."""
-    parts = [_key_counts(star, dim).select(F.lit(col).alias("key_column"),
-                                           F.col(PRIMARY_KEYS[dim]).alias("key_value"))
+    # row_count > 0 always holds; keeping the count makes this the very
+    # aggregation the primary-key check uses, so its shuffle is reused.
+    parts = [_key_counts(star, dim).where(F.col("row_count") > 0)
+             .select(F.lit(col).alias("key_column"), F.col(PRIMARY_KEYS[dim]).alias("key_value"))
              for col, dim in FOREIGN_KEYS]
-    return reduce(DataFrame.unionByName, parts).where(F.col("key_value").isNotNull())
+    # NULL dimension keys are left in: they match nothing in the anti join,
+    # and filtering them would push below the count and break the reuse.
+    return reduce(DataFrame.unionByName, parts)
 
 
 def foreign_key_violations(star: Star) -> DataFrame:
