@@ -389,3 +389,11 @@ a AS (SELECT y::VARCHAR AS year, (sum(gap) // count(gap))::BIGINT AS m FROM g GR
 SELECT year, m AS mean_gap_ms, CASE WHEN m IS NOT NULL THEN {_LABEL} END AS actual_time_taken
 FROM a ORDER BY mean_gap_ms DESC NULLS FIRST, year ASC LIMIT 5
 """
+
+SALES_GAP_ALL_YEARS_SQL = SALES_GAP_BY_YEAR_SQL.replace(
+    "ORDER BY mean_gap_ms DESC NULLS FIRST, year ASC LIMIT 5", "")
+
+REVENUE_BY_YEAR_MONTH_SQL = f"""
+SELECT d.year, d.month, count(*)::BIGINT AS order_rows, sum({_REV})::DECIMAL(38,2) AS revenue
+FROM {_DATED} GROUP BY d.year, d.month
+"""

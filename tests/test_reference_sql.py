@@ -69,6 +69,10 @@ CASES = {
     "monthly_revenue_change": with_star(insights.MONTHLY_REVENUE_CHANGE_SQL),
     "running_revenue_by_year": with_star(insights.RUNNING_REVENUE_BY_YEAR_SQL),
     "revenue_by_store_opening_year": with_star(insights.REVENUE_BY_STORE_OPENING_YEAR_SQL),
+    "stream_sale_gaps_by_year": with_star(reports.SALES_GAP_ALL_YEARS_SQL),
+    "stream_revenue_by_year_month": with_star(reports.REVENUE_BY_YEAR_MONTH_SQL),
+    "stream_sales_by_channel": with_star(reports.SALES_BY_CHANNEL_SQL),
+    "stream_store_responses_latest": loads.STORE_RECORDS_SQL,
     "category_share_by_store_country": with_star(insights.CATEGORY_SHARE_BY_STORE_COUNTRY_SQL),
 }
 
