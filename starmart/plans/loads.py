@@ -519,3 +519,4 @@ def with_star(sql: str) -> str:
     if body[:4].upper() == "WITH":
         return f"WITH {ctes},\n{body[4:]}"
     return f"WITH {ctes}\n{body}"
+

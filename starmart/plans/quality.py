@@ -218,3 +218,22 @@ SELECT date_uuid, user_uuid, card_number, store_code, product_code, product_quan
 ORPHAN_ORDER_ROWS_SQL = "SELECT * FROM (SELECT o.*, concat_ws(',', " + ", ".join(
     f"CASE WHEN o.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {d} x WHERE x.{PRIMARY_KEYS[d]} = o.{c}) "
     f"THEN '{c}' END" for c, d in FOREIGN_KEYS) + ") AS missing_keys FROM orders_table o) WHERE missing_keys <> ''"
+
+
+def _profile_sql_part(table: str) -> str:
+    rows = []
+    for i, c in enumerate(WAREHOUSE[table]):
+        is_text = isinstance(c.dtype, T.StringType)
+        mx = f"max(length({c.name}))::INT" if is_text else "NULL::INT"
+        if table == FACT and c.name in FACT_CODE_COLUMNS:
+            declared = f"coalesce(max(length({c.name})), {DEFAULT_CODE_WIDTH})::INT"
+        else:
+            declared = f"{c.max_chars if c.max_chars is not None else 'NULL'}::INT"
+        rows.append(f"SELECT '{table}' AS table_name, '{c.name}' AS column_name, {i + 1} AS position, "
+                    f"'{c.dtype.simpleString()}' AS data_type, {declared} AS declared_length, "
+                    f"{mx} AS max_length, count(*) FILTER (WHERE {c.name} IS NULL)::BIGINT AS null_count "
+                    f"FROM {table}")
+    return "\nUNION ALL\n".join(rows)
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql_part(t) for t in TABLE_ORDER)

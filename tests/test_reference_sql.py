@@ -69,6 +69,7 @@ CASES = {
     "monthly_revenue_change": with_star(insights.MONTHLY_REVENUE_CHANGE_SQL),
     "running_revenue_by_year": with_star(insights.RUNNING_REVENUE_BY_YEAR_SQL),
     "revenue_by_store_opening_year": with_star(insights.REVENUE_BY_STORE_OPENING_YEAR_SQL),
+    "column_profile": with_star(quality.COLUMN_PROFILE_SQL),
     "stream_sale_gaps_by_year": with_star(reports.SALES_GAP_ALL_YEARS_SQL),
     "stream_revenue_by_year_month": with_star(reports.REVENUE_BY_YEAR_MONTH_SQL),
     "stream_sales_by_channel": with_star(reports.SALES_BY_CHANNEL_SQL),
