@@ -520,3 +520,37 @@ def with_star(sql: str) -> str:
         return f"WITH {ctes},\n{body[4:]}"
     return f"WITH {ctes}\n{body}"
 
+
+
+# Rows each load job keeps through its filters, before the type and length
+# checks: what cleaning_yield splits into written and rejected rows.
+_USERS_FIXED = (f"SELECT user_uuid, first_name, last_name, {_sql_date('date_of_birth')} AS dob, company, "
+                f"email_address, address, country, replace(country_code, 'GGB', 'GB') AS cc, "
+                f"regexp_replace(replace(phone_number, '(0)', ''), '[^0-9]', '', 'g') AS phone, "
+                f"{_sql_date('join_date')} AS jd FROM legacy_users")
+SURVIVOR_COUNT_SQL = {
+    "dim_users": f"SELECT count(*) FROM (SELECT DISTINCT * FROM ({_USERS_FIXED}) f "
+                 "WHERE user_uuid IS NOT NULL AND first_name IS NOT NULL "
+                 "AND last_name IS NOT NULL AND dob IS NOT NULL AND company IS NOT NULL "
+                 "AND email_address IS NOT NULL AND address IS NOT NULL AND country IS NOT NULL "
+                 "AND cc IS NOT NULL AND phone IS NOT NULL AND jd IS NOT NULL)",
+    "dim_card_details": "SELECT count(*) FROM card_document_rows WHERE card_provider IN "
+                        "('American Express', 'Diners Club / Carte Blanche', 'Discover', "
+                        "'JCB 15 digit', 'JCB 16 digit', 'Maestro', 'Mastercard', 'VISA 13 digit', "
+                        "'VISA 16 digit', 'VISA 19 digit')",
+    "dim_store_details": f"SELECT count(*) FROM ({STORE_RECORDS_SQL}) r WHERE replace(replace("
+                         "continent, 'eeEurope', 'Europe'), 'eeAmerica', 'America') IN ('Europe', 'America')",
+    "dim_products": f"SELECT count(*) FROM ({PRODUCT_LISTING_SQL}) p WHERE category IN ('diy', "
+                    "'food-and-drink', 'health-and-beauty', 'homeware', 'pets', "
+                    "'sports-and-leisure', 'toys-and-games')",
+    "orders_table": "SELECT count(*) FROM legacy_orders",
+    "dim_date_times": "SELECT count(*) FROM sale_times WHERE time_period IN "
+                      "('Morning', 'Midday', 'Evening', 'Late_Hours')",
+}
+
+CLEANING_YIELD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{SOURCE_OF[t]}' AS source_table, "
+    f"(SELECT count(*) FROM {SOURCE_OF[t]})::BIGINT AS rows_in, "
+    f"(({SURVIVOR_COUNT_SQL[t]}) - (SELECT count(*) FROM {t}))::BIGINT AS rows_rejected, "
+    f"(SELECT count(*) FROM {t})::BIGINT AS rows_written"
+    for t in SURVIVOR_COUNT_SQL)

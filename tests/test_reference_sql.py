@@ -70,6 +70,7 @@ CASES = {
     "running_revenue_by_year": with_star(insights.RUNNING_REVENUE_BY_YEAR_SQL),
     "revenue_by_store_opening_year": with_star(insights.REVENUE_BY_STORE_OPENING_YEAR_SQL),
     "column_profile": with_star(quality.COLUMN_PROFILE_SQL),
+    "cleaning_yield": with_star(loads.CLEANING_YIELD_SQL),
     "stream_sale_gaps_by_year": with_star(reports.SALES_GAP_ALL_YEARS_SQL),
     "stream_revenue_by_year_month": with_star(reports.REVENUE_BY_YEAR_MONTH_SQL),
     "stream_sales_by_channel": with_star(reports.SALES_BY_CHANNEL_SQL),
@@ -107,7 +108,7 @@ ODD_ROWS_MATTER = {n for n in CASES if n.startswith("load_")} | {
     "extract_card_rows", "read_product_listing", "parse_store_responses", "store_fetch_summary",
     "validate_user_contacts", "primary_key_violations", "foreign_key_violations",
     "repeated_order_rows", "orphan_order_rows", "sales_gap_by_year", "sale_gaps_per_sale",
-    "sales_share_by_store_type", "monthly_revenue_change"}
+    "sales_share_by_store_type", "monthly_revenue_change", "cleaning_yield", "column_profile"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
