@@ -71,6 +71,9 @@ CASES = {
     "revenue_by_store_opening_year": with_star(insights.REVENUE_BY_STORE_OPENING_YEAR_SQL),
     "column_profile": with_star(quality.COLUMN_PROFILE_SQL),
     "cleaning_yield": with_star(loads.CLEANING_YIELD_SQL),
+    "build_warehouse": with_star(quality.CONSTRAINT_AUDIT_SQL),
+    "resume_warehouse_build": with_star(quality.CONSTRAINT_AUDIT_SQL),
+    "sales_wide_table": with_star(insights.SALES_WIDE_TABLE_SQL),
     "stream_sale_gaps_by_year": with_star(reports.SALES_GAP_ALL_YEARS_SQL),
     "stream_revenue_by_year_month": with_star(reports.REVENUE_BY_YEAR_MONTH_SQL),
     "stream_sales_by_channel": with_star(reports.SALES_BY_CHANNEL_SQL),
