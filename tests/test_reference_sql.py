@@ -125,3 +125,16 @@ def test_job_matches_reference_sql(spark, sample, name):
         assert got == want
     else:
         assert Counter(got) == Counter(want)
+
+
+def test_quarantine_matches_the_yield_and_names_target_columns(spark, sample):
+    from starmart.schema import WAREHOUSE
+
+    folder, con = sample
+    rejected = {t: n for t, _, _, n, _ in con.execute(with_star(loads.CLEANING_YIELD_SQL)).fetchall()}
+    got = Counter()
+    for r in jobs.quarantine_rejects(spark, folder).collect():
+        assert r.reason in [c.name for c in WAREHOUSE[r.table_name]]
+        assert r.raw_row.startswith("{")
+        got[r.table_name] += 1
+    assert {t: got.get(t, 0) for t in rejected} == rejected
