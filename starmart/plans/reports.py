@@ -288,7 +288,7 @@ def reports_as_rows(reports_by_name: dict[str, DataFrame]) -> DataFrame:
         parts.append(numbered.select(
             F.lit(name).alias("report"),
             F.row_number().over(w).cast("int").alias("position"),
-            F.to_json(F.struct(*cols)).alias("row")))
+            F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("row")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -154,3 +154,17 @@ def test_category_share_by_store_country(star):
 
 def test_revenue_by_store_opening_year(star):
     assert rows(insights.revenue_by_store_opening_year(star)) == [(None, 4, 4, 12, D("60.00"))]
+
+
+def test_all_reports_as_rows_keep_each_report_in_order(star):
+    import json
+
+    out = rows(reports.reports_as_rows(reports.run_all_reports(star)))
+    by_report = {}
+    for name, pos, row in out:
+        by_report.setdefault(name, []).append((pos, json.loads(row)))
+    assert set(by_report) == set(reports.CORE_REPORTS)
+    localities = [r["locality"] for _, r in sorted(by_report["top_localities"])]
+    assert localities == ["Bonn", "Leeds", None]
+    years = [r["year"] for _, r in sorted(by_report["sales_gap_by_year"])]
+    assert years == ["2020", "2022", "2021"]
