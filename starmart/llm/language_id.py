@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.llm.workspace import for_python
 
@@ -205,12 +206,13 @@ def train(labelled: DataFrame, pieces: list[str]) -> LanguageModel:
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to the columns doc_id and text of ``docs``.
+    """Each row of ``docs`` as the struct ``row``, with ``lang_pred`` and ``score``.
 
     Texts that are null or have no letter, and all texts if no language was
     learned, get ``und`` and 0.  Equal likelihoods go to the first language by name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    given = docs.select(F.struct("*").alias("row"), F.col("text"))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,9 +221,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 found = shared.value.score([t.as_py() or "" for t in rows.column(1)])
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
-                    ["doc_id", "lang_pred", "score"])
+                    ["row", "lang_pred", "score"])
 
-    return for_python(docs.select("doc_id", "text")).mapInArrow(each, "doc_id long, lang_pred string, score double")
+    schema = T.StructType([given.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return for_python(given).mapInArrow(each, schema)
 
 
 def held_out(folds: int = 5):

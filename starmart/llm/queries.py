@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.llm import archive, decontaminate, language_id, main_text, packing, sharding, simhash, url_trust
+from starmart.llm import archive, decontaminate, language_id, main_text, neighbours, packing, sharding, simhash, suffix_dedup, url_trust
 from starmart.llm.url_trust import Rule
 from starmart.llm.workspace import new_folder
 
@@ -75,10 +76,25 @@ def language_model(docs: DataFrame) -> language_id.LanguageModel:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of every document; a fifth is held out from learning."""
     docs = table(spark, folder, "documents")
-    return language_id.identify(docs, language_model(docs)).select(
+    return language_id.identify(docs.select("doc_id", "text"), language_model(docs)).select(
+        "row.doc_id", "lang_pred", "score").select(
         "doc_id", language_id.held_out().alias("held_out"), "lang_pred", "score")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(table(spark, folder, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes seen earlier."""
+    return suffix_dedup.remove_repeats(table(spark, folder, "documents").select("doc_id", "text")).select(
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one."""
+    rows = table(spark, folder, "embeddings")
+    vectors = neighbours.usable_vectors(rows, neighbours.usual_dimension(rows))
+    queries = vectors.where("vec_id % 100 = 0").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
+    return neighbours.search(neighbours.build_index(vectors), queries, 10)
