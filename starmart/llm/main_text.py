@@ -36,6 +36,8 @@ ENDS = {"p": BLOCK, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd"
         "tr": frozenset(["tr", "tbody"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]),
         "option": frozenset(["option"]), "head": frozenset(["body"])}
 PUNCTUATION = re.compile(r"[,.;:!?…、。，；：！？،؛؟।]")
+#: A tag that the page ends in.
+UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 #: Share of the strongest path's weight that a path needs.
 THRESHOLD = 0.1
 
@@ -117,7 +119,7 @@ def main_text(html: str | None) -> str:
     holds most of it, such as headings and short paragraphs, and headings above it.
     """
     reader = BlockReader()
-    reader.feed(html or "")
+    reader.feed(UNFINISHED.sub("", html or ""))
     reader.close()
     reader.flush()
     blocks = reader.blocks
