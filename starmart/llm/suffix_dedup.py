@@ -2,8 +2,8 @@
 
 Sorting all suffixes to the match length would move the corpus many times over.
 Instead a covering sample of positions is chosen from the text itself: every
-string of the match length has one sample, its least-hashed half-length string,
-and equal strings have it at the same place.  The strings that share a sample
+string of the match length has one sample, the least-hashed string of two fifths
+its length, and equal strings have it at the same place.  The strings that share a sample
 form a segment.  Segments get a rank, which is a hash of all their bytes, and are
 sorted bucket by bucket; equal ranks settle long ties without the bytes.  Only
 where segments agree in the sample and not in rank are single strings sorted too.
@@ -70,14 +70,14 @@ class Hashes:
 def segments(data: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of string starts that share a sample: first start, how many, the
     sample's hash and the hash of all their bytes."""
-    half = width // 2
+    part_length = 2 * width // 5
     place = np.uint64(2 * SLICE - 1)
     for begin in range(0, len(data) - width + 1, SLICE):
         part = data[begin:begin + SLICE + width - 1]
         hashes = Hashes(part)
-        samples = hashes.at_all(half)
+        samples = hashes.at_all(part_length)
         least = (samples & ~place) | np.arange(len(samples), dtype=np.uint64)
-        span, reach = 1, width - half + 1
+        span, reach = 1, width - part_length + 1
         while 2 * span <= reach:
             least = np.minimum(least[:-span], least[span:])
             span *= 2
