@@ -24,8 +24,8 @@ PLAIN_WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 #: Letters whose lower case depends on their place or takes two characters.
 SPECIAL = re.compile("[Σİ]|[^\x00-˿Ͱ-׿]")
 GAP = re.compile("[ \t\n\r]+")
-#: Words remembered by each worker.
-REMEMBERED = 1_000_000
+#: Words, and word parts as the vocabulary sees them, that each worker remembers.
+WORDS, PARTS = 200_000, 400_000
 
 
 class WordTokenizer:
@@ -53,7 +53,7 @@ class WordTokenizer:
         if known is None:
             spelled = part.encode().decode("latin-1").translate(self.letters)
             known = np.array([t.id for t in self.model.tokenize(spelled)], "<u4").tobytes()
-            if len(self.parts) >= REMEMBERED:
+            if len(self.parts) >= PARTS:
                 self.parts.clear()
             self.parts[part] = known
         return known
@@ -65,7 +65,7 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if len(self.words) >= REMEMBERED:
+        if len(self.words) >= WORDS:
             self.words.clear()
         words, known = GAP.split(text), self.words
         try:
