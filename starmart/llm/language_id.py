@@ -117,15 +117,18 @@ def learn(pieces: Pieces, texts: list[str]) -> np.ndarray:
     codes, starts, lengths = pieces.words("\n".join(texts))
     order = np.argsort(-lengths, kind="stable")
     starts, lengths = starts[order], lengths[order]
+    reach = np.searchsorted(-lengths, -np.arange(WORD + 1), side="right")  # words of at least so many letters
     chances = np.where(pieces.is_piece, 1.0, 0.0)
     chances /= chances.sum()
     for _ in range(ROUNDS):
-        forward = [np.ones(len(lengths))] + [np.zeros(len(lengths)) for _ in range(WORD)]
+        forward = [np.ones(n) if not i else np.zeros(n) for i, n in enumerate(reach)]
         path = list(steps(pieces, codes, starts, lengths))
         for start, size, n, node in path:
-            forward[start + size][:n] += forward[start][:n] * chances[node]
-        whole = np.stack(forward)[lengths, np.arange(len(lengths))]
-        backward = [(lengths == i) / whole for i in range(WORD + 1)]
+            forward[start + size] += forward[start][:n] * chances[node]
+        whole = np.ones(len(lengths))
+        for here in forward:  # longer words are overwritten until their end
+            whole[:len(here)] = here
+        backward = [(lengths[:n] == i) / whole[:n] for i, n in enumerate(reach)]
         counts = np.full(len(chances), 0.01)
         for start, size, n, node in reversed(path):
             after = chances[node] * backward[start + size][:n]

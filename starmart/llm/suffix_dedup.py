@@ -24,7 +24,9 @@ from pyspark.sql import types as T
 from starmart.llm.workspace import for_python, stored
 
 #: Bytes of text for each bucket of sorted segments, and for each task that cuts texts.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 16 << 20
+#: Texts whose segments are gathered at once.
+TEXTS = 2000
 #: String starts looked at together; longer texts are read in parts.
 SLICE = 1 << 19
 
@@ -135,7 +137,7 @@ def _collect(docs: DataFrame, width: int, buckets: int, open_only: bool) -> Data
     are known to be repeats and travel as such (with group and value 0).
     """
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
             found = []
             for i, (doc, tag, data) in enumerate(zip(*(batch.column(k).to_pylist() for k in ("doc", "tag")), batch.column("data"))):
                 data = np.frombuffer(data.as_buffer(), np.uint8) if data.as_py() else np.zeros(0, np.uint8)
