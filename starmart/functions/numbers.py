@@ -56,7 +56,8 @@ def weight_to_kg(c: ColumnOrName) -> Column:
     A trailing `` .`` is ignored.  ``Nkg`` or a bare number gives N; ``Ng``
     and ``Nml`` give N/1000; ``A x Ng`` and ``A x Nml`` give A*N/1000;
     ``Noz`` gives N * 0.028349523125 rounded to 3 places; anything else
-    NULL.  Arithmetic is exact decimal, converted to double at the end.
+    NULL.  Kilograms are read as they stand; the rest is exact decimal
+    arithmetic, converted to double at the end.
     """
     w = F.regexp_replace(_col(c), r" \.\z", "")
     num = rf"({_UNSIGNED})"
@@ -70,12 +71,11 @@ def weight_to_kg(c: ColumnOrName) -> Column:
 
     thousand = F.lit(1000).cast("decimal(4,0)")
     value = (
-        F.when(w.rlike(kg), part(kg, 1))
-        .when(w.rlike(metric), part(metric, 1) / thousand)
+        F.when(w.rlike(metric), F.regexp_extract(w, metric, 1).try_cast("decimal(38,18)") / thousand)
         .when(w.rlike(pack), part(pack, 1) * part(pack, 2) / thousand)
         .when(w.rlike(ounce), F.round(part(ounce, 1) * F.lit(KG_PER_OUNCE).cast("decimal(14,12)"), 3))
     )
-    return value.cast("double")
+    return F.when(w.rlike(kg), F.regexp_extract(w, kg, 1).try_cast("double")).otherwise(value.cast("double"))
 
 
 @reusable

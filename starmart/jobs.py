@@ -344,14 +344,10 @@ def stream_sale_gaps_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_all_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine business reports in one frame (report, position, row).
 
-    They run over the current published warehouse version when there is
-    one, otherwise over the star as the load jobs return it on the raw
-    sources.
+    They run over the current published warehouse version if it was built
+    from these sources, otherwise over the star as the load jobs return it.
     """
     wh = _warehouse.Warehouse.at(spark)
-    try:
-        current = wh.current_run()
-    except Exception:
-        current = None
+    current = wh.current_run(source_dir)
     star = wh.star(current) if current else _star(spark, source_dir)
     return reports.reports_as_rows(reports.run_all_reports(star))

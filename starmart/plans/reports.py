@@ -248,10 +248,8 @@ def sale_gaps_per_sale(star: Star) -> DataFrame:
         .alias("_c"))
     sized = chunks.select("date_uuid", "ts", "_c",
                           F.least(F.lit(_CHUNK), F.col("_m") - F.col("_c") * _CHUNK).alias("_size"))
-    # Large runs of copies are spread by chunk before they are expanded.
-    big = sized.where(F.col("_size") > 1000).repartition("date_uuid", "ts", "_c")
-    small = sized.where(F.col("_size") <= 1000)
-    zero_gap = big.unionByName(small).drop("_c").select(
+    # Runs of copies are spread by chunk before they are expanded.
+    zero_gap = sized.repartition("date_uuid", "ts", "_c").select(
         "date_uuid", F.col("ts").alias("sale_ts"), F.col("ts").alias("previous_sale_ts"),
         F.lit(0).cast("bigint").alias("gap_ms"),
         F.explode(F.array_repeat(F.lit(0), F.col("_size").cast("int"))).alias("_x")

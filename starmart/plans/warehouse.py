@@ -10,7 +10,7 @@ Layout under the warehouse root::
     runs/<run>/run/                      run record (source, fingerprints)
     runs/<run>/tables/<table>/attempt=<a>/_outcome=kept|rejected/
     runs/<run>/commits/<table>-<a>/      commit record of a finished write
-    runs/<run>/audit/                    constraint audit of the run
+    runs/<run>/audit/attempt=<a>/        constraint audit of the run
     published/<time>-<run>/              publication record
 
 Each table write is one Spark job that stores the conformed rows and the
@@ -122,18 +122,33 @@ class Warehouse:
         return {r.table_name: r.asDict() for r in rows}
 
     def audit(self, run_id: str) -> DataFrame | None:
+        """The run's audit, from the first attempt that was written whole."""
         try:
-            rows = self.spark.read.schema(AUDIT_SCHEMA).parquet(f"{self._run_dir(run_id)}/audit")
+            rows = self.spark.read.schema(f"{AUDIT_SCHEMA}, attempt string").parquet(
+                f"{self._run_dir(run_id)}/audit")
         except AnalysisException:
             return None
-        return rows if rows.take(1) else None
+        first = rows.agg(F.min("attempt")).first()[0]
+        return rows.where(F.col("attempt") == first).drop("attempt") if first else None
+
+    def publish_if_clean(self, run_id: str, audit: DataFrame) -> None:
+        """Publish the run once, if no constraint is violated."""
+        if audit.where(F.col("violation_count") != 0).take(1):
+            return
+        if not self.published().where(F.col("run_id") == run_id).take(1):
+            self._write_record(f"{self.root}/published/{_now()}-{run_id}",
+                               [(run_id, _now())], PUBLISH_SCHEMA)
 
     def published(self) -> DataFrame:
         return self._read_records(f"{self.root}/published/*", PUBLISH_SCHEMA)
 
-    def current_run(self) -> str | None:
-        """The last published run, or None."""
-        last = self.published().orderBy(F.desc("published_at")).take(1)
+    def current_run(self, source_dir: str | None = None) -> str | None:
+        """The last published run (of the given sources, if named), or None."""
+        published = self.published()
+        if source_dir is not None:
+            own = self.runs().where(F.col("source_dir") == source_dir)
+            published = published.join(own.select("run_id"), "run_id", "left_semi")
+        last = published.orderBy(F.desc("published_at")).take(1)
         return last[0].run_id if last else None
 
     # -- reading a run's tables -------------------------------------------------
@@ -223,6 +238,7 @@ class Warehouse:
         when the audit is clean.  Returns the run's audit."""
         existing = self.audit(run_id)
         if existing is not None:
+            self.publish_if_clean(run_id, existing)
             return existing
         done = self.commits(run_id)
         todo = [t for t in TABLE_ORDER if t not in done]
@@ -232,11 +248,9 @@ class Warehouse:
             for f in [pool.submit(self.write_table, run_id, source_dir, t) for t in todo]:
                 f.result()
         audit = quality.constraint_audit(self.star_of_run(run_id))
-        audit.coalesce(1).write.mode("errorifexists").parquet(f"{self._run_dir(run_id)}/audit")
+        audit.coalesce(1).write.parquet(f"{self._run_dir(run_id)}/audit/attempt=a{uuid.uuid4().hex[:12]}")
         written = self.audit(run_id)
-        if written.where(F.col("violation_count") != 0).take(1) == []:
-            self._write_record(f"{self.root}/published/{_now()}-{run_id}",
-                               [(run_id, _now())], PUBLISH_SCHEMA)
+        self.publish_if_clean(run_id, written)
         return written
 
     def star_of_run(self, run_id: str) -> Star:

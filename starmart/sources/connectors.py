@@ -118,7 +118,9 @@ def scan_document_tables(spark: SparkSession, path: str,
                 name = str(p).rsplit("/", 1)[-1]
                 for page, rows in decode(bytes(content)):
                     for r in rows:
-                        cells = (list(r) + [None] * 4)[:4]
+                        if len(r) > 4:
+                            raise ValueError(f"{name}, page {page}: a row has {len(r)} cells, not 4: {r}")
+                        cells = list(r) + [None] * (4 - len(r))
                         out.append(dict(zip(names, cells), source_file=name, page_number=page))
             yield pd.DataFrame(out, columns=names + ["source_file", "page_number"])
 
@@ -151,8 +153,12 @@ def http_fetcher(url_template: str, headers: dict[str, str] | None = None,
     return fetch
 
 
+#: Statuses worth another call; 599 stands for a call that got no answer.
+TRANSIENT = (429, 500, 502, 503, 504, 599)
+
+
 def scan_rest_by_id(spark: SparkSession, count: int, fetch: Fetch, num_partitions: int = 8,
-                    retries: int = 3, retry_on: tuple[int, ...] = (429, 500, 502, 503, 504),
+                    retries: int = 3, retry_on: tuple[int, ...] = TRANSIENT,
                     backoff_seconds: float = 0.5) -> DataFrame:
     """Fetch one record per id 0..count-1 in parallel and log every call.
 
@@ -189,10 +195,15 @@ def fetch_store_details(spark: SparkSession, count: int | Callable[[], int], fet
     """Ask for the store count (a number or a function returning it), fetch
     every store id in parallel with retries, write the call log once to
     ``log_path`` and return the written log, so later steps never call the
-    API again."""
+    API again.  Fails if any id still has no answer after all retries."""
     n = count() if callable(count) else int(count)
     scan_rest_by_id(spark, n, fetch, num_partitions, retries).write.parquet(log_path)
-    return spark.read.schema(CALL_LOG_SCHEMA).parquet(log_path)
+    log = spark.read.schema(CALL_LOG_SCHEMA).parquet(log_path)
+    answered = F.max((~F.col("status_code").isin(*TRANSIENT)).cast("int"))
+    missing = log.groupBy("store_id").agg(answered.alias("answered")).where("answered = 0")
+    if some := [r.store_id for r in missing.orderBy("store_id").take(5)]:
+        raise RuntimeError(f"no answer for store ids after {retries} retries, among them {some}; see {log_path}")
+    return log
 
 
 # -- CSV and JSON documents --------------------------------------------------------
@@ -213,7 +224,8 @@ def scan_columnar_json(spark: SparkSession, path: str, layout: str = "records")
 
     ``records``: one JSON object per line (splittable; preferred).
     ``list``: one JSON array of records per file.
-    ``columns``: one ``{column: {row: value}}`` object per file; the
+    ``columns``: one ``{column: {row: value}}`` or ``{column: [values]}``
+    object per file; the
     document is parsed by one task, then its cells are exploded and
     regrouped into rows by (file, row) across the cluster.
     """
@@ -227,8 +239,12 @@ def scan_columnar_json(spark: SparkSession, path: str, layout: str = "records")
         raise ValueError(f"unknown layout {layout!r}")
     doc = spark.read.option("wholetext", True).text(path).select(
         F.input_file_name().alias("_file"),
-        F.from_json("value", "map<string, map<string, string>>").alias("_doc"))
+        F.from_json("value", "map<string, string>").alias("_doc"))
+    listed = F.transform(F.from_json("_rows", "array<string>"),
+                         lambda v, i: F.struct(i.cast("string").alias("key"), v.alias("value")))
+    rows = F.when(F.col("_rows").startswith("["), F.map_from_entries(listed)).otherwise(
+        F.from_json("_rows", "map<string, string>"))
     cells = (doc.select("_file", F.explode("_doc").alias("_col", "_rows"))
-             .select("_file", "_col", F.explode("_rows").alias("_row", "_val")))
+             .select("_file", "_col", F.explode(rows).alias("_row", "_val")))
     return (cells.groupBy("_file", "_row").pivot("_col", names).agg(F.first("_val"))
             .select(*names))
