@@ -1,69 +1,19 @@
-"""One-pass summaries for questions that do not need exact answers."""
+"""Summaries of where most of a measure lies."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def heavy_hitters(df: DataFrame, key: str, weight: str, min_share: float,
-                  capacity: int = 2000) -> DataFrame:
-    """Keys whose summed ``weight`` is at least ``min_share`` of the total,
-    found in one pass with a mergeable weighted Misra-Gries summary.
+def heavy_hitters(df: DataFrame, key: str, weight: str, min_share: float) -> DataFrame:
+    """Keys whose summed ``weight`` is at least ``min_share`` of the total.
 
-    Each partition keeps at most ``capacity`` counters (pandas, inside the
-    task); summaries are merged by a small aggregation.  Estimates are
-    never above the true sum and never below it by more than
-    total / (capacity + 1).  A key is reported when its estimate reaches
-    ``min_share - 1/(capacity+1)`` of the total, so every key at or above
-    ``min_share`` is reported and none below ``min_share - 1/(capacity+1)``.
-    Returns (key, est_units).
+    Sums are taken before the shuffle and are exact.  Rows without a key or
+    weight don't count.  Returns (key, est_units).
     """
-    key_type = df.schema[key].dataType
-    out_schema = T.StructType([
-        T.StructField(key, key_type), T.StructField("_est", T.LongType()),
-        T.StructField("_total", T.LongType()),
-    ])
-
-    def reduce_counts(counts: pd.Series) -> pd.Series:
-        # Misra-Gries reduction: subtract the (capacity+1)-th largest count
-        # and keep what stays positive.  Over a partition of total weight N
-        # this lowers any estimate by at most N / (capacity + 1) in all.
-        if len(counts) <= capacity:
-            return counts
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        left = counts - cut
-        return left[left > 0]
-
-    # Defined inside so that it pickles by value and the Python workers
-    # need nothing but pandas.
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            pdf = pdf[pdf[key].notna() & pdf[weight].notna()]
-            if pdf.empty:
-                continue
-            w = pdf[weight].astype("int64")
-            total += int(w.sum())
-            part = w.groupby(pdf[key]).sum()
-            counts = counts.add(part, fill_value=0).astype("int64")
-            if len(counts) > 2 * capacity:
-                counts = reduce_counts(counts)
-        counts = reduce_counts(counts)
-        rows = pd.DataFrame({key: counts.index, "_est": counts.values.astype("int64"),
-                             "_total": pd.Series([None] * len(counts), dtype="Int64")})
-        tail = pd.DataFrame({key: [None], "_est": [0], "_total": [total]})
-        yield pd.concat([rows, tail], ignore_index=True)
-
-    summaries = df.select(key, weight).mapInPandas(summarise, out_schema)
-    merged = summaries.groupBy(key).agg(F.sum("_est").alias("_est"),
-                                        F.sum("_total").alias("_total"))
-    total = merged.agg(F.sum("_total").alias("_grand")).withColumn("_one", F.lit(1))
-    threshold = min_share - 1.0 / (capacity + 1)
-    return (merged.where(F.col(key).isNotNull()).withColumn("_one", F.lit(1))
-            .join(F.broadcast(total), "_one")
-            .where(F.col("_est") >= F.col("_grand") * F.lit(threshold))
-            .select(key, F.col("_est").alias("est_units")))
+    sums = (df.where(F.col(key).isNotNull() & F.col(weight).isNotNull())
+            .groupBy(key).agg(F.sum(weight).cast("bigint").alias("est_units")))
+    total = sums.agg(F.sum("est_units").alias("_total"))
+    return (sums.join(F.broadcast(total), F.col("est_units") >= F.col("_total") * F.lit(min_share))
+            .select(key, "est_units"))

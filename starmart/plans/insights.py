@@ -297,12 +297,10 @@ def approx_line_revenue_quantiles_by_category(star: Star, accuracy: int = 10000)
                     money(2).alias("q75"), money(3).alias("q99"))
 
 
-def approx_top_products_by_units(star: Star, min_share: float = 0.01,
-                                 capacity: int = 2000) -> DataFrame:
-    """Products with at least ``min_share`` of all units, found in one pass
-    with a mergeable heavy-hitter summary and estimated unit counts."""
+def approx_top_products_by_units(star: Star, min_share: float = 0.01) -> DataFrame:
+    """Products with at least ``min_share`` of all units, and their units."""
     return heavy_hitters(star.orders_table, "product_code", "product_quantity",
-                         min_share, capacity)
+                         min_share)
 
 
 def sales_wide_table(star: Star) -> DataFrame:

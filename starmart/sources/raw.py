@@ -17,20 +17,9 @@ def raw_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """One raw table, read with its declared schema.
-
-    A table stored as fewer splits than the cluster has cores (typically
-    one small, unsplittable file) is spread round-robin first, so the
-    row-wise cleaning uses every core.  Large tables arrive as many splits
-    and are never reshuffled here.
-    """
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(source_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One raw table, read with its declared schema and as its files are split."""
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(source_dir, name))
 
 
 def extract_card_rows(rows: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def test_heavy_hitters_membership_and_error(spark):
         rows.append((k, rnd.randint(1, 9)))
     rows += [(None, 5)] * 50
     df = spark.createDataFrame(rows, "k string, q long").repartition(6)
-    got = {r.k: r.est_units for r in heavy_hitters(df, "k", "q", 0.01, capacity=200).collect()}
+    got = {r.k: r.est_units for r in heavy_hitters(df, "k", "q", 0.01).collect()}
     exact = Counter()
     for k, q in rows:
         if k is not None:
@@ -97,8 +97,7 @@ def test_heavy_hitters_membership_and_error(spark):
         if units >= 0.01 * total:
             assert k in got
     for k, est in got.items():
-        assert exact[k] >= (0.01 - 1 / 201) * total
-        assert exact[k] - total / 201 <= est <= exact[k]
+        assert exact[k] >= 0.01 * total and est == exact[k]
 
 
 def test_hot_instant_holding_a_third_of_the_rows(spark):
