@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from starmart.functions import validate as _v
 from starmart.functions import weight_to_kg, weight_to_kg_compat
-from starmart.operators.transforms import keep_allowed, union_by_name
+from starmart.operators.transforms import keep_allowed
 from starmart.plans import insights, quality, reports
 from starmart.plans import loads as _loads
 from starmart.plans import warehouse as _warehouse
-from starmart.plans.loads import LOADERS
-from starmart.plans.star import Star, load_outputs
-from starmart.schema import CATEGORIES, SOURCE_OF
+from starmart.plans.star import Star
+from starmart.schema import CATEGORIES
 from starmart.sources import raw as _raw
 from starmart.sources import store_api
 from starmart.streaming import jobs as _streaming
@@ -29,7 +28,8 @@ def _star(spark: SparkSession, source_dir: str) -> Star:
 
 
 def _load(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return LOADERS[table](_raw.read_raw(spark, source_dir, SOURCE_OF[table])).table
+    """Store the table and its rejects in place of the previous load, and return what was written."""
+    return _warehouse.Warehouse.at(spark).replace_table(source_dir, table)
 
 
 # -- sources --------------------------------------------------------------
@@ -87,8 +87,9 @@ def load_dim_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every raw row the six load jobs reject, with the failing column."""
-    return union_by_name([o.rejects for o in load_outputs(spark, source_dir).values()])
+    """Every raw row the six load jobs reject, with the failing column, as
+    stored beside the tables of the latest build of these sources."""
+    return _warehouse.Warehouse.at(spark).rejects(_warehouse.written_run(spark, source_dir))
 
 
 def validate_user_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,6 +265,7 @@ top_products_by_revenue = _insight("top_products_by_revenue")
 revenue_by_country_year = _insight("revenue_by_country_year")
 sales_by_time_period = _insight("sales_by_time_period")
 sales_by_weekday_hour = _insight("sales_by_weekday_hour")
+sales_by_weekday_hour_by_country = _insight("sales_by_weekday_hour_by_country")
 revenue_by_card_provider = _insight("revenue_by_card_provider")
 units_by_weight_class = _insight("units_by_weight_class")
 revenue_per_staff_by_store = _insight("revenue_per_staff_by_store")
@@ -296,7 +298,7 @@ def resume_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def cleaning_yield(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows read, rejected and written by each load job, as counted
     during the load of the latest build of these sources."""
-    run_id = _warehouse.latest_finished_run(spark, source_dir)
+    run_id = _warehouse.written_run(spark, source_dir)
     return _warehouse.Warehouse.at(spark).cleaning_yield(run_id)
 
 
@@ -305,7 +307,9 @@ def sales_wide_table(spark: SparkSession, source_dir: str) -> DataFrame:
     folder under the warehouse root and return what was written."""
     wide = insights.sales_wide_table(_star(spark, source_dir))
     path = _warehouse.new_export_path(spark, "sales_wide_table")
-    wide.write.partitionBy("year").parquet(path)
+    # A copy names the folders, as folder names cannot tell an empty year from NULL.
+    dealt = wide.withColumn("sale_year", F.col("year")).hint("rebalance", F.col("sale_year"))
+    dealt.write.partitionBy("sale_year").parquet(path)
     return spark.read.schema(wide.schema).parquet(path).select(*wide.columns)
 
 

@@ -85,3 +85,13 @@ def first_failing(checks: Sequence[tuple[str, Column]]) -> Column:
     return F.coalesce(
         *[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]
     )
+
+
+def left_join(left: DataFrame, right: DataFrame, key: str, parts: int = 64) -> DataFrame:
+    """Left join on ``key`` that deals rows with a NULL key over ``parts``
+    tasks.  They match nothing, but would all be shuffled to one task."""
+    others = [c for c in left.columns if c != key]
+    spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*others), F.lit(parts)) + 1)
+    left = left.withColumn("_spread", F.coalesce(spread, F.lit(0).cast("long")))
+    right = right.withColumn("_spread", F.when(F.col(key).isNotNull(), F.lit(0).cast("long")))
+    return left.join(right, [key, "_spread"], "left").drop("_spread")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmart import functions as sf
 from starmart.operators.analytics import MONEY, exact_ratio, exact_sum, line_revenue, top_k
 from starmart.operators.sketches import heavy_hitters
+from starmart.operators.transforms import left_join
 from starmart.plans.reports import (
     _DATED, _PRICED, _REV, _sql_ratio, _stores, dated_priced_orders, priced_orders,
 )
@@ -161,6 +162,17 @@ def sales_by_weekday_hour(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("order_rows"), exact_sum("revenue").alias("revenue"))
 
 
+def sales_by_weekday_hour_by_country(star: Star) -> DataFrame:
+    """Order rows and revenue per store country, ISO weekday and hour, for
+    staffing plans."""
+    stores = star.dim_store_details.select("store_code", "country_code")
+    rows = dated_priced_orders(star).join(stores, "store_code").withColumn(
+        "_ts", sf.sale_instant("year", "month", "day", "timestamp")).where(F.col("_ts").isNotNull())
+    return rows.groupBy("country_code", (F.weekday("_ts") + 1).cast("int").alias("weekday"),
+                        F.hour("_ts").cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("order_rows"), exact_sum("revenue").alias("revenue"))
+
+
 def revenue_by_card_provider(star: Star) -> DataFrame:
     """Order rows and revenue per payment card provider."""
     cards = star.dim_card_details.select("card_number", "card_provider")
@@ -207,16 +219,21 @@ def _monthly(star: Star) -> DataFrame:
 
 def monthly_revenue_change(star: Star) -> DataFrame:
     """Revenue per calendar month, the previous calendar month's revenue
-    and the percentage change (a self-join on the month before, so gaps in
-    the calendar give NULL rather than the last month with sales)."""
-    m = _monthly(star)
-    prev = m.select(
-        F.when(F.col("month") == 12, F.col("year") + 1).otherwise(F.col("year")).alias("year"),
-        F.when(F.col("month") == 12, F.lit(1)).otherwise(F.col("month") + 1).alias("month"),
-        F.col("revenue").alias("previous_revenue"))
+    and the percentage change.  Each month hands its revenue to the month
+    after it, so the sales are read once and gaps in the calendar give NULL
+    rather than the last month with sales."""
+    year, month, revenue = F.col("year"), F.col("month"), F.col("revenue")
+    unknown = F.lit(None).cast(MONEY)
+    own = F.struct(year, month, F.lit(True).alias("sold"), revenue, unknown.alias("previous_revenue"))
+    after = F.struct((year + F.when(month == 12, 1).otherwise(0)).alias("year"),
+                     (month % 12 + 1).alias("month"), F.lit(False).alias("sold"),
+                     unknown.alias("revenue"), revenue.alias("previous_revenue"))
+    m = (_monthly(star).select(F.explode(F.array(own, after)).alias("_m")).select("_m.*")
+         .groupBy("year", "month").agg(F.max("sold").alias("sold"), F.max("revenue").alias("revenue"),
+                                       F.max("previous_revenue").alias("previous_revenue")))
     pct = exact_ratio((F.col("revenue") - F.col("previous_revenue")) * F.lit(100),
                       F.col("previous_revenue"))
-    return (m.join(prev, ["year", "month"], "left")
+    return (m.where("sold")
             .select("year", "month", "revenue", "previous_revenue", pct.alias("change_pct"))
             .orderBy("year", "month"))
 
@@ -314,9 +331,10 @@ def sales_wide_table(star: Star) -> DataFrame:
     p = star.dim_products.select("product_code", "category", "price_gbp")
     fact_cols = ["date_uuid", "user_uuid", "card_number", "store_code", "product_code",
                  "product_quantity"]
-    wide = (star.orders_table.join(d, "date_uuid", "left").join(u, "user_uuid", "left")
-            .join(c, "card_number", "left").join(s, "store_code", "left")
-            .join(p, "product_code", "left"))
+    wide = star.orders_table
+    for dim, key in ((d, "date_uuid"), (u, "user_uuid"), (c, "card_number"), (s, "store_code"),
+                     (p, "product_code")):
+        wide = left_join(wide, dim, key)
     return wide.select(*fact_cols, "year", "month", "day", "timestamp", "time_period",
                        "user_country", "card_provider", "store_type", "store_country",
                        "category", "price_gbp", line_revenue().alias("revenue"))
@@ -425,6 +443,13 @@ SELECT d.time_period, count(*)::BIGINT AS order_rows, sum(o.product_quantity)::B
        sum({_REV}){_M} AS revenue FROM {_DATED} GROUP BY d.time_period
 """
 
+SALES_BY_WEEKDAY_HOUR_BY_COUNTRY_SQL = f"""
+WITH r AS (SELECT s.country_code, {_REV} AS rev, {_TS} AS ts
+           FROM {_DATED} JOIN dim_store_details s ON o.store_code = s.store_code)
+SELECT country_code, isodow(ts)::INT AS weekday, hour(ts)::INT AS hour, count(*)::BIGINT AS order_rows,
+       sum(rev){_M} AS revenue FROM r WHERE ts IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 SALES_BY_WEEKDAY_HOUR_SQL = f"""
 WITH r AS (SELECT {_REV} AS rev, {_TS} AS ts FROM {_DATED})
 SELECT isodow(ts)::INT AS weekday, hour(ts)::INT AS hour, count(*)::BIGINT AS order_rows,

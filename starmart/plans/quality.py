@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.config import checkpointed
+from starmart.operators.transforms import left_join
 from starmart.plans.star import Star
 from starmart.schema import FOREIGN_KEYS, PRIMARY_KEYS, TABLE_ORDER, WAREHOUSE
 
@@ -22,9 +23,7 @@ DEFAULT_CODE_WIDTH = 50
 
 
 def _key_counts(star: Star, table: str) -> DataFrame:
-    """Rows per primary-key value of one dimension.  Both the primary-key
-    and the foreign-key checks read this one aggregation, so within one
-    plan the dimension is cleaned and shuffled once."""
+    """Rows per primary-key value of one dimension."""
     key = PRIMARY_KEYS[table]
     return star.table(table).groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
 
@@ -40,26 +39,27 @@ def primary_key_violations(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _fact_key_counts(star: Star) -> DataFrame:
-    """(key_column, key_value, row_count) for every non-NULL fact key value,
-    from a single scan of the fact: the five key columns are stacked and
-    counted in one partial aggregation."""
+def _fact_keys(star: Star) -> DataFrame:
+    """(key_column, key_value) of every non-NULL key of every fact row, the
+    five key columns stacked in a single scan."""
     stacked = star.orders_table.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("key_column"), F.col(c).alias("key_value"))
         for c, _ in FOREIGN_KEYS])).alias("_k")).select("_k.*")
-    return (stacked.where(F.col("key_value").isNotNull())
-            .groupBy("key_column", "key_value").agg(F.count(F.lit(1)).alias("row_count")))
+    return stacked.where(F.col("key_value").isNotNull())
+
+
+def _fact_key_counts(star: Star) -> DataFrame:
+    """Fact rows per key column and non-NULL key value."""
+    return (_fact_keys(star).groupBy("key_column", "key_value")
+            .agg(F.count(F.lit(1)).alias("row_count")))
 
 
 def _dimension_keys(star: Star) -> DataFrame:
-    """(key_column, key_value) of every distinct referenced dimension key."""
-    # row_count > 0 always holds; keeping the count makes this the very
-    # aggregation the primary-key check uses, so its shuffle is reused.
-    parts = [_key_counts(star, dim).where(F.col("row_count") > 0)
-             .select(F.lit(col).alias("key_column"), F.col(PRIMARY_KEYS[dim]).alias("key_value"))
+    """(key_column, key_value) of every row of the five dimensions, named
+    by the fact column that refers to it."""
+    parts = [star.table(dim).select(F.lit(col).alias("key_column"),
+                                    F.col(PRIMARY_KEYS[dim]).alias("key_value"))
              for col, dim in FOREIGN_KEYS]
-    # NULL dimension keys are left in: they match nothing in the anti join,
-    # and filtering them would push below the count and break the reuse.
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -78,15 +78,26 @@ def _constraints(spark: SparkSession) -> DataFrame:
 
 def constraint_audit(star: Star) -> DataFrame:
     """One row per declared key constraint: name, table, kind ('p' or 'f')
-    and the number of violating rows (0 when it holds)."""
+    and the number of violating rows (0 when it holds).
+
+    Every table is read once: dimension and fact keys are counted together
+    per key value, which settles both kinds of constraint without a join.
+    """
     spark = star.orders_table.sparkSession
-    pk = primary_key_violations(star).groupBy("key_column").agg(
-        F.sum("row_count").alias("v")).select(
-        F.concat(F.lit("pk_"), "key_column").alias("constraint_name"), "v")
-    fk = foreign_key_violations(star).groupBy("key_column").agg(
-        F.sum("row_count").alias("v")).select(
-        F.concat(F.lit(f"fk_{FACT}_"), "key_column").alias("constraint_name"), "v")
-    counts = pk.unionByName(fk)
+    dims = _dimension_keys(star).select("*", F.lit(1).alias("in_dim"), F.lit(0).alias("in_fact"))
+    facts = _fact_keys(star).select("*", F.lit(0).alias("in_dim"), F.lit(1).alias("in_fact"))
+    per_key = dims.unionByName(facts).groupBy("key_column", "key_value").agg(
+        F.sum("in_dim").alias("in_dim"), F.sum("in_fact").alias("in_fact"))
+    bad_dim = F.col("key_value").isNull() | (F.col("in_dim") > 1)
+    per_column = per_key.groupBy("key_column").agg(
+        F.sum(F.when(bad_dim, F.col("in_dim"))).alias("p"),
+        F.sum(F.when(F.col("in_dim") == 0, F.col("in_fact"))).alias("f"))
+    primary = {col: f"pk_{PRIMARY_KEYS[dim]}" for col, dim in FOREIGN_KEYS}
+    names = F.create_map(*[F.lit(x) for pair in primary.items() for x in pair])
+    counts = per_column.select(F.explode(F.array(
+        F.struct(names[F.col("key_column")].alias("constraint_name"), F.col("p").alias("v")),
+        F.struct(F.concat(F.lit(f"fk_{FACT}_"), "key_column").alias("constraint_name"),
+                 F.col("f").alias("v")))).alias("_c")).select("_c.*")
     return (_constraints(spark).join(counts, "constraint_name", "left")
             .select("constraint_name", "table_name", "kind",
                     F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violation_count"))
@@ -167,7 +178,7 @@ def orphan_order_rows(star: Star) -> DataFrame:
     for col, _ in FOREIGN_KEYS:
         miss = (orphans.where(F.col("key_column") == col)
                 .select(F.col("key_value").alias(col), F.lit(col).alias(f"_m_{col}")))
-        out = out.join(miss, col, "left")
+        out = left_join(out, miss, col)
         flags.append(f"_m_{col}")
     cols = [c.name for c in WAREHOUSE[FACT]]
     return (out.select(*cols, F.concat_ws(",", *flags).alias("missing_keys"))

@@ -12,6 +12,7 @@ Layout under the warehouse root::
     runs/<run>/commits/<table>-<a>/      commit record of a finished write
     runs/<run>/audit/attempt=<a>/        constraint audit of the run
     published/<time>-<run>/              publication record
+    loaded/<table>/<load>/               record of a table loaded on its own
 
 Each table write is one Spark job that stores the conformed rows and the
 quarantined rejects together (partitioned by outcome) and counts rows in,
@@ -81,14 +82,12 @@ def code_fingerprint() -> str:
 
 def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
     """Hash of the raw files' paths, sizes and modification times (file
-    metadata only; no content is read)."""
+    metadata only; no content is read), combined by Spark in any order."""
     paths = [raw_path(source_dir, SOURCE_OF[t]) for t in TABLE_ORDER]
-    meta = (spark.read.format("binaryFile").load(paths)
-            .select("path", "length", "modificationTime").orderBy("path").collect())
-    h = hashlib.sha1()
-    for r in meta:
-        h.update(f"{r.path}|{r.length}|{r.modificationTime}".encode())
-    return h.hexdigest()[:16]
+    files = spark.read.format("binaryFile").load(paths).select(
+        F.xxhash64("path", "length", "modificationTime").alias("h"))
+    r = files.agg(F.count("h").alias("n"), F.bit_xor("h").alias("x"), F.sum(F.col("h") % 2 ** 40).alias("s")).first()
+    return hashlib.sha1(f"{r.n}|{r.x}|{r.s}".encode()).hexdigest()[:16]
 
 
 @dataclass
@@ -158,8 +157,12 @@ class Warehouse:
         return self.spark.read.schema(_staged_schema(table)).parquet(path)
 
     def table(self, run_id: str, table: str, attempt: str | None = None) -> DataFrame:
+        """One table of a run.  The fact's code columns declare their fitted
+        widths as ``declared_length`` in the column's metadata."""
         attempt = attempt or self.commits(run_id)[table]["attempt"]
-        cols = [c.name for c in WAREHOUSE[table]]
+        widths = self.declared_widths(run_id) if table == quality.FACT else {}
+        cols = [F.col(c.name).alias(c.name, metadata={"declared_length": widths[c.name]})
+                if c.name in widths else F.col(c.name) for c in WAREHOUSE[table]]
         return self._staged(run_id, table, attempt).where(F.col(OUTCOME) == KEPT).select(*cols)
 
     def rejects(self, run_id: str) -> DataFrame:
@@ -233,6 +236,33 @@ class Warehouse:
         return dict(zip(["table_name", "source_table", "attempt", "rows_in",
                          "rows_rejected", "rows_written", "widths"], record))
 
+    def replace_table(self, source_dir: str, table: str) -> DataFrame:
+        """Load one table on its own, with its rejects, and make it the current
+        load of that table.  The record written last switches readers over, so
+        they see either the old rows or the new ones."""
+        load_id = f"{_now()}-{table}-{uuid.uuid4().hex[:8]}"
+        self.write_table(load_id, source_dir, table)
+        self._write_record(f"{self.root}/loaded/{table}/{load_id}", [(load_id, _now())], PUBLISH_SCHEMA)
+        return self.table(load_id, table)
+
+    def loaded_table(self, table: str) -> DataFrame:
+        """The rows of the table's current load."""
+        last = (self._read_records(f"{self.root}/loaded/{table}/*", PUBLISH_SCHEMA)
+                .orderBy(F.desc("published_at")).take(1))
+        if not last:
+            raise RuntimeError(f"{table} has not been loaded")
+        return self.table(last[0].run_id, table)
+
+    def write_missing_tables(self, run_id: str, source_dir: str) -> None:
+        """Write every table that the run has not committed.  The loads are
+        independent, so they run as concurrent Spark jobs and small tables do
+        not wait behind the fact table."""
+        done = self.commits(run_id)
+        todo = [t for t in TABLE_ORDER if t not in done]
+        with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+            for f in [pool.submit(self.write_table, run_id, source_dir, t) for t in todo]:
+                f.result()
+
     def finish_run(self, run_id: str, source_dir: str) -> DataFrame:
         """Write every table the run has not committed, audit, and publish
         when the audit is clean.  Returns the run's audit."""
@@ -240,13 +270,7 @@ class Warehouse:
         if existing is not None:
             self.publish_if_clean(run_id, existing)
             return existing
-        done = self.commits(run_id)
-        todo = [t for t in TABLE_ORDER if t not in done]
-        # The six loads are independent: submit them as concurrent Spark
-        # jobs so small tables do not wait behind the fact table.
-        with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
-            for f in [pool.submit(self.write_table, run_id, source_dir, t) for t in todo]:
-                f.result()
+        self.write_missing_tables(run_id, source_dir)
         audit = quality.constraint_audit(self.star_of_run(run_id))
         audit.coalesce(1).write.parquet(f"{self._run_dir(run_id)}/audit/attempt=a{uuid.uuid4().hex[:12]}")
         written = self.audit(run_id)
@@ -290,12 +314,13 @@ def resume_warehouse_build(spark: SparkSession, source_dir: str,
     return wh.finish_run(run_id, source_dir)
 
 
-def latest_finished_run(spark: SparkSession, source_dir: str, root: str | None = None) -> str:
-    """The run whose records describe these sources, finishing or starting
-    one if needed."""
+def written_run(spark: SparkSession, source_dir: str, root: str | None = None) -> str:
+    """The latest run of these sources with all its tables written; what is
+    missing is written first, without auditing or publishing it."""
     wh = Warehouse.at(spark, root)
-    resume_warehouse_build(spark, source_dir, root)
     run_id, _ = wh.unfinished_or_latest(source_dir)
+    run_id = run_id or wh.start_run(source_dir)
+    wh.write_missing_tables(run_id, source_dir)
     return run_id
 
 

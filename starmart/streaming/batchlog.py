@@ -24,17 +24,16 @@ class BatchLog:
     spark: SparkSession
     root: str
 
-    def _commits(self) -> DataFrame:
+    def _commits(self, batch_id: int | None = None) -> DataFrame:
+        """The records of one batch, or of all."""
+        which = "*" if batch_id is None else f"batch={batch_id}-*"
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/*")
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/{which}")
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def committed_batches(self) -> set[int]:
-        return {r.batch_id for r in self._commits().select("batch_id").distinct().collect()}
-
     def is_committed(self, batch_id: int) -> bool:
-        return bool(self._commits().where(F.col("batch_id") == batch_id).take(1))
+        return bool(self._commits(batch_id).take(1))
 
     def write(self, batch_id: int, name: str, df: DataFrame) -> str:
         path = f"{self.root}/{name}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
@@ -46,23 +45,18 @@ class BatchLog:
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.json(
             f"{self.root}/_commits/batch={batch_id}-{uuid.uuid4().hex[:8]}")
 
-    def _paths(self, name: str) -> list[tuple[int, str]]:
-        """One committed path per batch for ``name``."""
-        rows = (self._commits().where(F.col("name") == name)
-                .groupBy("batch_id").agg(F.max("path").alias("path"))
-                .orderBy("batch_id").collect())
-        return [(r.batch_id, r.path) for r in rows]
-
-    def all_parts(self, name: str, schema) -> DataFrame:
-        """Union of every committed part written under ``name``."""
-        paths = [p for _, p in self._paths(name)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _last(self, commits: DataFrame, name: str, schema) -> DataFrame | None:
+        last = (commits.where(F.col("name") == name)
+                .orderBy(F.desc("batch_id"), F.desc("path")).take(1))
+        return self.spark.read.schema(schema).parquet(last[0].path) if last else None
 
     def latest(self, name: str, schema) -> DataFrame:
         """The most recently committed snapshot written under ``name``."""
-        paths = self._paths(name)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(paths[-1][1])
+        found = self._last(self._commits(), name, schema)
+        return self.spark.createDataFrame([], schema) if found is None else found
+
+    def before(self, batch_id: int, name: str, schema) -> DataFrame:
+        """The snapshot that ``batch_id`` builds on.  Batches are numbered
+        without gaps, so only the record of the one before is read."""
+        found = self._last(self._commits(batch_id - 1), name, schema) if batch_id else None
+        return self.latest(name, schema) if found is None else found

@@ -70,3 +70,14 @@ def test_star_and_filtered_join(spark):
     products = spark.createDataFrame([("p1", 3)], "product string, price int")
     assert an.star_join(fact, (stores, "store"), (products, "product")).count() == 2
     assert an.filtered_join(fact, stores, "store", F.col("cc") == "DE").count() == 1
+
+
+def test_left_join_keeps_rows_with_null_keys(spark):
+    from starmart.operators.transforms import left_join
+
+    left = spark.createDataFrame([(None, i) for i in range(50)] + [("a", 1), ("b", 2), ("a", 1)], "k string, v int")
+    right = spark.createDataFrame([("a", 7), ("a", 8), (None, 9)], "k string, w int")
+    plain = left.join(right, "k", "left")
+    got = left_join(left, right, "k")
+    assert got.columns == plain.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, plain.collect()))

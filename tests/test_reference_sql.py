@@ -62,6 +62,7 @@ CASES = {
     "revenue_by_country_year": with_star(insights.REVENUE_BY_COUNTRY_YEAR_SQL),
     "sales_by_time_period": with_star(insights.SALES_BY_TIME_PERIOD_SQL),
     "sales_by_weekday_hour": with_star(insights.SALES_BY_WEEKDAY_HOUR_SQL),
+    "sales_by_weekday_hour_by_country": with_star(insights.SALES_BY_WEEKDAY_HOUR_BY_COUNTRY_SQL),
     "revenue_by_card_provider": with_star(insights.REVENUE_BY_CARD_PROVIDER_SQL),
     "units_by_weight_class": with_star(insights.UNITS_BY_WEIGHT_CLASS_SQL),
     "revenue_per_staff_by_store": with_star(insights.REVENUE_PER_STAFF_BY_STORE_SQL),

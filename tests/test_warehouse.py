@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import warehouse as wh
@@ -67,3 +68,38 @@ def test_resume_finishes_only_unfinished_tables(spark, scratch):
     assert table_rows(w, run) == table_rows(fresh, fresh.current_run())
     again = sorted(tuple(r) for r in wh.resume_warehouse_build(spark, src, root).collect())
     assert again == audit and w.commits(run) == commits
+
+
+@pytest.mark.parametrize("step", ["audit", "publish_if_clean"])
+def test_build_stopped_after_its_writes_is_published_by_the_restart(spark, scratch, monkeypatch, step):
+    src = write_sources(spark, f"{scratch}/src")
+    root = f"{scratch}/wh"
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        if step == "audit":
+            m.setattr(wh.quality, "constraint_audit", stop)
+        else:
+            m.setattr(wh.Warehouse, step, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            wh.build_warehouse(spark, src, root)
+    w = wh.Warehouse.at(spark, root)
+    assert w.current_run() is None
+    audit = wh.resume_warehouse_build(spark, src, root)
+    assert audit.count() == 10 and w.current_run() is not None
+    assert w.runs().count() == 1
+
+
+def test_single_load_replaces_the_table_and_declares_widths(spark, scratch):
+    w = wh.Warehouse.at(spark, f"{scratch}/wh")
+    clean = write_sources(spark, f"{scratch}/clean")
+    dirty = write_sources(spark, f"{scratch}/dirty", dirty=True)
+    written = w.replace_table(clean, "orders_table")
+    assert written.schema["card_number"].metadata == {"declared_length": 16}
+    assert written.count() == w.loaded_table("orders_table").count() == 2
+    again = sorted(map(tuple, w.replace_table(dirty, "dim_date_times").collect()))
+    assert sorted(map(tuple, w.loaded_table("dim_date_times").collect())) == again
+    w.replace_table(clean, "dim_date_times")
+    assert w.loaded_table("dim_date_times").count() < len(again)
