@@ -7,6 +7,7 @@ import re
 import pytest
 
 from starmart import jobs
+from starmart.plans.star import Star
 
 BATCH_JOBS = [
     "user_lifetime_value", "revenue_by_user_country", "new_users_by_join_month",
@@ -42,9 +43,9 @@ def test_no_python_in_batch_jobs(spark, data_dir, name):
     assert not PYTHON_NODES.search(plan)
 
 
-def test_only_the_sketch_uses_python(spark, data_dir):
+def test_heavy_hitters_stay_in_the_jvm(spark, data_dir):
     plan = plan_text(jobs.approx_top_products_by_units(spark, f"{data_dir}/sf0.001"))
-    assert "MapInPandas" in plan
+    assert not PYTHON_NODES.search(plan)
 
 
 def plan_tree(df):
@@ -91,3 +92,11 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "PushedFilters: [In(time_period" in dates_scan
     orders_scan = [l for l in plan.splitlines() if "legacy_orders.parquet" in l][0]
     assert "level_0" not in orders_scan.split("ReadSchema")[1]
+
+
+def test_key_audit_reads_each_table_once(spark, data_dir):
+    from starmart.plans import quality
+
+    audit = quality.constraint_audit(Star.from_sources(spark, f"{data_dir}/sf0.001"))
+    plan = audit._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 6
