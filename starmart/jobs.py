@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions import validate as _v
 from starmart.functions import weight_to_kg, weight_to_kg_compat
 from starmart.operators.transforms import keep_allowed
-from starmart.plans import insights, quality, reports
+from starmart.plans import arrivals, customers, forecast, insights, places, prices, quality, reports
 from starmart.plans import loads as _loads
 from starmart.plans import warehouse as _warehouse
 from starmart.plans.star import Star
@@ -281,6 +281,47 @@ revenue_by_store_opening_year = _insight("revenue_by_store_opening_year")
 category_share_by_store_country = _insight("category_share_by_store_country")
 
 
+def also_bought_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product, the five others that most of its buyers also bought."""
+    return customers.also_bought_products(_star(spark, source_dir))
+
+
+def buyer_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of the buyers won in each month buy again in each later month."""
+    return customers.buyer_retention_by_cohort(_star(spark, source_dir))
+
+
+def linked_customer_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that belong to one customer by shared cards, e-mails or phones."""
+    return customers.linked_customer_accounts(_star(spark, source_dir))
+
+
+def nearest_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each store, the closest other store and its distance."""
+    return places.nearest_store(_star(spark, source_dir))
+
+
+def forecast_category_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast and actual monthly order rows per category for the latest year."""
+    return forecast.forecast_category_orders(_star(spark, source_dir))
+
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price periods of each product across past loads."""
+    return prices.product_price_history(_raw.read_raw(spark, source_dir, "product_price_listings"))
+
+
+def revenue_at_sale_day_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per month at the prices of the day of sale and at current prices."""
+    return prices.revenue_at_sale_day_price(
+        _star(spark, source_dir), _raw.read_raw(spark, source_dir, "product_price_listings"))
+
+
+def late_sale_time_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per arrival batch that came after newer sales, and how late they were."""
+    return arrivals.late_sale_time_rows(_raw.read_raw(spark, source_dir, "sale_time_arrivals"))
+
+
 # -- the warehouse ------------------------------------------------------------
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.config import checkpointed
+
 MONEY = "decimal(38,2)"
 
 
@@ -153,3 +155,21 @@ def sort_by(df: DataFrame, measure: str, descending: bool = True,
     ascending with NULL last."""
     m = F.desc_nulls_first(measure) if descending else F.asc_nulls_last(measure)
     return df.orderBy(m, *[F.asc_nulls_last(k) for k in keys])
+
+
+def running_max_before(df: DataFrame, order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add the largest ``value`` of all rows before each one in ``order`` (NULL
+    for the first).
+
+    The rows are dealt into ranges of the order and stored, so that a range
+    keeps its rows.  A window runs within each range, and the maximum of the
+    earlier ranges, one row per range, is joined on.
+    """
+    ranged = checkpointed(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = (Window.partitionBy("_range").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (ranged.groupBy("_range").agg(F.max(value).alias("_max"))
+             .select("_range", F.max("_max").over(earlier).alias("_carry")))
+    return (ranged.withColumn(out, F.max(value).over(before)).join(carry, "_range")
+            .withColumn(out, F.greatest(out, "_carry")).drop("_range", "_carry"))

@@ -95,3 +95,12 @@ def left_join(left: DataFrame, right: DataFrame, key: str, parts: int = 64) -> D
     left = left.withColumn("_spread", F.coalesce(spread, F.lit(0).cast("long")))
     right = right.withColumn("_spread", F.when(F.col(key).isNotNull(), F.lit(0).cast("long")))
     return left.join(right, [key, "_spread"], "left").drop("_spread")
+
+
+def join_spread(rows: DataFrame, keyed: DataFrame, on: Sequence[str], spread_by: str,
+                how: str = "inner", parts: int = 8) -> DataFrame:
+    """Join with a much smaller ``keyed``, repeating it ``parts`` times so that
+    the rows of any one key are dealt over as many tasks."""
+    left = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)))
+    every = F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))
+    return left.join(keyed.withColumn("_part", F.explode(every)), [*on, "_part"], how).drop("_part")

@@ -406,13 +406,13 @@ SELECT country_code, count(*)::BIGINT AS buyers, count(*) FILTER (WHERE n >= 2):
 FROM per GROUP BY country_code
 """
 
-_SALE_DATE = ("CASE WHEN regexp_full_match(d.year, '[0-9]+') AND regexp_full_match(d.month, '[0-9]+') "
+SALE_DATE_SQL = ("CASE WHEN regexp_full_match(d.year, '[0-9]+') AND regexp_full_match(d.month, '[0-9]+') "
               "AND regexp_full_match(d.day, '[0-9]+') THEN "
               "try_strptime(d.year || '-' || d.month || '-' || d.day, '%Y-%m-%d')::DATE END")
 
 TOP_SALES_DAYS_SQL = f"""
-SELECT {_SALE_DATE} AS sale_date, count(*)::BIGINT AS order_rows, sum({_REV}){_M} AS revenue
-FROM {_DATED} WHERE {_SALE_DATE} IS NOT NULL GROUP BY 1
+SELECT {SALE_DATE_SQL} AS sale_date, count(*)::BIGINT AS order_rows, sum({_REV}){_M} AS revenue
+FROM {_DATED} WHERE {SALE_DATE_SQL} IS NOT NULL GROUP BY 1
 ORDER BY revenue DESC NULLS FIRST, sale_date ASC LIMIT 10
 """
 

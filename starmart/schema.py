@@ -67,6 +67,22 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
                       "date_uuid")
         ]
     ),
+    "product_price_listings": T.StructType(
+        [
+            T.StructField("listing_id", T.LongType()),
+            T.StructField("loaded_on", T.DateType()),
+            T.StructField("product_code", T.StringType()),
+            T.StructField("product_price", T.StringType()),
+        ]
+    ),
+    "sale_time_arrivals": T.StructType(
+        [
+            T.StructField("arrival_no", T.LongType()),
+            T.StructField("received_at", T.TimestampNTZType()),
+            T.StructField("batch_no", T.LongType()),
+        ]
+        + [T.StructField(c, T.StringType()) for c in ("year", "month", "day", "timestamp")]
+    ),
 }
 
 # The twelve text keys of a store record in the store API's JSON body.

@@ -219,32 +219,68 @@ def scan_products_csv(spark: SparkSession, path: str, multi_line: bool = False)
     return read_product_listing(df)
 
 
+def _unique(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
+    found = dict(pairs)
+    if len(found) != len(pairs):
+        raise ValueError("an object repeats a key")
+    return found
+
+
+def document_rows(text: str | bytes) -> list[dict[str, Any]]:
+    """Rows of one JSON table: ``{column: {row label: value}}``,
+    ``{column: [values]}`` or ``[{column: value}]``.  Numbers keep their text;
+    anything else is an error."""
+    doc = json.loads(text, object_pairs_hook=_unique, parse_int=str, parse_float=str)
+    if isinstance(doc, list) and all(isinstance(r, dict) for r in doc):
+        return doc
+    columns = list(doc.values()) if isinstance(doc, dict) else [None]
+    if all(isinstance(c, dict) for c in columns):
+        labels = dict.fromkeys(label for c in columns for label in c)
+        return [{name: c.get(label) for name, c in doc.items()} for label in labels]
+    if all(isinstance(c, list) for c in columns):
+        if len({len(c) for c in columns}) > 1:
+            raise ValueError("its value lists have unequal lengths")
+        return [dict(zip(doc, values)) for values in zip(*columns)]
+    raise ValueError("it is neither columns of rows, columns of values nor a list of records")
+
+
+def scan_json_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read every file under ``path``, each one JSON table in any layout of
+    :func:`document_rows`, into rows of text.
+
+    A value that is missing or null is NULL.  A file in another layout stops the
+    job with an error that names it.  One task reads one document.
+    """
+    names = schema.fieldNames()
+
+    def as_text(value: Any) -> str | None:
+        return value if value is None or isinstance(value, str) else json.dumps(value)
+
+    def rows_of(batches):
+        for batch in batches:
+            for name, content in zip(batch["path"], batch["content"]):
+                try:
+                    rows = document_rows(bytes(content))
+                except ValueError as err:
+                    raise ValueError(f"{name} holds no table that can be read: {err}") from err
+                for i in range(0, len(rows), 10_000):
+                    part = rows[i:i + 10_000]
+                    yield pd.DataFrame({c: pd.Series([as_text(r.get(c)) for r in part], dtype=object) for c in names})
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select("path", "content").mapInPandas(rows_of, schema)
+
+
 def scan_columnar_json(spark: SparkSession, path: str, layout: str = "records") -> DataFrame:
     """Read the sale-times JSON into rows of text.
 
     ``records``: one JSON object per line (splittable; preferred).
-    ``list``: one JSON array of records per file.
-    ``columns``: one ``{column: {row: value}}`` or ``{column: [values]}``
-    object per file; the
-    document is parsed by one task, then its cells are exploded and
-    regrouped into rows by (file, row) across the cluster.
+    ``list`` and ``columns``: one whole table per file, see
+    :func:`scan_json_documents`.
     """
     schema = RAW_SCHEMAS["sale_times"]
-    names = schema.fieldNames()
     if layout == "records":
         return spark.read.schema(schema).json(path)
-    if layout == "list":
-        return spark.read.schema(schema).option("multiLine", True).json(path)
-    if layout != "columns":
+    if layout not in ("list", "columns"):
         raise ValueError(f"unknown layout {layout!r}")
-    doc = spark.read.option("wholetext", True).text(path).select(
-        F.input_file_name().alias("_file"),
-        F.from_json("value", "map<string, string>").alias("_doc"))
-    listed = F.transform(F.from_json("_rows", "array<string>"),
-                         lambda v, i: F.struct(i.cast("string").alias("key"), v.alias("value")))
-    rows = F.when(F.col("_rows").startswith("["), F.map_from_entries(listed)).otherwise(
-        F.from_json("_rows", "map<string, string>"))
-    cells = (doc.select("_file", F.explode("_doc").alias("_col", "_rows"))
-             .select("_file", "_col", F.explode(rows).alias("_row", "_val")))
-    return (cells.groupBy("_file", "_row").pivot("_col", names).agg(F.first("_val"))
-            .select(*names))
+    return scan_json_documents(spark, path, schema)

@@ -9,12 +9,12 @@ import duckdb
 import pytest
 
 from starmart import jobs
-from starmart.plans import insights, loads, quality, reports
+from starmart.plans import arrivals, customers, insights, loads, places, prices, quality, reports
 from starmart.plans.loads import with_star
 from starmart.sources import raw, store_api
 
 RAW = ["legacy_users", "card_document_rows", "store_responses", "product_listing",
-       "legacy_orders", "sale_times"]
+       "legacy_orders", "sale_times", "product_price_listings", "sale_time_arrivals"]
 
 CASES = {
     "load_dim_users": with_star("SELECT * FROM dim_users"),
@@ -80,6 +80,13 @@ CASES = {
     "stream_sales_by_channel": with_star(reports.SALES_BY_CHANNEL_SQL),
     "stream_store_responses_latest": loads.STORE_RECORDS_SQL,
     "category_share_by_store_country": with_star(insights.CATEGORY_SHARE_BY_STORE_COUNTRY_SQL),
+    "also_bought_products": with_star(customers.ALSO_BOUGHT_PRODUCTS_SQL),
+    "buyer_retention_by_cohort": with_star(customers.BUYER_RETENTION_BY_COHORT_SQL),
+    "linked_customer_accounts": with_star(customers.LINKED_CUSTOMER_ACCOUNTS_SQL),
+    "nearest_store": with_star(places.NEAREST_STORE_SQL),
+    "product_price_history": prices.PRODUCT_PRICE_HISTORY_SQL,
+    "revenue_at_sale_day_price": with_star(prices.REVENUE_AT_SALE_DAY_PRICE_SQL),
+    "late_sale_time_rows": arrivals.LATE_SALE_TIME_ROWS_SQL,
 }
 
 ORDERED = {"stores_by_country", "top_localities", "top_sales_months", "sales_share_by_store_type",
@@ -108,18 +115,9 @@ def sample(request, data_dir):
     return folder, con
 
 
-ODD_ROWS_MATTER = {n for n in CASES if n.startswith("load_")} | {
-    "extract_card_rows", "read_product_listing", "parse_store_responses", "store_fetch_summary",
-    "validate_user_contacts", "primary_key_violations", "foreign_key_violations",
-    "repeated_order_rows", "orphan_order_rows", "sales_gap_by_year", "sale_gaps_per_sale",
-    "sales_share_by_store_type", "monthly_revenue_change", "cleaning_yield", "column_profile"}
-
-
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, sample, name):
     folder, con = sample
-    if folder.endswith("odd") and name not in ODD_ROWS_MATTER:
-        pytest.skip("checked on the sample tables")
     got = [tuple(norm(x) for x in r) for r in getattr(jobs, name)(spark, folder).collect()]
     want = [tuple(norm(x) for x in r) for r in con.execute(CASES[name]).fetchall()]
     if name in ORDERED:
