@@ -274,19 +274,25 @@ def category_share_by_store_country(star: Star) -> DataFrame:
 
 # -- approximate answers ------------------------------------------------------
 
-def approx_distinct_buyers_by_month(star: Star, rsd: float = 0.01) -> DataFrame:
-    """Order rows and an HyperLogLog++ estimate of distinct buyers per year-month."""
+def _distinct_estimate(column: str, precision: int = 14) -> Column:
+    """Estimated distinct values: a HyperLogLog sketch that counts small groups
+    as they are and errs by about 0.8 % in large ones."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, precision))
+
+
+def approx_distinct_buyers_by_month(star: Star) -> DataFrame:
+    """Order rows and an estimate of distinct buyers per year-month."""
     dates = star.dim_date_times.select("date_uuid", "year", "month")
     return (star.orders_table.join(dates, "date_uuid").groupBy("year", "month")
             .agg(F.count(F.lit(1)).alias("order_rows"),
-                 F.approx_count_distinct("user_uuid", rsd).cast("bigint").alias("approx_buyers")))
+                 _distinct_estimate("user_uuid").alias("approx_buyers")))
 
 
-def approx_distinct_products_by_store(star: Star, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_products_by_store(star: Star) -> DataFrame:
     """Order rows and an estimate of distinct products sold per store."""
     return star.orders_table.groupBy("store_code").agg(
         F.count(F.lit(1)).alias("order_rows"),
-        F.approx_count_distinct("product_code", rsd).cast("bigint").alias("approx_products"))
+        _distinct_estimate("product_code").alias("approx_products"))
 
 
 def approx_quantity_quantiles_by_store_type(star: Star, accuracy: int = 10000) -> DataFrame:
