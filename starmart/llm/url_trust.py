@@ -62,24 +62,39 @@ def host_links(pages: DataFrame) -> DataFrame:
         "kind", "host", "heir", (F.col("links") / F.col("total")).alias("share"))
 
 
-def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, rest: float = 0.05) -> DataFrame:
+def spread_trust(seeds: DataFrame, links: DataFrame, limit: float, damping: float = 0.85, rest: float = 1e-6) -> DataFrame:
     """Trust and distrust of each host reached from ``seeds`` (kind, host, mass).
 
-    Each round passes ``damping`` of the last round's mass on; it ends when at
-    most ``rest`` of the seeds' mass is still under way.
+    Each round passes ``damping`` of the last round's mass on.  Rounds go on while
+    they reach new hosts, and then until what is still under way can't move any
+    host's share of distrust across ``limit``.  Of either kind, ``rest`` of the mass
+    that first moved counts as nothing, which settles hosts exactly at the limit.
     """
     links = stored(links, "link-shares")
-    wave = stored(seeds, "seed-mass")
-    first = under_way = wave.agg(F.sum("mass")).first()[0] or 0.0
-    waves = wave
-    while under_way > rest * first:
-        wave = stored(join_salted(links, wave, ["kind", "host"], "heir")
-                      .groupBy("kind", F.col("heir").alias("host"))
-                      .agg(F.sum(F.col("mass") * F.col("share") * damping).alias("mass")), "mass")
-        waves = waves.unionByName(wave)
-        under_way = wave.agg(F.sum("mass")).first()[0] or 0.0
+    scores = stored(seeds.select("kind", "host", "mass", F.col("mass").alias("wave")), "seed-mass")
     mass = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("mass")).otherwise(0.0)).alias(kind)
-    return waves.groupBy("host").agg(mass("trust"), mass("distrust"))
+    first = None
+    while True:
+        wave = (join_salted(links, scores.where("wave > 0").select("kind", "host", "wave"), ["kind", "host"], "heir")
+                .groupBy("kind", F.col("heir").alias("host"))
+                .agg(F.sum(F.col("wave") * F.col("share") * damping).alias("mass")))
+        both = scores.select("kind", "host", "mass", F.lit(0.0).alias("wave"), F.lit(False).alias("new")).unionByName(
+            wave.select("kind", "host", "mass", F.col("mass").alias("wave"), F.lit(True).alias("new")))
+        scores = stored(both.groupBy("kind", "host").agg(
+            F.sum("mass").alias("mass"), F.sum("wave").alias("wave"), F.min("new").alias("new")), "mass")
+        moved = scores.groupBy("kind").agg(F.sum("wave").alias("wave"), F.max("new").alias("new")).collect()
+        hosts = scores.groupBy("host").agg(mass("trust"), mass("distrust"))
+        under_way = {r.kind: r.wave for r in moved}
+        first = first or under_way
+        if any(r.new for r in moved):
+            continue
+        trust, distrust = (under_way.get(k, 0.0) * damping / (1 - damping) if under_way.get(k, 0.0) > rest * first.get(k, 0.0)
+                           else 0.0 for k in ("trust", "distrust"))
+        over = (1 - limit) * F.col("distrust") - limit * F.col("trust")
+        open_up = (F.col("distrust") > 0) & (over <= 0) & (over + (1 - limit) * distrust > 0)
+        open_down = (F.col("trust") > 0) & (over > 0) & (over - limit * trust <= 0)
+        if not (trust or distrust) or hosts.where(open_up | open_down).isEmpty():
+            return hosts
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], limit: float = 0.5) -> DataFrame:
@@ -97,7 +112,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], limit: float = 0.5) -> DataF
     kind = F.when(F.col("ruled") == "allow", "trust").otherwise("distrust")
     seeds = (judged.where("ruled is not null").groupBy(kind.alias("kind"), "host")
              .agg(F.count("*").cast("double").alias("mass")))
-    scores = spread_trust(seeds, host_links(parsed))
+    scores = spread_trust(seeds, host_links(parsed), limit)
     verdict = F.when(F.col("distrust") > F.lit(limit) * (F.col("trust") + F.col("distrust")), "block").otherwise("allow")
     hosts = judged.groupBy("host").agg(F.count("*").alias("n")).join(scores, "host", "left")
     hosts = stored(hosts.select("host", "n", verdict.alias("by_links")), "host-verdicts")

@@ -25,6 +25,14 @@ def test_rules_and_links(spark):
     assert by[9] == by[10] == ("", "", None, "allow") and by[11][3] == "allow"
 
 
+def test_distant_hosts_are_reached_beside_many_unlinked_pages(spark):
+    chain = [page(i, f"http://h{i}.com/", f"http://h{i - 1}.com/" if i else "http://spam.net/") for i in range(12)]
+    ring = [page(20, "http://one.com/", "http://two.com/"), page(21, "http://two.com/", "http://one.com/", "http://h3.com/")]
+    pages = [page(30, "http://spam.net/"), *chain, *ring, *[page(100 + i, f"http://quiet.org/{i}") for i in range(300)]]
+    got = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string, host string"), RULES)
+    assert {r.page_id: r.verdict for r in got.where("page_id < 30").collect()} == dict.fromkeys([*range(12), 20, 21], "block")
+
+
 @pytest.mark.parametrize("rules", [RULES, RULES[:1]])
 def test_no_rows(spark, rules):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), rules).count() == 0
