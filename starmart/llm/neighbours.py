@@ -3,12 +3,14 @@
 Vectors are dealt over shards, each with a graph of its own.  A greedy search
 proposes neighbours for a vector; of these an edge is kept only if no kept
 neighbour is clearly nearer to its end, which leaves short and long edges.
-Queries run a beam search in every shard.
+Queries run a beam search in every shard.  Equal vectors are one vector there, as
+they would drop each other's edges; their ids are put in its place afterwards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -61,10 +63,9 @@ def robust_prune(data: np.ndarray, own: np.ndarray, options: np.ndarray) -> np.n
     options = np.sort(options, axis=1)
     options[:, 1:][options[:, 1:] == options[:, :-1]] = -1
     options[options == own[:, None]] = -1
-    points = data[options]
-    near = ((points - data[own][:, None]) ** 2).sum(axis=2)
-    near[options < 0] = np.inf
-    norms = (data ** 2).sum(axis=1)[options]
+    points = data[options] - data[own][:, None]  # seen from the row, close points keep their distances
+    norms = (points ** 2).sum(axis=2)
+    near = np.where(options < 0, np.inf, norms)
     between = norms[:, :, None] + norms[:, None] - 2 * points @ points.transpose(0, 2, 1)
     chosen = np.full((len(own), DEGREE), -1)
     for i in range(DEGREE):
@@ -125,57 +126,74 @@ def usual_dimension(table: DataFrame) -> int:
     return row["size"] if row else 1
 
 
-def build_index(vectors: DataFrame) -> DataFrame:
-    """A graph over each shard of ``vectors`` (vec_id, embedding), with a row for
-    each vector: shard, place, vec_id, embedding, edges."""
-    shards = max(1, -(-vectors.count() // SHARD_ROWS))
+class Index(NamedTuple):
+    """``graph`` has a row for each distinct vector: shard, place, vec_id (the smallest),
+    vector_key, embedding, edges.  ``members`` has each vec_id of a vector_key and its ``copies``."""
+
+    graph: DataFrame
+    members: DataFrame
+
+
+def build_index(vectors: DataFrame) -> Index:
+    """A graph over each shard of the distinct vectors of ``vectors`` (vec_id, embedding)."""
+    vectors = vectors.withColumn("embedding", F.transform("embedding", lambda x: x + F.lit(0.0)))  # -0.0 is 0.0
+    key = F.concat_ws(" ", F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")).alias("vector_key")
+    members = stored(vectors.select(key, "vec_id").groupBy("vector_key", "vec_id").agg(F.count("*").alias("copies")),
+                     "vector-members")
+    shards = max(1, -(-members.select("vector_key").distinct().count() // SHARD_ROWS))
 
     def each(group: pa.Table) -> pa.Table:
-        group = group.sort_by("vec_id")
+        group = group.sort_by([("vec_id", "ascending"), ("vector_key", "ascending")])
         edges = build_graph(_matrix(group, "embedding").astype(np.float32))
         return group.append_column("place", pa.array(np.arange(len(edges)), pa.int32())).append_column(
             "edges", pa.array(list(edges.astype(np.int32)), pa.list_(pa.int32())))
 
-    rows = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-    return stored(for_python(rows).groupBy("shard").applyInArrow(
-        each, "vec_id long, embedding array<double>, shard int, place int, edges array<int>"), "vector-index")
+    rows = vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")).select(
+        "vec_id", key, "embedding", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int").alias("shard"))
+    return Index(stored(for_python(rows).groupBy("shard").applyInArrow(
+        each, "vec_id long, vector_key string, embedding array<double>, shard int, place int, edges array<int>"),
+        "vector-index"), members)
 
 
-def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def search(index: Index, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` nearest vectors found for each query, by Euclidean distance.
 
     Every shard takes the queries (query_id, query) in blocks.  A vector whose
     vec_id is the query's own is passed over.  Returns query_id, rank, vec_id and
     score; ties go to the smaller vec_id.
     """
-    shards = index.agg(F.max("shard")).first()[0]
+    shards = index.graph.agg(F.max("shard")).first()[0]
     blocks = max(1, -(-queries.count() // QUERY_ROWS))
     shards = F.sequence(F.lit(0), F.lit(shards or 0))
     asked = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")).withColumn(
         "shard", F.explode(shards))
-    held = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    held = index.graph.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def each(held: pa.Table, asked: pa.Table) -> pa.Table:
         found: Iterator = ()
         if held.num_rows and asked.num_rows:
             held = held.sort_by("place")
             data, edges = _matrix(held, "embedding"), _matrix(held, "edges").astype(np.int64)
-            names, small = held["vec_id"].to_numpy(), data.astype(np.float32)
+            names, keys, small = held["vec_id"].to_numpy(), held["vector_key"].to_pylist(), data.astype(np.float32)
             ids, wanted = asked["query_id"].to_numpy(), _matrix(asked, "query")
             found = []
             for i in range(0, len(ids), TOGETHER):
                 own = ids[i:i + TOGETHER]
-                met, near = beam_search(small, edges, wanted[i:i + TOGETHER].astype(np.float32), SEARCH_BEAM)
+                met, near = beam_search(small, edges, wanted[i:i + TOGETHER].astype(np.float32), max(SEARCH_BEAM, k + 1))
                 for q, places, away, query in zip(own, met, near, wanted[i:i + TOGETHER]):
-                    places = places[np.isfinite(away) & (names[places] != q)][:4 * k]
+                    places = places[np.isfinite(away)]
                     score = np.sqrt(((data[places] - query) ** 2).sum(axis=1))
-                    best = np.lexsort((names[places], score))[:k]
-                    found.extend(zip([int(q)] * len(best), names[places][best].tolist(), score[best].tolist()))
+                    best = np.lexsort((names[places], score))[:k + 1]  # one may be the query itself
+                    found.extend(zip([int(q)] * len(best), [keys[p] for p in places[best]], score[best].tolist()))
         return pa.Table.from_arrays([pa.array(x, t) for x, t in zip(zip(*found) if found else ((), (), ()),
-                                    (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "vec_id", "score"])
+                                    (pa.int64(), pa.string(), pa.float64()))], names=["query_id", "vector_key", "score"])
 
     key = ["shard", "block"]
     found = for_python(held).groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(
-        each, "query_id long, vec_id long, score double")
+        each, "query_id long, vector_key string, score double")
+    place = F.row_number().over(Window.partitionBy("vector_key").orderBy("vec_id"))
+    members = index.members.withColumn("place", place).where(F.col("place") <= k + 1)
+    every = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(k)).cast("int")))
+    found = found.join(members, "vector_key").where("vec_id <> query_id").select("query_id", "vec_id", "score", every)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

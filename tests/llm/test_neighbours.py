@@ -29,6 +29,21 @@ def test_recall_order_and_odd_rows(spark, monkeypatch):
     assert len(got) == 200 and hits >= 190
 
 
+def test_all_copies_of_a_vector_are_found(spark):
+    data = np.random.default_rng(5).normal(size=(600, 24)).astype(np.float32)
+    groups = [range(0, 8), range(100, 121), range(200, 400)]
+    for group in groups:
+        data[list(group)] = data[group[0]]
+    vectors = nb.usable_vectors(spark.createDataFrame([(i, v.tolist(), None) for i, v in enumerate(data)], ROWS), 24)
+    asked = vectors.where("vec_id in (3, 100, 399)").selectExpr("vec_id as query_id", "embedding as query")
+    got = nb.search(nb.build_index(vectors), asked, 10).orderBy("query_id", "rank").collect()
+    for q, group in zip((3, 100, 399), groups):
+        equal = [i for i in group if i != q][:10]
+        own = [r for r in got if r.query_id == q]
+        assert len(own) == 10 and [r.vec_id for r in own][:len(equal)] == equal
+        assert [r.score == 0 for r in own] == [i < len(equal) for i in range(10)]
+
+
 def test_few_and_no_rows(spark):
     for n in (0, 1, 4):
         vectors = nb.usable_vectors(spark.createDataFrame([(i, [1.0, float(i)], "") for i in range(n)], ROWS), 2)
