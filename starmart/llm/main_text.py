@@ -2,7 +2,8 @@
 
 All text blocks of a page with the same path from the root are judged together:
 articles have paths whose blocks are long and well punctuated, whereas menus and
-notices have many short ones.
+notices have many short ones.  Parts named like menus or notices are left out
+first, unless the page's article lies in them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,14 +26,19 @@ BLOCK = frozenset("""address article aside blockquote body caption center dd det
 figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section summary
 table tbody td tfoot th thead title tr ul""".split())
 HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Parts that hold no article text, by tag, and by a word of class, id or role.
-ASIDE = frozenset("""aside audio button canvas datalist dialog fieldset footer form head header iframe menu nav noscript
+#: Parts that hold no article text, by tag.
+ASIDE = frozenset("""aside audio button canvas datalist dialog fieldset footer head header iframe menu nav noscript
 object script select style svg template textarea title video""".split())
+#: Parts that seldom hold any, by a word of class, id or role; forms count as named ``form``.
 ASIDE_NAMES = frozenset("""ad ads adsense advert advertisement advertising banner breadcrumb breadcrumbs comment commentlist
 comments consent cookie cookies copyright discussion disqus feedback footer gdpr header login masthead menu modal
 navbar nav navigation newsletter notice overlay pager pagination popup promo promoted promotion recommended related
 replies reply respond responses search share sharing sidebar signup skip social sponsor sponsored subscribe teaser
 toolbar widget complementary contentinfo""".split())
+#: Those of them whose text can be longer than the article beside it.
+OTHER_TEXT = frozenset("""ad ads adsense advert advertisement advertising comment commentlist comments consent cookie
+cookies copyright discussion disqus feedback gdpr newsletter promo promoted promotion recommended related replies reply
+respond responses sponsor sponsored teaser""".split())
 #: Tags closed by the start of another one, as their end tags may be left out.
 ENDS = {"p": BLOCK, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
         "tr": frozenset(["tr", "tbody"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]),
@@ -42,28 +50,56 @@ UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 THRESHOLD = 0.1
 
 
+class Part(NamedTuple):
+    """An element that may be left out for its ``names``, or a main or article element."""
+
+    tag: str
+    names: frozenset[str]
+    #: Numbers of the parts around it, the outermost first.
+    around: tuple[int, ...]
+
+
+class Piece(NamedTuple):
+    """Text of one block that lies in the same parts."""
+
+    block: int
+    path: tuple[str, ...]
+    text: str
+    inside: tuple[int, ...]
+
+
 class BlockReader(HTMLParser):
-    """Collects (path, text) for each block outside the parts set aside."""
+    """Collects the text outside the ``ASIDE`` elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
-        self.open: list[tuple[str, bool]] = []
-        self.text: list[str] = []
+        self.blocks = 0
+        self.pieces: list[Piece] = []
+        self.parts: list[Part] = []
+        #: Tag, whether its text is left out, and the parts that it lies in.
+        self.open: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.text: list[tuple[tuple[int, ...], str]] = []
 
     def flush(self) -> None:
-        if text := " ".join("".join(self.text).split()):
-            self.blocks.append((tuple(t for t, _ in self.open if t in BLOCK), text))
+        if self.text:
+            path = tuple(t for t, _, _ in self.open if t in BLOCK)
+            for inside, told in groupby(self.text, lambda x: x[0]):
+                self.pieces.append(Piece(self.blocks, path, "".join(t for _, t in told), inside))
+            self.blocks += 1
         self.text = []
 
+    @property
+    def within(self) -> tuple[int, ...]:
+        return self.open[-1][2] if self.open else ()
+
     def _close(self, at: int) -> None:
-        if any(tag in BLOCK for tag, _ in self.open[at:]):
+        if any(tag in BLOCK for tag, _, _ in self.open[at:]):
             self.flush()
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.text.append(" ")
+            self.text.append((self.within, " "))
         if tag in BLOCK:
             self.flush()
             for at in range(len(self.open) - 1, -1, -1):
@@ -73,11 +109,18 @@ class BlockReader(HTMLParser):
                 if self.open[at][0] in BLOCK:
                     break
         if tag not in VOID:
-            names = re.findall("[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
-            hidden = any(k == "hidden" for k, _ in attrs) or tag in ASIDE or not ASIDE_NAMES.isdisjoint(names)
-            if hidden and tag in ("html", "body", "article", "main"):
-                hidden = False
-            self.open.append((tag, hidden or bool(self.open and self.open[-1][1])))
+            told = {k: (v or "").lower() for k, v in attrs}
+            names = ASIDE_NAMES.intersection(re.findall("[a-z]+", " ".join(told.get(k, "") for k in ("class", "id", "role"))))
+            centre = "main" if told.get("role") == "main" else tag
+            hidden, within = "hidden" in told or tag in ASIDE, self.within
+            if centre in ("html", "body", "article", "main"):
+                hidden, names = False, frozenset()
+            elif tag == "form":
+                names |= {"form"}
+            if names or centre in ("article", "main"):
+                within += (len(self.parts),)
+                self.parts.append(Part(centre, names, self.within))
+            self.open.append((tag, hidden or bool(self.open and self.open[-1][1]), within))
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -88,7 +131,49 @@ class BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
-            self.text.append(data)
+            self.text.append((self.within, data))
+
+
+def outside_named_parts(reader: BlockReader) -> list[tuple[tuple[str, ...], str]]:
+    """The blocks that no name sets aside.
+
+    Names don't count for what lies around the page's main or article element.
+    In that element, or in a page without one, a name doesn't count either if
+    parts so named hold most of the punctuation, as layouts name their columns and
+    text boxes like that.  Comments, notices and the like are weighed only if next
+    to nothing else is punctuated.
+    """
+    parts, pieces = reader.parts, reader.pieces
+    points = [len(PUNCTUATION.findall(p.text)) for p in pieces]
+    names = [frozenset().union(*[parts[i].names for i in p.inside]) for p in pieces]
+    own = [p if OTHER_TEXT.isdisjoint(n) else 0 for p, n in zip(points, names)]
+    if sum(own) < THRESHOLD * sum(points):
+        own = points
+    held = defaultdict(int)
+    for piece, p, q in zip(pieces, points, own):
+        for i in piece.inside:
+            held[i] += p if parts[i].tag == "main" else q
+    centres = [i for i, part in enumerate(parts) if part.tag in ("main", "article") and held[i]]
+    centre = min(centres, default=None, key=lambda i: (
+        parts[i].tag != "main", sum(bool(parts[j].names) for j in parts[i].around), -held[i]))
+    around = () if centre is None else parts[centre].around
+    names = [frozenset().union(*[parts[i].names for i in p.inside if i not in around]) for p in pieces]
+    central = [centre is None or centre in p.inside for p in pieces]
+    weights = [q * c for q, c in zip(own, central)]
+    if not any(weights):
+        weights = [p * c for p, c in zip(points, central)]
+    share = defaultdict(int)
+    for n, w in zip(names, weights):
+        for name in n:
+            share[name] += w
+    usual = {name for name, w in share.items() if 2 * w > sum(weights)}
+    shown = [piece for piece, n, c in zip(pieces, names, central) if not (n - usual if c else n)]
+    blocks = []
+    for _, told in groupby(shown, lambda p: p.block):
+        told = list(told)
+        if text := " ".join("".join(p.text for p in told).split()):
+            blocks.append((told[0].path, text))
+    return blocks
 
 
 def path_weights(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
@@ -122,7 +207,7 @@ def main_text(html: str | None) -> str:
     reader.feed(UNFINISHED.sub("", html or ""))
     reader.close()
     reader.flush()
-    blocks = reader.blocks
+    blocks = outside_named_parts(reader)
     if not blocks:
         return ""
     weights = path_weights(blocks)

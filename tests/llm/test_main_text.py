@@ -16,11 +16,22 @@ def test_article_alone_in_page_order():
 
 
 @pytest.mark.parametrize("html, text", [(None, ""), ("", ""), ("plain &lt;text&gt;", "plain <text>"), ("<p>a<p>b</p></div>", "a\n\nb"),
-                                        ("<nav>only</nav>", ""), ("<p>cut off <b", "cut off"), ("<p>a<br>b<i>c</i></p>", "a bc")])
+                                        ("<nav>only</nav>", ""), ("<p>cut off <b", "cut off"), ("<p>a<br>b<i>c</i></p>", "a bc"),
+                                        ("<p>One, <span class=ad>two, </span>three.</p>", "One, three.")])
 def test_odd_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<form id=aspnetForm><div class=header><p>Menu</div><div><p>{0}<p>{0}</div><div class=footer><p>Us.</div></form>",
+    "<div class='elementor-widget text'><p>{0}</div><div class='elementor-widget text'><p>{0}</div><div class=comments><p>{0}<p>{0}<p>{0}</div>",
+    "<div class=content-sidebar-wrap><main><p>{0}<p>{0}</main><div class=sidebar><p>{0}<p>{0}<p>{0}</div></div>",
+    "<div class=no-sidebar><article><p>{0}<p>{0}</article></div><div class=related><article><p>{0}<p>{0}<p>{0}</article></div>",
+    "<div><p>{0}<p>{0}</div><ol class=commentlist><li><article><p>{0}<p>{0}<p>{0}</article></ol>"])
+def test_articles_in_parts_named_like_asides(page):
+    assert main_text(f"<body>{page.format(BODY)}</body>") == "\n\n".join([BODY.strip()] * 2)
+
+
 def test_paths_outweigh_links_without_marked_parts():
     links = "".join(f"<div><a>Link {i}</a></div>" for i in range(30))
     assert main_text(f"<body>{links}<div><div><p>{BODY}</p><p>{BODY}</p></div></div></body>") == "\n\n".join([BODY.strip()] * 2)
