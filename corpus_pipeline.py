@@ -20,13 +20,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
-def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates.
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a ``row_number`` of its own for each row, as a doc_id
+    can be missing or shared."""
+    return stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
 
-    Rows that share a doc_id stay or go together; rows without one go.
-    """
-    firsts = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi")
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One row of each group of near-duplicates: that with the smallest doc_id, or
+    one without a doc_id if none has any."""
+    rows = numbered(docs)
+    found = simhash.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_number"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
+    firsts = found.join(rows.select("row_number", "doc_id"), "row_number").groupBy("component_id").agg(
+        F.min(order).alias("first")).select("first.row_number")
+    return rows.join(firsts, "row_number", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,12 +52,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that share no 10-word window with the benchmark.
-
-    Rows that share a doc_id stay or go together; rows without one stay.
-    """
-    found = decontaminate.find_contamination(docs, queries.table(spark, folder, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents that share no 10-word window with the benchmark."""
+    rows = numbered(docs)
+    found = decontaminate.find_contamination(
+        rows.select(F.col("row_number").alias("doc_id"), "text"), queries.table(spark, folder, "benchmark"))
+    found = found.where("contaminated").select(F.col("doc_id").alias("row_number"))
+    return rows.join(found, "row_number", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
