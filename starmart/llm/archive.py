@@ -33,6 +33,7 @@ def _header() -> Column:
     return F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.col("record_type"),
         F.lit("\r\nWARC-Record-ID: "), F.coalesce(_record_uri(F.col("page_id")), F.lit("<urn:record:none>")),
+        F.lit("\r\nWARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("\r\nWARC-Target-URI: "), uri,
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("payload_digest"),
         F.when(revisit, F.concat(
@@ -70,22 +71,27 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     (join_counted(records.select("page_id", "url", "digest"), known, ["digest"], "page_id")
      .withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
      .withColumn("refers_to", F.when(revisit, F.col("response")))
-     .select("page_id", "url", "digest", "record_type", "refers_to", _header().alias("header"))
+     .select("page_id", "url", "digest", _header().alias("header"))
      .write.parquet(f"{folder}/headers"))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The archived records with their header and full payload.
 
-    Digests and lengths are taken anew from the stored bytes; bytes that no
-    longer match their address stop the job.
+    Digests and lengths are taken anew from the stored bytes, ``record_type`` and
+    ``refers_to`` from the header; bytes that no longer match their address stop
+    the job.
     """
+    refers_to = F.regexp_extract("header", "\r\nWARC-Refers-To: <urn:record:(-?[0-9]+)>\r\n", 1)
+    headers = spark.read.parquet(f"{folder}/headers").select(
+        "*", F.regexp_extract("header", "\r\nWARC-Type: ([a-z]+)\r\n", 1).alias("record_type"),
+        F.when(refers_to != "", refers_to.cast("long")).alias("refers_to"))
     intact = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(
         F.raise_error(F.lit("a stored payload is damaged")).cast("binary"))
     payloads = (spark.read.parquet(f"{folder}/payloads").withColumn("payload", intact)
                 .select("digest", "n", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"),
                         sha1_base32(F.col("payload")).alias("payload_digest")))
-    return join_counted(spark.read.parquet(f"{folder}/headers"), payloads, ["digest"], "page_id").drop("n", "digest")
+    return join_counted(headers, payloads, ["digest"], "page_id").drop("n", "digest")
 
 
 def record_bytes() -> Column:

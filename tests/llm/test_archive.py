@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import re
 
 from starmart.llm.archive import read_archive, record_bytes, write_archive
 from starmart.llm.workspace import new_folder
@@ -33,3 +34,12 @@ def test_short_payloads_stay_whole_and_no_rows(spark):
     folder = new_folder(spark, "test")
     write_archive(spark.createDataFrame([], PAGES), folder)
     assert read_archive(spark, folder).count() == 0
+
+
+def test_types_come_from_dated_headers(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a.org/", "x"), (2, "http://b.org/", "x")], "page_id long, url string, html string")
+    write_archive(pages, str(tmp_path / "warc"))
+    assert not {"record_type", "refers_to"} & set(spark.read.parquet(str(tmp_path / "warc/headers")).columns)
+    got = read_archive(spark, str(tmp_path / "warc")).orderBy("page_id").collect()
+    assert [(r.record_type, r.refers_to) for r in got] == [("revisit", 2), ("response", None)]
+    assert all(re.search(r"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", r.header) for r in got)
