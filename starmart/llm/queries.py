@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import archive, decontaminate, language_id, main_text, neighbours, packing, sharding, simhash, suffix_dedup, url_trust
+from starmart.llm import (
+    archive, decontaminate, fill_middle, language_id, main_text, minhash, neighbours, packing, resampling, sharding, simhash,
+    suffix_dedup, url_trust,
+)
 from starmart.llm.url_trust import Rule
 from starmart.llm.workspace import new_folder
 
@@ -98,3 +101,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = neighbours.usable_vectors(rows, neighbours.usual_dimension(rows))
     queries = vectors.where("vec_id % 100 = 0").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
     return neighbours.search(neighbours.build_index(vectors), queries, 10)
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of all documents rearranged around a middle, with digests of the result
+    and of the text that it gives back."""
+    return fill_middle.fill_in_middle(table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(), 256).alias("restored_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with the rank of the tenth that is drawn for its likeness to the benchmark."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with the group of those that share four fifths of their word pairs."""
+    return minhash.near_duplicates(table(spark, folder, "documents"))
