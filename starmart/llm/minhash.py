@@ -24,7 +24,7 @@ from starmart.llm.workspace import for_python, join_counted, stored
 #: four fifths of their shingles miss each other in all 32 bands once in 20 million.
 COORDINATES, ROWS = 128, 4
 BANDS = COORDINATES // ROWS
-#: In fuller buckets, sets are compared with one of them and the bucket is split.
+#: Sets of a bucket that are all compared with each other.
 PAIRED = 32
 #: Bytes of a text whose words are hashed at once.
 SLICE = 1 << 20
@@ -80,74 +80,101 @@ def bands(sketch: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    edges = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(rows).view(np.int64)))
+
+
 def sketched(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, ``shingles``, ``content`` (a digest of the set) and
+    """doc_id, text, n_shingles, ``content`` (a digest of the set of shingles) and
     ``bands`` of each row of ``docs`` (doc_id, text)."""
-    def lists(rows: list[np.ndarray]) -> pa.Array:
-        edges = np.cumsum([0, *map(len, rows)])
-        return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(rows).view(np.int64)))
-
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
                 sets = [shingles(t or b"", words) for t in rows.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(map(len, sets), pa.int64()), lists(sets),
+                    [rows.column(0), rows.column(1), pa.array(map(len, sets), pa.int64()),
                      pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                     lists(list(bands(sketches(sets))))],
-                    ["doc_id", "n_shingles", "shingles", "content", "bands"])
+                     _lists(list(bands(sketches(sets))))],
+                    ["doc_id", "text", "n_shingles", "content", "bands"])
 
     return for_python(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))).mapInArrow(
-        each, "doc_id long, n_shingles long, shingles array<long>, content binary, bands array<long>")
+        each, "doc_id long, text binary, n_shingles long, content binary, bands array<long>")
+
+
+def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
+    """node and all ``shingles`` of each row of ``texts`` (node, text)."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                rows = batch.slice(at, 256)
+                sets = [shingles(t, words) for t in rows.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([rows.column(0), _lists(sets)], ["node", "shingles"])
+
+    return for_python(texts.select("node", "text")).mapInArrow(each, "node long, shingles array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes that share at least ``percent`` of their union."""
-    def own(of: str, counted: DataFrame) -> DataFrame:
-        return stored(counted.groupBy(of).agg(F.count("*").alias("n")).join(sets, F.col(of) == sets["node"]).select(
+    """The links (a, b) among ``pairs`` of (node, size): those that share at least
+    ``percent`` of their union."""
+    sizes = [F.col("one.size"), F.col("other.size")]
+    near = stored(pairs.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes)).select(
+        F.col("one.node").alias("a"), F.col("other.node").alias("b"), sum(sizes).alias("sizes")).distinct(), "pairs")
+
+    def own(of: str) -> DataFrame:
+        return stored(near.groupBy(of).agg(F.count("*").alias("n")).join(sets, F.col(of) == sets["node"]).select(
             of, "n", F.col("shingles").alias(f"set_{of}")), "compared-sets")
 
-    sizes = sets.select("node", "n_shingles")
-    near = stored(
-        pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-        .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")), "similar-sizes")
-    both = join_counted(near, own("a", near), ["a"], "b").drop("n")
-    both = join_counted(both, own("b", near), ["b"], "a")
+    both = join_counted(join_counted(near, own("a"), ["a"], "b").drop("n"), own("b"), ["b"], "a")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * shared >= percent * (F.col("size_a") + F.col("size_b") - shared)).select("a", "b")
+    return stored(both.where(100 * shared >= percent * (F.col("sizes") - shared)).select("a", "b"), "links")
 
 
-def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Map each linked node of ``sets`` (node, n_shingles, shingles, bands) to the
-    smallest node of its component.
+def linked_nodes(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Map each linked node of ``nodes`` (one: node and size, bands) to the smallest
+    node of its component.
 
     Sets meet in buckets of equal bands.  Buckets of up to ``PAIRED`` sets are
-    compared in pairs.  In a fuller one all are compared with its first set.  If
-    that doesn't connect the whole bucket, it is split by two further bands each and
-    the parts are treated alike, so no link hangs on the size of a bucket.
+    compared in pairs.  In a fuller one all are compared with its first set, and then
+    with each of those still unconnected with it.  Where these are more than
+    ``PAIRED`` too, the bucket is split by two further bands for each set and the
+    parts are treated alike, so no link hangs on the size of a bucket.
     """
-    keys = sets.select("node", F.posexplode("bands").alias("band", "key"))
-    links = None
+    keys, sets, links = nodes.select("one", F.posexplode("bands").alias("band", "key")), None, None
     while True:
-        shared = stored(keys.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("hub")).where("n > 1"), "buckets")
-        met = stored(join_counted(keys, shared, ["key"], "node"), "bucket-members")
+        shared = stored(keys.groupBy("key").agg(F.count("*").alias("n"), F.min("one").alias("first")).where("n > 1"), "buckets")
+        met = stored(join_counted(keys, shared, ["key"], "one"), "bucket-members")
+        if sets is None:
+            told = met.select(F.col("one.node").alias("node")).distinct()
+            sets = stored(shingle_sets(texts.join(told, "node", "left_semi"), words), "candidate-sets")
         few, many = met.where(F.col("n") <= PAIRED), met.where(F.col("n") > PAIRED)
-        pairs = few.select("key", F.col("node").alias("a")).join(few.select("key", F.col("node").alias("b")), "key").where("a < b")
-        stars = many.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-        new = confirmed(pairs.select("a", "b").unionByName(stars).distinct(), sets, percent)
-        links = stored(new if links is None else links.unionByName(new), "links")
+        pairs = few.select("key", "one").join(few.select("key", F.col("one").alias("other")), "key").where("one.node < other.node")
+        stars = many.where("first.node < one.node").select(F.col("first").alias("one"), F.col("one").alias("other"))
+        new = confirmed(pairs.select("one", "other").unionByName(stars), sets, percent)
+        links = new if links is None else links.unionByName(new)
         found = components(links)
-        label = F.coalesce("component", "node")
-        split = stored(many.join(found, "node", "left").groupBy("key").agg(
-            F.count("*").alias("n"), F.min(label).alias("low"), F.max(label).alias("high")).where("low < high"), "split-buckets")
-        if split.isEmpty():
+        if many.isEmpty():
             return found
-        left = join_counted(many.select("node", "band", "key"), split.select("key", "n"), ["key"], "node").join(
-            sets.select("node", "bands"), "node")
-        step = F.explode(F.array(F.lit(1), F.lit(2)))
-        left = left.withColumn("step", step).withColumn("band", (F.col("band") + F.col("step")) % BANDS)
-        keys = stored(left.select("node", "band", F.xxhash64("key", F.get("bands", F.col("band"))).alias("key")), "further-bands")
+
+        named = stored(many.join(found, F.col("one.node") == found["node"], "left").select(
+            "key", "band", "one", "n", "first", F.coalesce("component", "one.node").alias("part")), "full-buckets")
+        firsts = named.where("one.node = first.node").select("key", "n", F.col("part").alias("main"))
+        outside = stored(join_counted(named.select("key", "band", "one", "part"), firsts, ["key"], "one").where("part <> main"), "unconnected")
+        counts = stored(outside.groupBy("key").agg(F.count("*").alias("n"), F.first("n").alias("members")), "unconnected-counts")
+        lists = stored(join_counted(outside.select("key", "one", "part"), counts.where(F.col("n") <= PAIRED), ["key"], "one").groupBy("key").agg(
+            F.first("members").alias("n"), F.collect_list(F.struct("one", "part")).alias("others")), "unconnected-lists")
+        pairs = join_counted(named.select("key", "one", "part"), lists, ["key"], "one").select("one", "part", F.explode("others").alias("far"))
+        pairs = pairs.where("part <> far.part").select(
+            F.least("one", "far.one").alias("one"), F.greatest("one", "far.one").alias("other"))
+        links = links.unionByName(confirmed(pairs, sets, percent))
+        crowds = counts.where(F.col("n") > PAIRED).select("key", F.col("members").alias("n"))
+        if crowds.isEmpty():
+            return components(links)
+        left = join_counted(named.select("key", "band", "one"), crowds, ["key"], "one").join(
+            nodes.select("one", "bands"), "one").withColumn("step", F.explode(F.array(F.lit(1), F.lit(2))))
+        band = (F.col("band") + F.col("step")) % BANDS
+        keys = stored(left.select("one", band.alias("band"), F.xxhash64("key", F.get("bands", band)).alias("key")), "further-bands")
 
 
 def near_duplicates(docs: DataFrame, words: int = 2, percent: int = 80) -> DataFrame:
@@ -163,9 +190,10 @@ def near_duplicates(docs: DataFrame, words: int = 2, percent: int = 80) -> DataF
     rows = stored(sketched(docs, words).withColumn("row", F.monotonically_increasing_id()), "sketches")
     groups = stored(rows.where("n_shingles > 0").groupBy("content").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("n")), "distinct-sets")
-    sets = stored(rows.join(groups.select("node"), F.col("row") == F.col("node"), "left_semi").select(
-        F.col("row").alias("node"), "n_shingles", "shingles", "bands"), "sets")
-    found = groups.join(linked_sets(sets, percent), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    nodes = stored(rows.join(groups.select("node"), F.col("row") == F.col("node"), "left_semi").select(
+        F.struct(F.col("row").alias("node"), F.col("n_shingles").alias("size")).alias("one"), "bands"), "nodes")
+    found = groups.join(linked_nodes(nodes, rows.select(F.col("row").alias("node"), "text"), words, percent), "node", "left")
+    found = found.withColumn("component", F.coalesce("component", "node"))
     firsts = found.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = stored(found.join(firsts, "component").select("content", "n", "component_id"), "components")
     own = rows.select("doc_id", "n_shingles", "content")
