@@ -330,6 +330,11 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return _warehouse.build_warehouse(spark, source_dir)
 
 
+def refresh_warehouse_incrementally(spark: SparkSession, delivery_dir: str) -> DataFrame:
+    """Load a delivery of new raw rows on top of the latest warehouse version."""
+    return _warehouse.refresh_warehouse_incrementally(spark, delivery_dir)
+
+
 def resume_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Finish a stopped build of these sources (or return the audit of the
     finished one); returns the key audit."""

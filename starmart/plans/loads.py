@@ -30,6 +30,9 @@ from starmart.sources.store_api import parse_store_responses
 
 REASON = "_reason"
 RAW_ROW = "_raw_row"
+#: Raw user id beside the canonical one: with the other columns it tells
+#: whether a later delivery repeats a user row.
+RAW_USER = "_raw_user_uuid"
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
 
@@ -83,14 +86,16 @@ def _normalized_too_long(raw: str, normalized: str, limit: int) -> Column:
 
 
 def _stage(table: str, df: DataFrame, checks: list[tuple[str, Column]],
-           raw: Column) -> LoadOutput:
-    """Typed columns in target order plus the reject reason and raw JSON."""
+           raw: Column, extra: tuple[str, ...] = ()) -> LoadOutput:
+    """Typed columns in target order plus the reject reason, raw JSON and
+    ``extra`` columns that are stored but aren't part of the table."""
     specs = WAREHOUSE[table]
     reason = first_failing(checks)
     staged = df.select(
         *[F.col(c.name).cast(c.dtype).alias(c.name) for c in specs],
         reason.alias(REASON),
         F.when(reason.isNotNull(), F.to_json(raw, {"ignoreNullFields": "false"})).alias(RAW_ROW),
+        *extra,
     )
     return LoadOutput(table, SOURCE_OF[table], staged)
 
@@ -124,14 +129,14 @@ def load_dim_users(raw: DataFrame) -> LoadOutput:
     distinct = (fixed.na.drop(how="any", subset=values)
                 .groupBy(*values).agg(F.min("_raw").alias("_raw")))
     uuid = sf.canonical_uuid("user_uuid")
-    typed = distinct.withColumn("_uuid_raw", F.col("user_uuid")).withColumn("user_uuid", uuid)
+    typed = distinct.withColumn(RAW_USER, F.col("user_uuid")).withColumn("user_uuid", uuid)
     checks = [
-        ("user_uuid", _bad_uuid(F.col("_uuid_raw"))),
+        ("user_uuid", _bad_uuid(F.col(RAW_USER))),
         ("first_name", _too_long("first_name", 255)),
         ("last_name", _too_long("last_name", 255)),
         ("country_code", _too_long("country_code", 2)),
     ]
-    return _stage("dim_users", typed, checks, F.col("_raw"))
+    return _stage("dim_users", typed, checks, F.col("_raw"), (RAW_USER,))
 
 
 def load_dim_card_details(raw: DataFrame) -> LoadOutput:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,34 +76,70 @@ def _constraints(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "constraint_name string, table_name string, kind string")
 
 
-def constraint_audit(star: Star) -> DataFrame:
-    """One row per declared key constraint: name, table, kind ('p' or 'f')
-    and the number of violating rows (0 when it holds).
+def key_counts(star: Star) -> DataFrame:
+    """Rows that hold each key value in its dimension and in the fact table.
 
-    Every table is read once: dimension and fact keys are counted together
-    per key value, which settles both kinds of constraint without a join.
+    Every table is read once: dimension and fact keys are counted together,
+    which settles both kinds of constraint without a join.
     """
-    spark = star.orders_table.sparkSession
     dims = _dimension_keys(star).select("*", F.lit(1).alias("in_dim"), F.lit(0).alias("in_fact"))
     facts = _fact_keys(star).select("*", F.lit(0).alias("in_dim"), F.lit(1).alias("in_fact"))
-    per_key = dims.unionByName(facts).groupBy("key_column", "key_value").agg(
+    return dims.unionByName(facts).groupBy("key_column", "key_value").agg(
         F.sum("in_dim").alias("in_dim"), F.sum("in_fact").alias("in_fact"))
-    bad_dim = F.col("key_value").isNull() | (F.col("in_dim") > 1)
-    per_column = per_key.groupBy("key_column").agg(
-        F.sum(F.when(bad_dim, F.col("in_dim"))).alias("p"),
-        F.sum(F.when(F.col("in_dim") == 0, F.col("in_fact"))).alias("f"))
+
+
+def _violations(in_dim: str, in_fact: str) -> list[Column]:
+    """Rows of a key value that violate its primary and its foreign key."""
+    repeated = F.col("key_value").isNull() | (F.col(in_dim) > 1)
+    return [F.when(repeated, F.col(in_dim)).otherwise(0), F.when(F.col(in_dim) == 0, F.col(in_fact)).otherwise(0)]
+
+
+def _audit_rows(per_column: DataFrame) -> DataFrame:
+    """Audit rows from the violations ``p`` and ``f`` of each key column."""
     primary = {col: f"pk_{PRIMARY_KEYS[dim]}" for col, dim in FOREIGN_KEYS}
     names = F.create_map(*[F.lit(x) for pair in primary.items() for x in pair])
     counts = per_column.select(F.explode(F.array(
         F.struct(names[F.col("key_column")].alias("constraint_name"), F.col("p").alias("v")),
         F.struct(F.concat(F.lit(f"fk_{FACT}_"), "key_column").alias("constraint_name"),
                  F.col("f").alias("v")))).alias("_c")).select("_c.*")
-    return (_constraints(spark).join(counts, "constraint_name", "left")
+    return (_constraints(per_column.sparkSession).join(counts, "constraint_name", "left")
             .select("constraint_name", "table_name", "kind",
                     F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violation_count"))
             .orderBy(F.col("kind").desc(), "constraint_name"))
 
 
+def audit_of_counts(counts: DataFrame) -> DataFrame:
+    """The constraint audit of the tables that ``counts`` was taken from."""
+    p, f = _violations("in_dim", "in_fact")
+    return _audit_rows(counts.groupBy("key_column").agg(F.sum(p).alias("p"), F.sum(f).alias("f")))
+
+
+def audit_after_change(audit: DataFrame, counts: DataFrame, change: DataFrame) -> DataFrame:
+    """The audit of tables that changed since ``audit``.
+
+    ``counts`` are the key counts before, in any number of rows per key, and
+    ``change`` is what to add to them.  Only keys in ``change`` are looked up.
+    """
+    touched = change.select(F.col("key_column").alias("_c"), F.col("key_value").alias("_v"))
+    same_key = (F.col("key_column") == F.col("_c")) & F.col("key_value").eqNullSafe(F.col("_v"))
+    before = counts.join(touched, same_key, "left_semi").select(
+        "*", F.col("in_dim").alias("dim_before"), F.col("in_fact").alias("fact_before"))
+    now = before.unionByName(change.select("*", F.lit(0).alias("dim_before"), F.lit(0).alias("fact_before")))
+    columns = ("in_dim", "in_fact", "dim_before", "fact_before")
+    now = now.groupBy("key_column", "key_value").agg(*[F.sum(c).alias(c) for c in columns])
+    (p, f), (old_p, old_f) = _violations(*columns[:2]), _violations(*columns[2:])
+    changed = _audit_rows(now.groupBy("key_column").agg(F.sum(p - old_p).alias("p"), F.sum(f - old_f).alias("f")))
+    return (audit.unionByName(changed).groupBy("constraint_name", "table_name", "kind")
+            .agg(F.sum("violation_count").alias("violation_count"))
+            .orderBy(F.col("kind").desc(), "constraint_name"))
+
+
+def constraint_audit(star: Star) -> DataFrame:
+    """One row per declared key constraint: name, table, kind ('p' or 'f')
+    and the number of violating rows (0 when it holds)."""
+    return audit_of_counts(key_counts(star))
+
+
 def table_row_counts(star: Star) -> DataFrame:
     """Row count of each of the six star tables."""
     parts = [star.table(t).agg(F.count(F.lit(1)).alias("row_count"))

@@ -15,21 +15,21 @@ def is_store_record(status_code: Column, body: Column) -> Column:
     return (status_code == 200) & F.coalesce(has_key, F.lit(False))
 
 
+def latest_store_calls(calls: DataFrame) -> DataFrame:
+    """The one logged call per store id that counts: the store record with
+    the latest ``fetched_at``, ties going to the greatest body text.  Chosen
+    by a partial aggregation before any JSON record is decoded."""
+    found = is_store_record(F.col("status_code"), F.col("body"))
+    return (calls.where(found).groupBy("store_id")
+            .agg(F.max(F.struct("fetched_at", "body", "status_code")).alias("_w"))
+            .select("store_id", "_w.fetched_at", "_w.status_code", "_w.body"))
+
+
 def parse_store_responses(calls: DataFrame) -> DataFrame:
-    """Reduce the logged API calls to one store record per store id.
-
-    Per id the candidate with the latest ``fetched_at`` wins, ties going to
-    the greatest body text.  The winner is chosen by a partial aggregation
-    of (fetched_at, body) pairs before any JSON is decoded, and only the
-    winning body is parsed with the declared record schema.
-    """
-    latest = (
-        calls.where(is_store_record(F.col("status_code"), F.col("body")))
-        .groupBy("store_id")
-        .agg(F.max(F.struct("fetched_at", "body")).alias("_w"))
-    )
-    rec = F.from_json(F.col("_w.body"), STORE_RECORD_SCHEMA)
-    return latest.select("store_id", *[rec[k].alias(k) for k in STORE_RECORD_KEYS])
+    """Reduce the logged API calls to one store record per store id; only
+    the body that counts is parsed, with the declared record schema."""
+    rec = F.from_json(F.col("body"), STORE_RECORD_SCHEMA)
+    return latest_store_calls(calls).select("store_id", *[rec[k].alias(k) for k in STORE_RECORD_KEYS])
 
 
 def store_fetch_summary(calls: DataFrame) -> DataFrame:

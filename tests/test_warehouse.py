@@ -80,7 +80,7 @@ def test_build_stopped_after_its_writes_is_published_by_the_restart(spark, scrat
 
     with monkeypatch.context() as m:
         if step == "audit":
-            m.setattr(wh.quality, "constraint_audit", stop)
+            m.setattr(wh.quality, "key_counts", stop)
         else:
             m.setattr(wh.Warehouse, step, stop)
         with pytest.raises(RuntimeError, match="stopped"):
