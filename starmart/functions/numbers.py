@@ -57,7 +57,8 @@ def weight_to_kg(c: ColumnOrName) -> Column:
     and ``Nml`` give N/1000; ``A x Ng`` and ``A x Nml`` give A*N/1000;
     ``Noz`` gives N * 0.028349523125 rounded to 3 places; anything else
     NULL.  Kilograms are read as they stand; the rest is exact decimal
-    arithmetic, converted to double at the end.
+    arithmetic, converted to double at the end, but for packs with numbers
+    of more than nine digits before or after the point.
     """
     w = F.regexp_replace(_col(c), r" \.\z", "")
     num = rf"({_UNSIGNED})"
@@ -66,16 +67,22 @@ def weight_to_kg(c: ColumnOrName) -> Column:
     pack = rf"\A{num} x {num}(?:g|ml)\z"
     ounce = rf"\A{num}oz\z"
 
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(w, pattern, i).try_cast("decimal(20,6)")
+    short = r"[0-9]{0,9}(?:\.[0-9]{0,9})?"
+
+    def part(pattern: str, i: int, kind: str) -> Column:
+        return F.regexp_extract(w, pattern, i).try_cast(kind)
+
+    def packed(kind: str) -> Column:
+        return part(pack, 1, kind) * part(pack, 2, kind)
 
     thousand = F.lit(1000).cast("decimal(4,0)")
     value = (
         F.when(w.rlike(metric), F.regexp_extract(w, metric, 1).try_cast("decimal(38,18)") / thousand)
-        .when(w.rlike(pack), part(pack, 1) * part(pack, 2) / thousand)
-        .when(w.rlike(ounce), F.round(part(ounce, 1) * F.lit(KG_PER_OUNCE).cast("decimal(14,12)"), 3))
-    )
-    return F.when(w.rlike(kg), F.regexp_extract(w, kg, 1).try_cast("double")).otherwise(value.cast("double"))
+        .when(w.rlike(rf"\A{short} x {short}(?:g|ml)\z"), packed("decimal(18,9)") / thousand)
+        .when(w.rlike(ounce), F.round(part(ounce, 1, "decimal(24,12)") * F.lit(KG_PER_OUNCE).cast("decimal(14,12)"), 3))
+    ).cast("double")
+    return (F.when(w.rlike(kg), part(kg, 1, "double"))
+            .when(w.rlike(pack), F.coalesce(value, packed("double") / 1000)).otherwise(value))
 
 
 @reusable

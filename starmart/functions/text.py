@@ -33,7 +33,7 @@ def reusable(fn: Callable[..., Column]) -> Callable[..., Column]:
             isinstance(v, (str, int, float, tuple)) for v in kwargs.values())
         if not plain:
             return fn(*args, **kwargs)
-        key = (id(SparkContext._active_spark_context), args, tuple(sorted(kwargs.items())))
+        key = (SparkContext._active_spark_context, args, tuple(sorted(kwargs.items())))
         if key not in cache:
             cache[key] = fn(*args, **kwargs)
         return cache[key]

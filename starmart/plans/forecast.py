@@ -57,10 +57,22 @@ def forecast_months(counts: DataFrame, first: int) -> DataFrame:
                     .otherwise(0).cast("double").alias("forecast"), F.coalesce("plain", F.lit(0)).alias("plain")))
 
 
+def better_repeated(counts: DataFrame, first: int) -> DataFrame:
+    """Categories whose course in the 12 months before ``first`` was closer to
+    their own year before than to a forecast: they have seasons of their own."""
+    year = F.col("month_no").between(first - 12, first - 1)
+    actual = counts.where(year)
+    tried = forecast_months(counts.where(F.col("month_no") < first), first - 12).join(actual, ["category", "month_no"], "left")
+    off = lambda c: F.sum(F.abs(F.col(c) - F.coalesce("order_rows", F.lit(0))))
+    return tried.groupBy("category").agg(off("forecast").alias("own"), off("plain").alias("repeated")).where(
+        "repeated < own").select("category", F.lit(True).alias("repeats"))
+
+
 def forecast_category_orders(star: Star) -> DataFrame:
     """Forecast and actual order rows per category for the latest 12 months.
 
-    Logs the summed error beside that of repeating the year before.
+    Categories that repeated themselves better than they could be forecast the
+    year before get the count of the same month a year earlier.  Logs the summed error beside that of repeating the year before.
     """
     counts = checkpointed(monthly_category_orders(star))
     last = counts.agg(F.max("month_no")).first()[0]
@@ -68,6 +80,8 @@ def forecast_category_orders(star: Star) -> DataFrame:
     actual = counts.where(F.col("month_no") >= first)
     rows = forecast_months(counts, first).join(actual, ["category", "month_no"], "left").withColumn(
         "order_rows", F.coalesce("order_rows", F.lit(0).cast("long")))
+    rows = rows.join(better_repeated(counts, first), "category", "left").withColumn(
+        "forecast", F.when(F.col("repeats"), F.col("plain").cast("double")).otherwise(F.col("forecast")))
     error = rows.agg(F.sum(F.abs(F.col("forecast") - F.col("order_rows"))).alias("own"),
                      F.sum(F.abs(F.col("plain") - F.col("order_rows"))).alias("plain")).first()
     log.warning("forecast error over 12 months: %s order rows; repeating the year before: %s", error.own, error.plain)

@@ -94,10 +94,12 @@ def store_type_mean_quantity(star: Star) -> DataFrame:
 
 
 def repeat_buyers_by_country(star: Star) -> DataFrame:
-    """Per user country: buyers, buyers who came back, and their share."""
+    """Per user country: buyers, buyers who came back, and their share.  All
+    purchases of a user count, in whichever country they are listed."""
     users = star.dim_users.select("user_uuid", "country_code")
     per_user = (star.orders_table.join(users, "user_uuid")
-                .groupBy("country_code", "user_uuid").agg(F.count(F.lit(1)).alias("_n")))
+                .groupBy("country_code", "user_uuid").agg(F.count(F.lit(1)).alias("_n"))
+                .withColumn("_n", F.sum("_n").over(Window.partitionBy("user_uuid"))))
     return (per_user.groupBy("country_code")
             .agg(F.count(F.lit(1)).alias("buyers"),
                  F.count(F.when(F.col("_n") >= 2, 1)).alias("repeat_buyers"))
@@ -405,7 +407,7 @@ FROM orders_table o JOIN dim_store_details s ON o.store_code = s.store_code GROU
 """
 
 REPEAT_BUYERS_BY_COUNTRY_SQL = """
-WITH per AS (SELECT u.country_code, o.user_uuid, count(*) AS n
+WITH per AS (SELECT u.country_code, o.user_uuid, sum(count(*)) OVER (PARTITION BY o.user_uuid) AS n
              FROM orders_table o JOIN dim_users u ON o.user_uuid = u.user_uuid GROUP BY ALL)
 SELECT country_code, count(*)::BIGINT AS buyers, count(*) FILTER (WHERE n >= 2)::BIGINT AS repeat_buyers,
        (count(*) FILTER (WHERE n >= 2) / count(*))::DOUBLE AS repeat_share

@@ -452,8 +452,8 @@ _N = "([0-9]+(\\.[0-9]*)?|\\.[0-9]+)"
 WEIGHT_KG_SQL = (
     "(CASE WHEN regexp_full_match(w, '{n}(kg)?') THEN regexp_extract(w, '^{n}', 1)::DECIMAL(20,6)::DOUBLE "
     "WHEN regexp_full_match(w, '{n}(g|ml)') THEN (regexp_extract(w, '^{n}', 1)::DECIMAL(20,6) / 1000)::DOUBLE "
-    "WHEN regexp_full_match(w, '{n} x {n}(g|ml)') THEN (regexp_extract(w, '^{n} x {n}', 1)::DECIMAL(20,6) "
-    "* regexp_extract(w, '^{n} x {n}', 3)::DECIMAL(20,6) / 1000)::DOUBLE "
+    "WHEN regexp_full_match(w, '{n} x {n}(g|ml)') THEN (regexp_extract(w, '^{n} x {n}', 1)::DECIMAL(18,9) "
+    "* regexp_extract(w, '^{n} x {n}', 3)::DECIMAL(18,9) / 1000)::DOUBLE "
     "WHEN regexp_full_match(w, '{n}oz') THEN round(regexp_extract(w, '^{n}', 1)::DECIMAL(20,6) "
     "* 0.028349523125, 3)::DOUBLE END)").format(n=_N)
 

@@ -9,7 +9,7 @@ import pytest
 
 from starmart.operators.analytics import running_max_before
 from starmart.operators.graph import linked_groups
-from starmart.plans import customers, forecast, places, prices
+from starmart.plans import customers, forecast, insights, places, prices
 from starmart.plans.star import Star
 from starmart.schema import RAW_SCHEMAS
 from starmart.sources.connectors import document_rows, scan_json_documents
@@ -88,6 +88,24 @@ def test_forecasts_use_only_earlier_months(spark):
     assert {(r.category, r.month_no): r.forecast for r in forecast.forecast_months(frame(later), 36).collect()} == got
 
 
+def test_categories_with_their_own_season_repeat_it(spark):
+    """Two made-up categories sell in opposite halves of every year."""
+    months = range(2018 * 12, 2022 * 12)
+    counts = [(c, m, 25 if (m % 12 < 6) == (c == "diy") else 5) for c in ("diy", "pets") for m in months]
+    table = spark.createDataFrame(counts, "category string, month_no int, order_rows long")
+    assert {r.category for r in forecast.better_repeated(table, months[-12]).collect()} == {"diy", "pets"}
+
+
+def test_buyers_listed_in_two_countries_count_all_their_orders_once(spark):
+    def user(uuid, country):
+        return (uuid, "A", "B", None, "c", "a@b.co", "x", "x", country, "1", None)
+
+    star = star_with(spark, dim_users=[user("u1", "DE"), user("u1", "GB"), user("u2", "GB")],
+                     orders_table=[("d1", "u1", "1", "ST-1", "P-1", 1), ("d2", "u2", "1", "ST-1", "P-1", 1)])
+    got = {r.country_code: (r.buyers, r.repeat_buyers) for r in insights.repeat_buyers_by_country(star).collect()}
+    assert got == {"DE": (1, 1), "GB": (2, 1)}
+
+
 @pytest.mark.parametrize("doc", ['{"year": ["1", "2"], "month": ["1"]}', '{"year": "2020"}', '[1]', '"x"', '{"year": [1]',
                                  '{"year": {"0": "1", "0": "2"}}', '{"year": ["1"], "month": {"0": "1"}}'])
 def test_documents_in_other_layouts_stop_the_job(spark, tmp_path, doc):
