@@ -6,7 +6,8 @@ string of the match length has one sample, the least-hashed string of two fifths
 its length, and equal strings have it at the same place.  The strings that share a sample
 form a segment.  Segments get a rank, which is a hash of all their bytes, and are
 sorted bucket by bucket; equal ranks settle long ties without the bytes.  Only
-where segments agree in the sample and not in rank are single strings sorted too.
+segments that agree in the sample and not in rank are sent with their bytes, and
+their single strings are sorted too.
 """
 
 from __future__ import annotations
@@ -32,9 +33,11 @@ SLICE = 1 << 19
 
 COLUMNS = ["doc", "tag", "at", "count", "group", "value"]
 SEGMENTS = "bucket int, doc array<long>, tag array<long>, at array<int>, count array<int>, `group` array<long>, value array<long>"
+OPEN_SEGMENTS = ("bucket int, doc array<long>, tag array<long>, at array<int>, count array<int>, `group` array<long>, "
+                 "sample array<int>, bytes array<binary>")
 FINDINGS = "home int, doc array<long>, tag array<long>, at array<int>, count array<int>, sure array<boolean>"
 CUT = ("home int, doc long, tag long, data binary, n_bytes long, n_removed long, n_spans long, "
-       "at array<int>, count array<int>, open_at array<int>, open_count array<int>")
+       "at array<int>, count array<int>, open_at array<int>")
 
 
 @cache
@@ -71,7 +74,7 @@ class Hashes:
 
 def segments(data: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of string starts that share a sample: first start, how many, the
-    sample's hash and the hash of all their bytes."""
+    sample's hash, the hash of all their bytes and where the sample starts."""
     part_length = 2 * width // 5
     place = np.uint64(2 * SLICE - 1)
     for begin in range(0, len(data) - width + 1, SLICE):
@@ -88,17 +91,7 @@ def segments(data: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
         chosen = (least & place).astype(np.int64)
         starts = np.concatenate(([0], np.flatnonzero(np.diff(chosen)) + 1))
         counts = np.diff(starts, append=len(chosen))
-        yield starts + begin, counts, samples[chosen[starts]], hashes.of(starts, counts + width - 1)
-
-
-def single_strings(data: np.ndarray, width: int, at: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The strings that start in the given runs, each with two hashes."""
-    starts = np.repeat(at - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    for begin in range(0, len(data) - width + 1, SLICE):
-        own = starts[(starts >= begin) & (starts < begin + SLICE)] - begin
-        if len(own):
-            hashes = Hashes(data[begin:begin + SLICE + width - 1])
-            yield own + begin, np.ones(len(own), np.int64), hashes.of(own, width), hashes.of(own, width, seed=1)
+        yield (starts + begin, counts, samples[chosen[starts]], hashes.of(starts, counts + width - 1), chosen[starts] + begin)
 
 
 def ranked(rows: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
@@ -130,21 +123,22 @@ def _joined(table: pa.Table, names: list[str]) -> dict[str, np.ndarray]:
 _KINDS = {"doc": pa.int64(), "tag": pa.int64(), "at": pa.int32(), "count": pa.int32()}
 
 
-def _collect(docs: DataFrame, width: int, buckets: int, open_only: bool) -> DataFrame:
-    """The segments of all texts, or the single strings where segments disagreed.
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, int, np.ndarray]]]]:
+    for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
+        data = (np.frombuffer(x.as_buffer(), np.uint8) if x.as_py() else np.zeros(0, np.uint8) for x in batch.column("data"))
+        yield batch, list(zip(batch.column("doc").to_pylist(), batch.column("tag").to_pylist(), data))
+
+
+def _collect(docs: DataFrame, width: int, buckets: int) -> DataFrame:
+    """The segments of all texts.
 
     Of equal ones in a batch only the first is sorted with the rest; the others
     are known to be repeats and travel as such (with group and value 0).
     """
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
-            found = []
-            for i, (doc, tag, data) in enumerate(zip(*(batch.column(k).to_pylist() for k in ("doc", "tag")), batch.column("data"))):
-                data = np.frombuffer(data.as_buffer(), np.uint8) if data.as_py() else np.zeros(0, np.uint8)
-                parts = segments(data, width) if not open_only else single_strings(
-                    data, width, *(np.array(batch.column(k)[i].as_py(), np.int64) for k in ("open_at", "open_count")))
-                for at, count, group, value in parts:
-                    found.append((np.full(len(at), doc), np.full(len(at), tag), at, count, group.view(np.int64), value.view(np.int64)))
+        for _, texts in _texts(batches):
+            found = [(np.full(len(at), doc), np.full(len(at), tag), at, count, group.view(np.int64), value.view(np.int64))
+                     for doc, tag, data in texts for at, count, group, value, _ in segments(data, width)]
             if not found:
                 continue
             rows, first, moved = ranked({k: np.concatenate(x) for k, x in zip(COLUMNS, zip(*found))})
@@ -158,6 +152,78 @@ def _collect(docs: DataFrame, width: int, buckets: int, open_only: bool) -> Data
     return for_python(docs).mapInArrow(each, SEGMENTS)
 
 
+def _collect_open(docs: DataFrame, width: int, buckets: int) -> DataFrame:
+    """The segments noted as open in each text, with their bytes."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc", "tag", "at", "count", "group", "sample", "bytes"]
+        for batch, texts in _texts(batches):
+            found = []
+            for noted, (doc, tag, data) in zip(batch.column("open_at"), texts):
+                for at, count, group, _, sample in segments(data, width):
+                    own = np.flatnonzero(np.isin(at, noted.values.to_numpy()))
+                    content = np.empty(len(own), object)
+                    content[:] = [data[a:b].tobytes() for a, b in zip(at[own], at[own] + count[own] + width - 1)]
+                    found.append((np.full(len(own), doc), np.full(len(own), tag), at[own], count[own],
+                                  group[own].view(np.int64), sample[own] - at[own], content))
+            if found:
+                rows = {k: np.concatenate(x) for k, x in zip(names, zip(*found))}
+                yield from _dealt(rows, (rows["group"] >> 7) % buckets, "bucket", _KINDS | {
+                    "group": pa.int64(), "sample": pa.int32(), "bytes": pa.binary()}).to_batches()
+
+    return for_python(docs).mapInArrow(each, OPEN_SEGMENTS)
+
+
+def string_hashes(content: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the string of ``width`` bytes at every place, from ever longer ones."""
+    hashes, length = _powers()[0][content], 1
+    while length < width:
+        step = min(length, width - length)
+        hashes = _mix(hashes[:-step] * np.uint64(31) + hashes[step:])
+        length += step
+    return hashes
+
+
+def repeated_strings(rows: dict[str, np.ndarray], width: int) -> dict[str, np.ndarray]:
+    """Runs of strings in open segments that repeat one from another position.
+
+    Equal strings have their sample at the same place, so the strings of one place
+    are sorted at a time.  Equal hashes are confirmed byte by byte.
+    """
+    content = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
+    windows, hashes = np.lib.stride_tricks.sliding_window_view(content, width), string_hashes(content, width)
+    counts = rows["count"].astype(np.int64)
+    begins, firsts = (np.cumsum(x) - x for x in (counts + width - 1, counts))
+    hit = np.zeros(counts.sum(), bool)
+    for place in range(rows["sample"].max() + 1):
+        nth = rows["sample"] - place
+        own = np.flatnonzero((nth >= 0) & (nth < counts))
+        nth, where = nth[own], begins[own] + nth[own]
+        part, first, moved = ranked({
+            "doc": rows["doc"][own], "tag": rows["tag"][own], "at": rows["at"][own] + nth, "group": rows["group"][own],
+            "value": hashes[where], "where": where, "string": firsts[own] + nth})
+        origin = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+        later = np.flatnonzero(moved & ~first)
+        for some in np.array_split(later, len(later) // 10_000 + 1):
+            equal = (windows[part["where"][some]] == windows[part["where"][origin[some]]]).all(axis=1)
+            hit[part["string"][some[equal]]] = True
+    strings = np.flatnonzero(hit)
+    segment = np.searchsorted(firsts, strings, side="right") - 1
+    starts = np.flatnonzero(np.concatenate(([True], (np.diff(strings) != 1) | (np.diff(segment) != 0)))[:len(strings)])
+    segment, string = segment[starts], strings[starts]
+    return {"doc": rows["doc"][segment], "tag": rows["tag"][segment], "at": rows["at"][segment] + string - firsts[segment],
+            "count": np.diff(starts, append=len(strings))}
+
+
+def _compare_open(found: DataFrame, width: int, homes: int) -> DataFrame:
+    """Report the repeated strings of open segments to the homes of their texts."""
+    def each(table: pa.Table) -> pa.Table:
+        out = repeated_strings(_joined(table, ["doc", "tag", "at", "count", "group", "sample", "bytes"]), width)
+        out["sure"] = np.ones(len(out["at"]), bool)
+        return _dealt(out, (out["doc"] ^ out["tag"]) % homes, "home", _KINDS | {"sure": pa.bool_()})
+
+    return found.groupBy("bucket").applyInArrow(each, FINDINGS)
+
+
 def _compare(found: DataFrame, homes: int) -> DataFrame:
     """Sort each bucket; report repeats (sure) and segments that share only their
     sample with others (not sure) to the home of their text."""
@@ -209,11 +275,11 @@ def _settle(texts: DataFrame, findings: DataFrame, width: int) -> DataFrame:
                 sure = np.ones(len(at), bool)
             if sure.all():
                 kept, removed, spans = cut_spans(data, at, count, width)
-                out.append((home, doc, tag, kept, len(data), removed, spans, None, None, None, None))
+                out.append((home, doc, tag, kept, len(data), removed, spans, None, None, None))
             else:
-                out.append((home, doc, tag, data, len(data), None, None, at[sure], count[sure], at[~sure], count[~sure]))
+                out.append((home, doc, tag, data, len(data), None, None, at[sure], count[sure], at[~sure]))
         lists, number = pa.list_(pa.int32()), pa.int64()
-        kinds = [pa.int32(), number, number, pa.binary(), number, number, number, lists, lists, lists, lists]
+        kinds = [pa.int32(), number, number, pa.binary(), number, number, number, lists, lists, lists]
         names = [column.split()[0] for column in CUT.split(", ")]
         columns = [pa.array(x, kind) for x, kind in zip(zip(*out) if out else [[]] * len(kinds), kinds)]
         return pa.table([texts["row"], *columns], names=["row", *names])
@@ -242,10 +308,10 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     texts = texts.withColumn("tag", F.xxhash64("data")).withColumn(
         "home", F.pmod(F.col("doc").bitwiseXOR(F.col("tag")), F.lit(tasks)).cast("int"))
 
-    found = _compare(_collect(texts.select("doc", "tag", "data"), width, tasks, False), tasks)
+    found = _compare(_collect(texts.select("doc", "tag", "data"), width, tasks), tasks)
     once = stored(_settle(texts, found, width), "cut-texts")
     still = once.where("n_removed is null")
-    found = _compare(_collect(still.select("doc", "tag", "data", "open_at", "open_count"), width, tasks, True), tasks)
+    found = _compare_open(_collect_open(still.select("doc", "tag", "data", "open_at"), width, tasks), width, tasks)
     twice = _settle(still.select("row", "home", "doc", "tag", "data", "at", "count"), found, width)
     return once.where("n_removed is not null").unionByName(twice).select(
         "row", F.col("data").alias("kept"), "n_bytes", "n_removed", "n_spans")

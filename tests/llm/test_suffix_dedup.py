@@ -43,7 +43,7 @@ def test_slices_of_one_text():
 
     data = np.frombuffer(("some text that repeats itself " * 30_000).encode(), np.uint8)
     parts = list(suffix_dedup.segments(data, 100))
-    assert len(parts) == 2 and sum(int(c.sum()) for _, c, _, _ in parts) == len(data) - 99
+    assert len(parts) == 2 and sum(int(c.sum()) for _, c, *_ in parts) == len(data) - 99
 
 
 def test_no_rows(no_documents):
