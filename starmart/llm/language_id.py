@@ -16,17 +16,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.llm.suffix_dedup import Hashes
 from starmart.llm.workspace import for_python
 
-#: Longest piece used, and longest stretch of letters scored as one word; longer ones are cut.
-PIECE, WORD = 4, 32
+#: Longest stretch of letters scored as one word; longer ones are cut.
+WORD = 32
 #: Letters told apart; rarer ones count as one letter.
 ALPHABET = 250
-#: Rows learned from for each language, and their greatest length in characters.
+#: Rows learned from for each language, and the characters taken from each: longer
+#: texts give a passage of that length.
 SAMPLE_ROWS, SAMPLE_CHARS = 400, 20_000
 ROUNDS = 4
 #: Code points scored at once.
-SLICE = 1 << 20
+SLICE = 1 << 18
 
 
 def vocabulary_pieces(path: str) -> list[str]:
@@ -35,7 +37,7 @@ def vocabulary_pieces(path: str) -> list[str]:
 
     model = SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).replace("▁", "").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if p.isalpha() and len(p) <= PIECE)
+    return sorted(filter(str.isalpha, pieces))
 
 
 class Pieces:
@@ -67,6 +69,17 @@ class Pieces:
         starts = np.repeat(starts, cuts) + nth * WORD
         return codes, starts, np.minimum(np.repeat(lengths, cuts) - nth * WORD, WORD)
 
+    def distinct_words(self, text: str) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...], np.ndarray]:
+        """The text's letter codes with starts and lengths of its distinct words, the
+        longest first; starts and lengths of all words; and which distinct word each is."""
+        codes, starts, lengths = self.words(text)
+        _, first, which = np.unique(Hashes(codes.astype(np.uint8)).of(starts, lengths), return_index=True, return_inverse=True)
+        order = np.argsort(-lengths[first], kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        first = first[order]
+        return (codes, starts[first], lengths[first]), (starts, lengths), place[which]
+
 
 @cache
 def symbol_table(letters: str) -> np.ndarray:
@@ -79,61 +92,72 @@ def symbol_table(letters: str) -> np.ndarray:
     return table
 
 
+def reaching(lengths: np.ndarray) -> np.ndarray:
+    """How many words, sorted by falling length, have at least 0, 1, ... letters."""
+    return np.searchsorted(-lengths, -np.arange(WORD + 2), side="right")
+
+
 def steps(pieces: Pieces, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
     """Yield (start, piece length, words, nodes) for all pieces in the words,
     which must be sorted by falling length."""
-    reach = np.searchsorted(-lengths, -np.arange(1, WORD + 2), side="right")  # words of at least so many letters
+    reach = reaching(lengths)
     for start in range(int(lengths[0]) if len(lengths) else 0):
-        node = np.ones(reach[start], np.int32)
-        for size in range(1, min(PIECE, WORD - start) + 1):
-            n = reach[start + size - 1]
-            if not n:
+        own = np.arange(reach[start + 1])
+        node = np.ones(len(own), np.int32)
+        for size in range(1, WORD - start + 1):
+            own = own[:np.searchsorted(own, reach[start + size])]
+            node = pieces.children[node[:len(own)], codes[starts[own] + start + size - 1]]
+            own, node = own[node > 0], node[node > 0]
+            if not len(own):
                 break
-            node = pieces.children[node[:n], codes[starts[:n] + start + size - 1]]
-            yield start, size, n, node
+            yield start, size, own, node
 
 
 def word_probabilities(pieces: Pieces, chances: np.ndarray, codes, starts, lengths) -> np.ndarray:
     """Forward pass: each word's probability, for each column of ``chances``."""
-    kinds = chances.shape[1]
+    kinds, reach = chances.shape[1], reaching(lengths)
     total = np.empty((len(lengths), kinds))
     forward = {0: np.ones((len(lengths), kinds))}
     done = 0
-    for start, size, n, node in steps(pieces, codes, starts, lengths):
+    for start, size, own, node in steps(pieces, codes, starts, lengths):
         if start > done:
             forward.pop(done)
             done = start
         end = start + size
         if end not in forward:
-            forward[end] = np.zeros((n, kinds))
-        forward[end] += forward[start][:n] * chances[node]
+            forward[end] = np.zeros((reach[end], kinds))
+        forward[end][own] += forward[start][own] * chances[node]
         if size == 1:  # all pieces that end here have been added once their last letter starts one
-            total[:n] = forward[end]
+            total[:len(own)] = forward[end]
     return total
 
 
 def learn(pieces: Pieces, texts: list[str]) -> np.ndarray:
     """Piece probabilities that make the texts likely, by expectation maximisation."""
-    codes, starts, lengths = pieces.words("\n".join(texts))
+    parts, begin = [], 0
+    for text in (t[at:at + SLICE] for t in texts for at in range(0, len(t), SLICE)):
+        (codes, starts, lengths), _, which = pieces.distinct_words(text)
+        parts.append((codes, starts + begin, lengths, np.bincount(which, minlength=len(starts))))
+        begin += len(codes)
+    codes, starts, lengths, times = (np.concatenate(x) for x in zip(*parts))
     order = np.argsort(-lengths, kind="stable")
-    starts, lengths = starts[order], lengths[order]
-    reach = np.searchsorted(-lengths, -np.arange(WORD + 1), side="right")  # words of at least so many letters
+    starts, lengths, times = starts[order], lengths[order], times[order]
+    reach = reaching(lengths)
     chances = np.where(pieces.is_piece, 1.0, 0.0)
     chances /= chances.sum()
     for _ in range(ROUNDS):
         forward = [np.ones(n) if not i else np.zeros(n) for i, n in enumerate(reach)]
-        path = list(steps(pieces, codes, starts, lengths))
-        for start, size, n, node in path:
-            forward[start + size] += forward[start][:n] * chances[node]
+        for start, size, own, node in steps(pieces, codes, starts, lengths):
+            forward[start + size][own] += forward[start][own] * chances[node]
         whole = np.ones(len(lengths))
         for here in forward:  # longer words are overwritten until their end
             whole[:len(here)] = here
         backward = [(lengths[:n] == i) / whole[:n] for i, n in enumerate(reach)]
         counts = np.full(len(chances), 0.01)
-        for start, size, n, node in reversed(path):
-            after = chances[node] * backward[start + size][:n]
-            counts += np.bincount(node, forward[start][:n] * after, len(chances))
-            backward[start][:n] += after
+        for start, size, own, node in reversed(list(steps(pieces, codes, starts, lengths))):
+            after = chances[node] * backward[start + size][own]
+            counts += np.bincount(node, forward[start][own] * after * times[own], len(chances))
+            backward[start][own] += after
         chances = np.where(pieces.is_piece, counts, 0.0)
         chances /= chances.sum()
     return np.where(pieces.is_piece, np.maximum(chances, 1e-8), 0.0)
@@ -151,10 +175,8 @@ class LanguageModel:
             return [("und", 0.0)] * len(texts)
         logs, letters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), np.int64)
         for owners, joined in self._slices(texts):
-            codes, starts, lengths = self.pieces.words(joined)
-            order = np.argsort(-lengths, kind="stable")
-            starts, lengths = starts[order], lengths[order]
-            log = np.log(word_probabilities(self.pieces, self.chances, codes, starts, lengths))
+            distinct, (starts, lengths), which = self.pieces.distinct_words(joined)
+            log = np.log(word_probabilities(self.pieces, self.chances, *distinct))[which]
             owner = owners[1][np.searchsorted(owners[0], starts, side="right") - 1]
             letters += np.bincount(owner, lengths, len(texts)).astype(np.int64)
             for k in range(len(self.languages)):
@@ -187,14 +209,20 @@ class LanguageModel:
 def train(labelled: DataFrame, pieces: list[str]) -> LanguageModel:
     """Learn piece probabilities for each value of ``lang``.
 
-    Uses up to ``SAMPLE_ROWS`` rows a language (doc_id, text, lang), picked by a
-    hash of doc_id among texts of up to ``SAMPLE_CHARS`` characters.
+    Uses a passage of up to ``SAMPLE_ROWS`` rows a language (doc_id, text, lang),
+    picked by a hash of doc_id: first in many groups, then among those picked, so
+    no task sees all rows of a language.
     """
-    fit = labelled.where(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    picked = fit.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= SAMPLE_ROWS)
-    texts = fit.select("doc_id", "lang", "text").join(F.broadcast(picked.drop("turn")), ["doc_id", "lang"], "left_semi")
-    letters = (texts.select(F.explode(F.split(F.lower(F.substring("text", 1, 2000)), "")).alias("letter"))
+    fit = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    pick = F.xxhash64("doc_id")
+    picked = fit.select("doc_id", "lang", F.pmod(pick, F.lit(256)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):
+        turn = F.row_number().over(Window.partitionBy(*group).orderBy(pick, "doc_id"))
+        picked = picked.withColumn("turn", turn).where(F.col("turn") <= SAMPLE_ROWS).drop("turn")
+    begin = F.pmod(pick, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    passage = F.substring("text", begin.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")
+    texts = fit.select("doc_id", "lang", passage).join(F.broadcast(picked.drop("part")), ["doc_id", "lang"], "left_semi")
+    letters = (texts.select(F.explode(F.split(F.lower("text"), "")).alias("letter"))
                .groupBy("letter").count().orderBy(F.desc("count"), "letter").limit(4 * ALPHABET).collect())
     alphabet = "".join(sorted([r.letter for r in letters if len(r.letter) == 1 and r.letter.isalpha()][:ALPHABET]))
 
@@ -215,13 +243,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     learned, get ``und`` and 0.  Equal likelihoods go to the first language by name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    given = docs.select(F.struct("*").alias("row"), F.col("text"))
+    given = docs.select(F.struct("*").alias("row"))
+    text = docs.columns.index("text")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 rows = batch.slice(at, 1000)
-                found = shared.value.score([t.as_py() or "" for t in rows.column(1)])
+                found = shared.value.score([t or "" for t in rows.column(0).flatten()[text].to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
                     ["row", "lang_pred", "score"])

@@ -55,17 +55,35 @@ class Part(NamedTuple):
 
     tag: str
     names: frozenset[str]
-    #: Numbers of the parts around it, the outermost first.
-    around: tuple[int, ...]
+    #: Number of the part around it; part 0 is the page.
+    around: int
 
 
 class Piece(NamedTuple):
     """Text of one block that lies in the same parts."""
 
     block: int
-    path: tuple[str, ...]
+    path: int
     text: str
-    inside: tuple[int, ...]
+    inside: int
+
+
+class Path(NamedTuple):
+    """A tag path: its last block tag and the number of the path before that.
+    Path 0 is empty, and paths have larger numbers than those they continue."""
+
+    tag: str
+    parent: int
+    depth: int
+
+
+class Open(NamedTuple):
+    """An open element: whether its text is left out, its tag path and its part."""
+
+    tag: str
+    hidden: bool
+    path: int
+    inside: int
 
 
 class BlockReader(HTMLParser):
@@ -75,66 +93,72 @@ class BlockReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks = 0
         self.pieces: list[Piece] = []
-        self.parts: list[Part] = []
-        #: Tag, whether its text is left out, and the parts that it lies in.
-        self.open: list[tuple[str, bool, tuple[int, ...]]] = []
-        self.text: list[tuple[tuple[int, ...], str]] = []
+        self.parts = [Part("", frozenset(), 0)]
+        self.paths = [Path("", 0, 0)]
+        self.numbers: dict[tuple[int, str], int] = {}
+        self.open = [Open("", False, 0, 0)]
+        self.text: list[tuple[int, str]] = []
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![...`` ends at the next ``>``, however it goes on."""
+        return self.parse_bogus_comment(i)
 
     def flush(self) -> None:
         if self.text:
-            path = tuple(t for t, _, _ in self.open if t in BLOCK)
+            path = self.open[-1].path
             for inside, told in groupby(self.text, lambda x: x[0]):
                 self.pieces.append(Piece(self.blocks, path, "".join(t for _, t in told), inside))
             self.blocks += 1
         self.text = []
 
-    @property
-    def within(self) -> tuple[int, ...]:
-        return self.open[-1][2] if self.open else ()
-
     def _close(self, at: int) -> None:
-        if any(tag in BLOCK for tag, _, _ in self.open[at:]):
+        if any(element.tag in BLOCK for element in self.open[at:]):
             self.flush()
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.text.append((self.within, " "))
+            self.text.append((self.open[-1].inside, " "))
         if tag in BLOCK:
             self.flush()
-            for at in range(len(self.open) - 1, -1, -1):
-                if tag in ENDS.get(self.open[at][0], ()):
+            for at in range(len(self.open) - 1, 0, -1):
+                if tag in ENDS.get(self.open[at].tag, ()):
                     self._close(at)
                     break
-                if self.open[at][0] in BLOCK:
+                if self.open[at].tag in BLOCK:
                     break
         if tag not in VOID:
             told = {k: (v or "").lower() for k, v in attrs}
             names = ASIDE_NAMES.intersection(re.findall("[a-z]+", " ".join(told.get(k, "") for k in ("class", "id", "role"))))
             centre = "main" if told.get("role") == "main" else tag
-            hidden, within = "hidden" in told or tag in ASIDE, self.within
+            outer = self.open[-1]
+            hidden, inside, path = "hidden" in told or tag in ASIDE, outer.inside, outer.path
             if centre in ("html", "body", "article", "main"):
                 hidden, names = False, frozenset()
             elif tag == "form":
                 names |= {"form"}
             if names or centre in ("article", "main"):
-                within += (len(self.parts),)
-                self.parts.append(Part(centre, names, self.within))
-            self.open.append((tag, hidden or bool(self.open and self.open[-1][1]), within))
+                self.parts.append(Part(centre, names, inside))
+                inside = len(self.parts) - 1
+            if tag in BLOCK:
+                path = self.numbers.setdefault((outer.path, tag), len(self.paths))
+                if path == len(self.paths):
+                    self.paths.append(Path(tag, outer.path, self.paths[outer.path].depth + 1))
+            self.open.append(Open(tag, hidden or outer.hidden, path, inside))
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag == tag:
                 return self._close(at)
-            if tag not in BLOCK and self.open[at][0] in BLOCK:
+            if tag not in BLOCK and self.open[at].tag in BLOCK:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
-            self.text.append((self.within, data))
+        if not self.open[-1].hidden:
+            self.text.append((self.open[-1].inside, data))
 
 
-def outside_named_parts(reader: BlockReader) -> list[tuple[tuple[str, ...], str]]:
+def outside_named_parts(reader: BlockReader) -> list[tuple[int, str]]:
     """The blocks that no name sets aside.
 
     Names don't count for what lies around the page's main or article element.
@@ -144,21 +168,43 @@ def outside_named_parts(reader: BlockReader) -> list[tuple[tuple[str, ...], str]
     to nothing else is punctuated.
     """
     parts, pieces = reader.parts, reader.pieces
+
+    def inherited(skipped: frozenset[int] | set[int] = frozenset()) -> list[frozenset[str]]:
+        """The names of each part and of all around it, but for skipped parts."""
+        found = [frozenset()]
+        for i, part in enumerate(parts[1:], 1):
+            outer = found[part.around]
+            found.append(outer if i in skipped or part.names <= outer else outer | part.names)
+        return found
+
     points = [len(PUNCTUATION.findall(p.text)) for p in pieces]
-    names = [frozenset().union(*[parts[i].names for i in p.inside]) for p in pieces]
-    own = [p if OTHER_TEXT.isdisjoint(n) else 0 for p, n in zip(points, names)]
+    names = inherited()
+    own = [p if OTHER_TEXT.isdisjoint(names[piece.inside]) else 0 for p, piece in zip(points, pieces)]
     if sum(own) < THRESHOLD * sum(points):
         own = points
-    held = defaultdict(int)
+    every, held = [0] * len(parts), [0] * len(parts)
     for piece, p, q in zip(pieces, points, own):
-        for i in piece.inside:
-            held[i] += p if parts[i].tag == "main" else q
+        every[piece.inside] += p
+        held[piece.inside] += q
+    named = [0] * len(parts)
+    for i in range(len(parts) - 1, 0, -1):
+        every[parts[i].around] += every[i]
+        held[parts[i].around] += held[i]
+    for i, part in enumerate(parts[1:], 1):
+        named[i] = named[part.around] + bool(parts[part.around].names)
+    held = [p if part.tag == "main" else q for part, p, q in zip(parts, every, held)]
     centres = [i for i, part in enumerate(parts) if part.tag in ("main", "article") and held[i]]
-    centre = min(centres, default=None, key=lambda i: (
-        parts[i].tag != "main", sum(bool(parts[j].names) for j in parts[i].around), -held[i]))
-    around = () if centre is None else parts[centre].around
-    names = [frozenset().union(*[parts[i].names for i in p.inside if i not in around]) for p in pieces]
-    central = [centre is None or centre in p.inside for p in pieces]
+    centre = min(centres, default=0, key=lambda i: (parts[i].tag != "main", named[i], -held[i]))
+    around, outer = set(), centre
+    while outer:
+        outer = parts[outer].around
+        around.add(outer)
+    within = [not centre]
+    for i, part in enumerate(parts[1:], 1):
+        within.append(i == centre or within[part.around])
+    of_part = inherited(around)
+    names = [of_part[p.inside] for p in pieces]
+    central = [within[p.inside] for p in pieces]
     weights = [q * c for q, c in zip(own, central)]
     if not any(weights):
         weights = [p * c for p, c in zip(points, central)]
@@ -176,7 +222,7 @@ def outside_named_parts(reader: BlockReader) -> list[tuple[tuple[str, ...], str]
     return blocks
 
 
-def path_weights(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+def path_weights(blocks: list[tuple[int, str]]) -> dict[int, float]:
     """Weight of each path: its text length and its punctuation, each per block,
     smoothed over neighbouring blocks and multiplied."""
     sums = defaultdict(lambda: [0, 0, 0])
@@ -212,15 +258,21 @@ def main_text(html: str | None) -> str:
         return ""
     weights = path_weights(blocks)
     least = THRESHOLD * max(weights.values())
-    held = defaultdict(int)
+    paths, held = reader.paths, defaultdict(int)
     for path, text in blocks:
         if weights[path] >= least:
-            held[path[:-1]] += len(text)
+            held[paths[path].parent] += len(text)
     home = max(held, key=held.get)
+    inside, above, outer = [not home], {0, home}, home
+    for i, path in enumerate(paths[1:], 1):
+        inside.append(i == home or inside[path.parent])
+    while outer:
+        outer = paths[outer].parent
+        above.add(outer)
     return "\n\n".join(
         text for path, text in blocks
-        if weights[path] >= least or path[:len(home)] == home
-        or (path and path[-1] in HEADING and len(path) > 3 and path[:-1] == home[:len(path) - 1]))
+        if weights[path] >= least or inside[path]
+        or (paths[path].tag in HEADING and paths[path].depth > 3 and paths[path].parent in above))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -102,8 +102,10 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
         F.col("fingerprint").bitwiseXOR(F.lit((1 << i) - (1 << 64 if i == 63 else 0))) for i in range(64)]
     many = met.where(F.col("n") > PAIRED).select("first_id", "fingerprint").distinct()
     near = many.select("first_id", "fingerprint", F.explode(F.array(*flips)).alias("near"))
-    hubs = stored(near.groupBy("near").agg(
-        F.count("*").alias("n"), F.min(F.struct("first_id", "fingerprint")).alias("hub")).where("n > 1"), "hubs")
+    hub = F.struct("first_id", "fingerprint")
+    if distance == 1:  # two neighbours of one print can be two bits apart
+        hub = F.when(F.col("near") == F.col("fingerprint"), hub)
+    hubs = stored(near.groupBy("near").agg(F.count("*").alias("n"), F.min(hub).alias("hub")).where("n > 1"), "hubs")
     stars = (join_counted(near, hubs, ["near"], "first_id").where(F.col("first_id") != F.col("hub.first_id"))
              .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("hub.fingerprint"))) <= distance)
              .select(F.col("hub.first_id").alias("a"), F.col("first_id").alias("b")))

@@ -38,6 +38,14 @@ def test_held_out_accuracy(spark, data_dir):
     assert right >= 0.97 * kept.count()
 
 
+def test_languages_with_long_texts_only_are_learned(spark):
+    """Made-up languages of which one has nothing but texts longer than a passage."""
+    docs = [(i, " ".join(["wort"] * (9000 if i % 2 else 30)), "long" if i % 2 else "short") for i in range(20)]
+    docs = [(i, t.replace("wort", "zebra") if lang == "short" else t, lang) for i, t, lang in docs]
+    model = li.train(spark.createDataFrame(docs, "doc_id long, text string, lang string"), li.vocabulary_pieces(FILE))
+    assert [x for x, _ in model.score(["wort wort", "zebra"])] == ["long", "short"]
+
+
 def test_odd_texts_and_long_ones(documents, no_documents, monkeypatch):
     model = li.train(documents, li.vocabulary_pieces(FILE))
     got = li.identify(documents, model).collect()

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import pytest
 
 from starmart.llm.main_text import extract_main_text, main_text
@@ -37,6 +39,19 @@ def test_paths_outweigh_links_without_marked_parts():
     assert main_text(f"<body>{links}<div><div><p>{BODY}</p><p>{BODY}</p></div></div></body>") == "\n\n".join([BODY.strip()] * 2)
 
 
+@pytest.mark.parametrize("mark", ["<![foo[bar]]>", "<![ x ]>", "<![1]>", "<![if IE]>", "<![CDATA[x]]>"])
+def test_malformed_sections_are_skipped(mark):
+    assert main_text(f"<p>{BODY}{mark}End.</p>").endswith("End.")
+
+
+def test_deep_pages_take_memory_by_their_length():
+    page = "<div><div class=ad><article>" * 5000 + BODY
+    tracemalloc.start()
+    assert main_text(page) == BODY.strip()
+    assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    tracemalloc.stop()
+
+
 def test_rows(spark):
     schema = "page_id long, url string, html string, text string"
     got = extract_main_text(spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None)], schema)).collect()

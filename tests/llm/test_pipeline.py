@@ -29,6 +29,8 @@ def test_rows_are_judged_each_when_ids_are_missing_or_shared(spark, data_dir):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = pipeline.keep_one_of_near_duplicates(spark, docs, folder).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[3], rows[5]], key=str)
+    own = pipeline.keep_one_of_near_duplicates(spark, docs.withColumn("row_number", F.lit("own")), folder)
+    assert own.columns == ["doc_id", "text", "row_number"] and {r.row_number for r in own.collect()} == {"own"}
     leaked = spark.createDataFrame([*rows, (None, item), (1, item)], docs.schema)
     kept = pipeline.drop_contaminated(spark, leaked, folder).collect()
     assert sorted(map(tuple, kept), key=str) == sorted(rows, key=str)

@@ -44,7 +44,7 @@ def test_like_all_pairs(documents):
         assert r.fingerprint != "0" * 16 or r.component_id == least[next(i for i in prints if not prints[i])]
 
 
-@pytest.mark.parametrize("paired", [32, 2])
+@pytest.mark.parametrize("paired", [32, 2, 1])
 @pytest.mark.parametrize("distance", [1, 2])
 def test_links_connect_all_near_prints(spark, monkeypatch, paired, distance):
     monkeypatch.setattr(simhash, "PAIRED", paired)
@@ -55,7 +55,8 @@ def test_links_connect_all_near_prints(spark, monkeypatch, paired, distance):
             prints.add(x)
             for _ in range(r.randint(1, 3)):
                 x ^= 1 << r.randrange(64)
-    prints = dict(enumerate(sorted(prints)))
+    prints |= {0b0011, 0b0001, 0b0000, 0b0100}
+    prints = dict(enumerate(sorted(prints, key=lambda x: x ^ 0b0001)))
     table = spark.createDataFrame([(i, p - (p >> 63 << 64)) for i, p in prints.items()], "first_id long, fingerprint long")
     links = simhash.near_links(table, distance)
     assert all((prints[a] ^ prints[b]).bit_count() <= distance for a, b in links.collect())
