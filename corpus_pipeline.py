@@ -21,21 +21,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with a ``row_number`` of its own for each row, as a doc_id
-    can be missing or shared."""
-    return stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    """Each row of ``docs`` as the struct ``row``, stored with a ``row_number`` of its
+    own, as a doc_id can be missing or shared."""
+    return stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_number")), "numbered-documents")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near-duplicates: that with the smallest doc_id, or
     one without a doc_id if none has any."""
     rows = numbered(docs)
-    found = simhash.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text")).select(
+    found = simhash.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "row.text")).select(
         F.col("doc_id").alias("row_number"), "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")
-    firsts = found.join(rows.select("row_number", "doc_id"), "row_number").groupBy("component_id").agg(
+    firsts = found.join(rows.select("row_number", "row.doc_id"), "row_number").groupBy("component_id").agg(
         F.min(order).alias("first")).select("first.row_number")
-    return rows.join(firsts, "row_number", "left_semi").select(docs.columns)
+    return rows.join(firsts, "row_number", "left_semi").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,9 +55,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Documents that share no 10-word window with the benchmark."""
     rows = numbered(docs)
     found = decontaminate.find_contamination(
-        rows.select(F.col("row_number").alias("doc_id"), "text"), queries.table(spark, folder, "benchmark"))
+        rows.select(F.col("row_number").alias("doc_id"), "row.text"), queries.table(spark, folder, "benchmark"))
     found = found.where("contaminated").select(F.col("doc_id").alias("row_number"))
-    return rows.join(found, "row_number", "left_anti").select(docs.columns)
+    return rows.join(found, "row_number", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
