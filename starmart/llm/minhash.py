@@ -24,8 +24,8 @@ from starmart.llm.workspace import for_python, join_counted, stored
 #: four fifths of their shingles miss each other in all 32 bands once in 20 million.
 COORDINATES, ROWS = 128, 4
 BANDS = COORDINATES // ROWS
-#: Sets of a bucket that are all compared with each other.
-PAIRED = 32
+#: Sets of a bucket that all others are compared with, first and if they are still unconnected.
+HUBS, PAIRED = 3, 32
 #: Bytes of a text whose words are hashed at once.
 SLICE = 1 << 20
 SPACE = re.compile(rb"[ \t-\r]")
@@ -131,43 +131,46 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(both.where(100 * shared >= percent * (F.col("sizes") - shared)).select("a", "b"), "links")
 
 
+def _linked(links: DataFrame | None, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``links`` and those found among the pairs (one, far), each taken once."""
+    pairs = pairs.where("one.node <> far.node").select(F.least("one", "far").alias("one"), F.greatest("one", "far").alias("other"))
+    new = confirmed(pairs, sets, percent)
+    return new if links is None else links.unionByName(new)
+
+
 def linked_nodes(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Map each linked node of ``nodes`` (one: node and size, bands) to the smallest
     node of its component.
 
-    Sets meet in buckets of equal bands.  Buckets of up to ``PAIRED`` sets are
-    compared in pairs.  In a fuller one all are compared with its first set, and then
-    with each of those still unconnected with it.  Where these are more than
-    ``PAIRED`` too, the bucket is split by two further bands for each set and the
-    parts are treated alike, so no link hangs on the size of a bucket.
+    Sets meet in buckets of equal bands.  In each bucket all are compared with a few
+    of them, the same in most buckets of a large group, which connects nearly all
+    that belong together.  Those still unconnected with the first are then compared
+    with all others that they aren't connected with.  Where they are more than
+    ``PAIRED``, the bucket is split by two further bands for each set and the parts
+    are treated alike.  So no link hangs on the size of a bucket.
     """
     keys, sets, links = nodes.select("one", F.posexplode("bands").alias("band", "key")), None, None
+    least = [F.min(F.struct(F.xxhash64(F.lit(i), "one.node"), "one")).getField("one") for i in range(HUBS)]
     while True:
-        shared = stored(keys.groupBy("key").agg(F.count("*").alias("n"), F.min("one").alias("first")).where("n > 1"), "buckets")
+        shared = stored(keys.groupBy("key").agg(F.count("*").alias("n"), F.array(*least).alias("hubs")).where("n > 1"), "buckets")
         met = stored(join_counted(keys, shared, ["key"], "one"), "bucket-members")
         if sets is None:
             told = met.select(F.col("one.node").alias("node")).distinct()
             sets = stored(shingle_sets(texts.join(told, "node", "left_semi"), words), "candidate-sets")
-        few, many = met.where(F.col("n") <= PAIRED), met.where(F.col("n") > PAIRED)
-        pairs = few.select("key", "one").join(few.select("key", F.col("one").alias("other")), "key").where("one.node < other.node")
-        stars = many.where("first.node < one.node").select(F.col("first").alias("one"), F.col("one").alias("other"))
-        new = confirmed(pairs.select("one", "other").unionByName(stars), sets, percent)
-        links = new if links is None else links.unionByName(new)
+        links = _linked(links, met.select("one", F.explode("hubs").alias("far")), sets, percent)
         found = components(links)
-        if many.isEmpty():
-            return found
 
-        named = stored(many.join(found, F.col("one.node") == found["node"], "left").select(
-            "key", "band", "one", "n", "first", F.coalesce("component", "one.node").alias("part")), "full-buckets")
-        firsts = named.where("one.node = first.node").select("key", "n", F.col("part").alias("main"))
+        named = stored(met.join(found, F.col("one.node") == found["node"], "left").select(
+            "key", "band", "one", "n", F.col("hubs")[0].alias("first"), F.coalesce("component", "one.node").alias("part")), "named-members")
+        firsts = stored(named.where("one.node = first.node").select("key", "n", F.col("part").alias("main")), "first-members")
         outside = stored(join_counted(named.select("key", "band", "one", "part"), firsts, ["key"], "one").where("part <> main"), "unconnected")
         counts = stored(outside.groupBy("key").agg(F.count("*").alias("n"), F.first("n").alias("members")), "unconnected-counts")
+        if counts.isEmpty():
+            return found
         lists = stored(join_counted(outside.select("key", "one", "part"), counts.where(F.col("n") <= PAIRED), ["key"], "one").groupBy("key").agg(
             F.first("members").alias("n"), F.collect_list(F.struct("one", "part")).alias("others")), "unconnected-lists")
-        pairs = join_counted(named.select("key", "one", "part"), lists, ["key"], "one").select("one", "part", F.explode("others").alias("far"))
-        pairs = pairs.where("part <> far.part").select(
-            F.least("one", "far.one").alias("one"), F.greatest("one", "far.one").alias("other"))
-        links = links.unionByName(confirmed(pairs, sets, percent))
+        pairs = join_counted(named.select("key", "one", "part"), lists, ["key"], "one").select("one", "part", F.explode("others").alias("other"))
+        links = _linked(links, pairs.where("part <> other.part").select("one", F.col("other.one").alias("far")), sets, percent)
         crowds = counts.where(F.col("n") > PAIRED).select("key", F.col("members").alias("n"))
         if crowds.isEmpty():
             return components(links)

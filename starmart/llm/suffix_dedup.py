@@ -32,11 +32,11 @@ TEXTS = 2000
 SLICE = 1 << 19
 
 COLUMNS = ["doc", "tag", "at", "count", "group", "value"]
-SEGMENTS = "bucket int, doc array<long>, tag array<long>, at array<int>, count array<int>, `group` array<long>, value array<long>"
-OPEN_SEGMENTS = ("bucket int, doc array<long>, tag array<long>, at array<int>, count array<int>, `group` array<long>, "
+SEGMENTS = "bucket int, doc array<long>, tag array<int>, at array<int>, count array<int>, `group` array<long>, value array<long>"
+OPEN_SEGMENTS = ("bucket int, doc array<long>, tag array<int>, at array<int>, count array<int>, `group` array<long>, "
                  "sample array<int>, bytes array<binary>")
-FINDINGS = "home int, doc array<long>, tag array<long>, at array<int>, count array<int>, sure array<boolean>"
-CUT = ("home int, doc long, tag long, data binary, n_bytes long, n_removed long, n_spans long, "
+FINDINGS = "home int, doc array<long>, tag array<int>, at array<int>, count array<int>, sure array<boolean>"
+CUT = ("home int, doc long, tag int, data binary, n_bytes long, n_removed long, n_spans long, "
        "at array<int>, count array<int>, open_at array<int>")
 
 
@@ -120,7 +120,7 @@ def _joined(table: pa.Table, names: list[str]) -> dict[str, np.ndarray]:
     return {k: table[k].combine_chunks().flatten().to_numpy(zero_copy_only=False) for k in names}
 
 
-_KINDS = {"doc": pa.int64(), "tag": pa.int64(), "at": pa.int32(), "count": pa.int32()}
+_KINDS = {"doc": pa.int64(), "tag": pa.int32(), "at": pa.int32(), "count": pa.int32()}
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, int, np.ndarray]]]]:
@@ -279,7 +279,7 @@ def _settle(texts: DataFrame, findings: DataFrame, width: int) -> DataFrame:
             else:
                 out.append((home, doc, tag, data, len(data), None, None, at[sure], count[sure], at[~sure]))
         lists, number = pa.list_(pa.int32()), pa.int64()
-        kinds = [pa.int32(), number, number, pa.binary(), number, number, number, lists, lists, lists]
+        kinds = [pa.int32(), number, pa.int32(), pa.binary(), number, number, number, lists, lists, lists]
         names = [column.split()[0] for column in CUT.split(", ")]
         columns = [pa.array(x, kind) for x, kind in zip(zip(*out) if out else [[]] * len(kinds), kinds)]
         return pa.table([texts["row"], *columns], names=["row", *names])
@@ -305,7 +305,7 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
         F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     total = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     tasks = int(total // BUCKET_BYTES) + 1
-    texts = texts.withColumn("tag", F.xxhash64("data")).withColumn(
+    texts = texts.withColumn("tag", F.shiftright(F.xxhash64("data"), 32).cast("int")).withColumn(
         "home", F.pmod(F.col("doc").bitwiseXOR(F.col("tag")), F.lit(tasks)).cast("int"))
 
     found = _compare(_collect(texts.select("doc", "tag", "data"), width, tasks), tasks)
