@@ -407,8 +407,9 @@ FROM orders_table o JOIN dim_store_details s ON o.store_code = s.store_code GROU
 """
 
 REPEAT_BUYERS_BY_COUNTRY_SQL = """
-WITH per AS (SELECT u.country_code, o.user_uuid, sum(count(*)) OVER (PARTITION BY o.user_uuid) AS n
-             FROM orders_table o JOIN dim_users u ON o.user_uuid = u.user_uuid GROUP BY ALL)
+WITH listed AS (SELECT u.country_code, o.user_uuid, count(*) AS n
+                FROM orders_table o JOIN dim_users u ON o.user_uuid = u.user_uuid GROUP BY ALL),
+per AS (SELECT country_code, sum(n) OVER (PARTITION BY user_uuid) AS n FROM listed)
 SELECT country_code, count(*)::BIGINT AS buyers, count(*) FILTER (WHERE n >= 2)::BIGINT AS repeat_buyers,
        (count(*) FILTER (WHERE n >= 2) / count(*))::DOUBLE AS repeat_share
 FROM per GROUP BY country_code
