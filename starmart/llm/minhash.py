@@ -9,7 +9,8 @@ coordinate about as often as they share shingles, and most sets need few rounds.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components
-from starmart.llm.workspace import for_python, join_counted, stored
+from starmart.llm.workspace import for_python, join_counted, join_salted, stored
 
 #: Coordinates of a sketch, and how many of them form a band.  Sets that share
 #: four fifths of their shingles miss each other in all 32 bands once in 20 million.
 COORDINATES, ROWS = 128, 4
 BANDS = COORDINATES // ROWS
-#: Sets of a bucket that all others are compared with, first and if they are still unconnected.
-HUBS, PAIRED = 3, 32
+#: Sets of a bucket that all others are compared with first.
+HUBS = 3
+#: Sets on either side of a block of sketches, and shingles of the texts that are compared together.
+SPAN, PLACE = 4096, 1 << 17
 #: Bytes of a text whose words are hashed at once.
 SLICE = 1 << 20
 SPACE = re.compile(rb"[ \t-\r]")
@@ -80,104 +83,148 @@ def bands(sketch: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _lists(rows: list[np.ndarray]) -> pa.Array:
-    edges = np.cumsum([0, *map(len, rows)])
-    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate(rows).view(np.int64)))
+def _lists(rows: np.ndarray) -> pa.Array:
+    edges = np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(edges), pa.array(rows.ravel()))
 
 
 def sketched(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, text, n_shingles, ``content`` (a digest of the set of shingles) and
-    ``bands`` of each row of ``docs`` (doc_id, text)."""
+    """doc_id, text, n_shingles, ``content`` (a digest of the set of shingles), ``bands``
+    and ``sketch`` (a byte of each coordinate) of each row of ``docs`` (doc_id, text)."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
                 sets = [shingles(t or b"", words) for t in rows.column(1).to_pylist()]
+                found = sketches(sets)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), rows.column(1), pa.array(map(len, sets), pa.int64()),
-                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                     _lists(list(bands(sketches(sets))))],
-                    ["doc_id", "text", "n_shingles", "content", "bands"])
+                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), _lists(bands(found)),
+                     pa.array([s.tobytes() for s in (found >> np.uint64(20)).astype(np.uint8)], pa.binary())],
+                    ["doc_id", "text", "n_shingles", "content", "bands", "sketch"])
 
     return for_python(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))).mapInArrow(
-        each, "doc_id long, text binary, n_shingles long, content binary, bands array<long>")
+        each, "doc_id long, text binary, n_shingles long, content binary, bands array<long>, sketch binary")
 
 
-def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
-    """node and all ``shingles`` of each row of ``texts`` (node, text)."""
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                sets = [shingles(t, words) for t in rows.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([rows.column(0), _lists(sets)], ["node", "shingles"])
-
-    return for_python(texts.select("node", "text")).mapInArrow(each, "node long, shingles array<long>")
-
+def _in_blocks(rows: DataFrame, order: list[str], each: Callable, schema: str) -> DataFrame:
+    """``each`` over the rows of every ``block``, which follow one another in the given order."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return for_python(rows.repartition(parts, "block").sortWithinPartitions("block", *order)).mapInArrow(each, schema)
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The links (a, b) among ``pairs`` of (node, size): those that share at least
-    ``percent`` of their union."""
-    sizes = [F.col("one.size"), F.col("other.size")]
-    near = stored(pairs.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes)).select(
-        F.col("one.node").alias("a"), F.col("other.node").alias("b"), sum(sizes).alias("sizes")).distinct(), "pairs")
 
-    def own(of: str) -> DataFrame:
-        return stored(near.groupBy(of).agg(F.count("*").alias("n")).join(sets, F.col(of) == sets["node"]).select(
-            of, "n", F.col("shingles").alias(f"set_{of}")), "compared-sets")
+def confirmed(pairs: DataFrame, texts: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
+    """The links among ``pairs`` (a, b): those that share at least ``percent`` of their union.
 
-    both = join_counted(join_counted(near, own("a"), ["a"], "b").drop("n"), own("b"), ["b"], "a")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return stored(both.where(100 * shared >= percent * (F.col("sizes") - shared)).select("a", "b"), "links")
+    Pairs between the same two ``places`` (node, place) are compared together, so that
+    a text travels once for all of them and not once for each pair.
+    """
+    for of, other in ("a", "b"), ("b", "a"):
+        pairs = join_salted(pairs, places.select(F.col("node").alias(of), F.col("place").alias(f"place_{of}")), [of], other)
+    pairs = stored(pairs.select(F.xxhash64("place_a", "place_b").alias("block"), "a", "b"), "pairs")
+    wanted = pairs.select("block", F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node")
+    rows = pairs.withColumn("text", F.lit(None).cast("binary")).unionByName(
+        wanted.select("block", F.col("node").alias("a"), F.lit(None).cast("long").alias("b"), "text"))
 
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, sets = None, {}
+        for batch in batches:
+            links = []
+            for block, a, b, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if block != current:
+                    current, sets = block, {}
+                if b is None:
+                    sets[a] = shingles(text, words)
+                    continue
+                both = np.concatenate((sets[a], sets[b]))
+                both.sort()
+                shared = np.count_nonzero(both[1:] == both[:-1])
+                if 100 * shared >= percent * (len(both) - shared):
+                    links.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return stored(_in_blocks(rows, ["b", "a"], each, "a long, b long"), "links")
+
+
+def alike(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a listed and another row of one block whose sketches agree about
+    as often as those of linked sets do, or more; each in the first band that it shares.
+
+    ``rows``: block, other (false for listed rows), node, size, part, band, bands, sketch.
+    """
+    share = percent / 100
+    least = COORDINATES * share - 6 * (COORDINATES * share * (1 - share)) ** 0.5
 
-def _linked(links: DataFrame | None, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``links`` and those found among the pairs (one, far), each taken once."""
-    pairs = pairs.where("one.node <> far.node").select(F.least("one", "far").alias("one"), F.greatest("one", "far").alias("other"))
-    new = confirmed(pairs, sets, percent)
-    return new if links is None else links.unionByName(new)
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, listed = None, []
+        for batch in batches:
+            block, other, node, size, part, band = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
+            keys = batch.column(6).flatten().to_numpy().reshape(-1, BANDS)
+            sketch = np.frombuffer(b"".join(batch.column(7).to_pylist()), np.uint8).reshape(-1, COORDINATES)
+            edges = np.flatnonzero((block[1:] != block[:-1]) | (other[1:] != other[:-1])) + 1
+            found = [np.zeros((2, 0), np.int64)]
+            for start, end in pairwise([0, *edges.tolist(), len(block)]):
+                if block[start] != current:
+                    current, listed = block[start], []
+                run = slice(start, end)
+                if not other[start]:
+                    listed += zip(node[run], size[run], part[run], keys[run].copy(), sketch[run].copy())
+                    continue
+                for one, length, own, its_keys, its_sketch in listed:
+                    near = start + np.flatnonzero((part[run] != own) & (
+                        100 * np.minimum(size[run], length) >= percent * np.maximum(size[run], length)))
+                    near = near[np.count_nonzero(sketch[near] == its_sketch, axis=1) >= least]
+                    near = near[(keys[near] == its_keys).argmax(axis=1) == band[start]]
+                    found.append(np.stack((np.minimum(node[near], one), np.maximum(node[near], one))))
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found, axis=1))), ["a", "b"])
+
+    columns = rows.select("block", "other", "node", "size", "part", "band", "bands", "sketch")
+    return _in_blocks(columns, ["other"], each, "a long, b long").distinct()
 
 
 def linked_nodes(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Map each linked node of ``nodes`` (one: node and size, bands) to the smallest
+    """Map each linked node of ``nodes`` (node, size, bands, sketch) to the smallest
     node of its component.
 
     Sets meet in buckets of equal bands.  In each bucket all are compared with a few
-    of them, the same in most buckets of a large group, which connects nearly all
-    that belong together.  Those still unconnected with the first are then compared
-    with all others that they aren't connected with.  Where they are more than
-    ``PAIRED``, the bucket is split by two further bands for each set and the parts
-    are treated alike.  So no link hangs on the size of a bucket.
+    of them, the same in most buckets of a large group, which connects most that
+    belong together.  Those still unconnected with the first are then held against all
+    others of the bucket, by sketch and then in full.  Large buckets are cut into
+    blocks of ``SPAN`` by ``SPAN`` sets, so no link hangs on the size of a bucket.
     """
-    keys, sets, links = nodes.select("one", F.posexplode("bands").alias("band", "key")), None, None
-    least = [F.min(F.struct(F.xxhash64(F.lit(i), "one.node"), "one")).getField("one") for i in range(HUBS)]
-    while True:
-        shared = stored(keys.groupBy("key").agg(F.count("*").alias("n"), F.array(*least).alias("hubs")).where("n > 1"), "buckets")
-        met = stored(join_counted(keys, shared, ["key"], "one"), "bucket-members")
-        if sets is None:
-            told = met.select(F.col("one.node").alias("node")).distinct()
-            sets = stored(shingle_sets(texts.join(told, "node", "left_semi"), words), "candidate-sets")
-        links = _linked(links, met.select("one", F.explode("hubs").alias("far")), sets, percent)
-        found = components(links)
-
-        named = stored(met.join(found, F.col("one.node") == found["node"], "left").select(
-            "key", "band", "one", "n", F.col("hubs")[0].alias("first"), F.coalesce("component", "one.node").alias("part")), "named-members")
-        firsts = stored(named.where("one.node = first.node").select("key", "n", F.col("part").alias("main")), "first-members")
-        outside = stored(join_counted(named.select("key", "band", "one", "part"), firsts, ["key"], "one").where("part <> main"), "unconnected")
-        counts = stored(outside.groupBy("key").agg(F.count("*").alias("n"), F.first("n").alias("members")), "unconnected-counts")
-        if counts.isEmpty():
-            return found
-        lists = stored(join_counted(outside.select("key", "one", "part"), counts.where(F.col("n") <= PAIRED), ["key"], "one").groupBy("key").agg(
-            F.first("members").alias("n"), F.collect_list(F.struct("one", "part")).alias("others")), "unconnected-lists")
-        pairs = join_counted(named.select("key", "one", "part"), lists, ["key"], "one").select("one", "part", F.explode("others").alias("other"))
-        links = _linked(links, pairs.where("part <> other.part").select("one", F.col("other.one").alias("far")), sets, percent)
-        crowds = counts.where(F.col("n") > PAIRED).select("key", F.col("members").alias("n"))
-        if crowds.isEmpty():
-            return components(links)
-        left = join_counted(named.select("key", "band", "one"), crowds, ["key"], "one").join(
-            nodes.select("one", "bands"), "one").withColumn("step", F.explode(F.array(F.lit(1), F.lit(2))))
-        band = (F.col("band") + F.col("step")) % BANDS
-        keys = stored(left.select("one", band.alias("band"), F.xxhash64("key", F.get("bands", band)).alias("key")), "further-bands")
+    keys = nodes.select("node", "size", F.posexplode("bands").alias("band", "key"))
+    least = [F.min(F.struct(F.xxhash64(F.lit(i), "node").alias("rank"), "node", "size")) for i in range(HUBS)]
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("n"), F.array(*least).alias("hubs")).where("n > 1"), "buckets")
+    met = stored(join_counted(keys, shared, ["key"], "node"), "bucket-members")
+
+    homes = stored(met.groupBy("node", "size").agg(F.min(F.col("hubs")[0]).getField("node").alias("home")), "homes")
+    crowds = stored(homes.groupBy("home").agg(F.count("*").alias("n"), F.ceil(F.sum("size") / PLACE).alias("parts")), "home-sizes")
+    places = stored(join_counted(homes, crowds, ["home"], "node").select(
+        "node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("place")), "places")
+    texts = stored(texts.join(places, "node", "left_semi"), "candidate-texts")
+
+    hubs = met.select("node", "size", F.explode("hubs").alias("hub")).where("node <> hub.node").where(
+        100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
+    links = confirmed(hubs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct(),
+                      texts, places, words, percent)
+
+    named = stored(met.join(components(links), "node", "left").select(
+        "key", "band", "node", "size", "n", F.col("hubs")[0]["node"].alias("first"), F.coalesce("component", "node").alias("part")),
+        "named-members")
+    firsts = stored(named.where("node = first").select("key", "n", F.col("part").alias("main")), "first-members")
+    named = stored(join_counted(named.drop("n", "first"), firsts, ["key"], "node").drop("n"), "bucket-parts")
+    mixed = stored(named.groupBy("key").agg(F.count("*").alias("n"), F.count_if(F.col("part") != F.col("main")).alias("outside")).where("outside > 0"),
+                   "mixed-buckets")
+    rows = stored(join_counted(named, mixed, ["key"], "node").withColumns(
+        {"across": F.ceil(F.col("n") / SPAN), "down": F.ceil(F.col("outside") / SPAN)}), "mixed-members")
+
+    def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
+        return rows.withColumn(own, F.pmod(F.xxhash64("node"), own)).withColumn(every, F.explode(F.sequence(F.lit(1), every)))
+
+    rows = dealt(rows.where("part <> main"), "down", "across").withColumn("across", F.col("across") - 1).withColumn(
+        "other", F.lit(False)).unionByName(dealt(rows, "across", "down").withColumn("down", F.col("down") - 1).withColumn("other", F.lit(True)))
+    rows = rows.withColumn("block", F.xxhash64("key", "across", "down")).join(nodes.select("node", "bands", "sketch"), "node")
+    return components(links.unionByName(confirmed(alike(rows, percent), texts, places, words, percent)))
 
 
 def near_duplicates(docs: DataFrame, words: int = 2, percent: int = 80) -> DataFrame:
@@ -194,7 +241,7 @@ def near_duplicates(docs: DataFrame, words: int = 2, percent: int = 80) -> DataF
     groups = stored(rows.where("n_shingles > 0").groupBy("content").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("n")), "distinct-sets")
     nodes = stored(rows.join(groups.select("node"), F.col("row") == F.col("node"), "left_semi").select(
-        F.struct(F.col("row").alias("node"), F.col("n_shingles").alias("size")).alias("one"), "bands"), "nodes")
+        F.col("row").alias("node"), F.col("n_shingles").alias("size"), "bands", "sketch"), "nodes")
     found = groups.join(linked_nodes(nodes, rows.select(F.col("row").alias("node"), "text"), words, percent), "node", "left")
     found = found.withColumn("component", F.coalesce("component", "node"))
     firsts = found.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -30,10 +30,11 @@ def test_like_all_pairs(documents):
     assert sorted((tuple(r) for r in minhash.near_duplicates(documents).collect()), key=str) == groups(docs)
 
 
-@pytest.mark.parametrize("paired", [32, 2])
-def test_full_buckets_lose_no_link(spark, monkeypatch, paired):
+@pytest.mark.parametrize("span, place", [(4096, 1 << 17), (3, 200)])
+def test_full_buckets_lose_no_link(spark, monkeypatch, span, place):
     """Chains of made-up texts, each with a few words changed: neighbours are near, ends are not."""
-    monkeypatch.setattr(minhash, "PAIRED", paired)
+    monkeypatch.setattr(minhash, "SPAN", span)
+    monkeypatch.setattr(minhash, "PLACE", place)
     r, docs = random.Random(3), []
     for _ in range(6):
         text = [str(r.randrange(10 ** 6)) for _ in range(60)]
