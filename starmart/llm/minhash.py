@@ -28,7 +28,7 @@ BANDS = COORDINATES // ROWS
 #: Sets of a bucket that all others are compared with first.
 HUBS = 3
 #: Sets on either side of a block of sketches, and shingles of the texts that are compared together.
-SPAN, PLACE = 4096, 1 << 17
+SPAN, PLACE = 4096, 1 << 16
 #: Bytes of a text whose words are hashed at once.
 SLICE = 1 << 20
 SPACE = re.compile(rb"[ \t-\r]")
@@ -193,9 +193,11 @@ def linked_nodes(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -
     blocks of ``SPAN`` by ``SPAN`` sets, so no link hangs on the size of a bucket.
     """
     keys = nodes.select("node", "size", F.posexplode("bands").alias("band", "key"))
-    least = [F.min(F.struct(F.xxhash64(F.lit(i), "node").alias("rank"), "node", "size")) for i in range(HUBS)]
-    shared = stored(keys.groupBy("key").agg(F.count("*").alias("n"), F.array(*least).alias("hubs")).where("n > 1"), "buckets")
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     met = stored(join_counted(keys, shared, ["key"], "node"), "bucket-members")
+    least = [F.min(F.struct(F.xxhash64(F.lit(i), "node").alias("rank"), "node", "size")) for i in range(HUBS)]
+    hubs = stored(met.groupBy("key").agg(F.count("*").alias("n"), F.array(*least).alias("hubs")), "bucket-hubs")
+    met = stored(join_counted(met.drop("n"), hubs, ["key"], "node"), "members-and-hubs")
 
     homes = stored(met.groupBy("node", "size").agg(F.min(F.col("hubs")[0]).getField("node").alias("home")), "homes")
     crowds = stored(homes.groupBy("home").agg(F.count("*").alias("n"), F.ceil(F.sum("size") / PLACE).alias("parts")), "home-sizes")
@@ -208,7 +210,8 @@ def linked_nodes(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -
     links = confirmed(hubs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct(),
                       texts, places, words, percent)
 
-    named = stored(met.join(components(links), "node", "left").select(
+    found = components(links)
+    named = stored(met.join(found, "node", "left").select(
         "key", "band", "node", "size", "n", F.col("hubs")[0]["node"].alias("first"), F.coalesce("component", "node").alias("part")),
         "named-members")
     firsts = stored(named.where("node = first").select("key", "n", F.col("part").alias("main")), "first-members")
@@ -224,7 +227,8 @@ def linked_nodes(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -
     rows = dealt(rows.where("part <> main"), "down", "across").withColumn("across", F.col("across") - 1).withColumn(
         "other", F.lit(False)).unionByName(dealt(rows, "across", "down").withColumn("down", F.col("down") - 1).withColumn("other", F.lit(True)))
     rows = rows.withColumn("block", F.xxhash64("key", "across", "down")).join(nodes.select("node", "bands", "sketch"), "node")
-    return components(links.unionByName(confirmed(alike(rows, percent), texts, places, words, percent)))
+    further = confirmed(alike(rows, percent), texts, places, words, percent)
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(further))
 
 
 def near_duplicates(docs: DataFrame, words: int = 2, percent: int = 80) -> DataFrame:

@@ -30,7 +30,7 @@ def test_like_all_pairs(documents):
     assert sorted((tuple(r) for r in minhash.near_duplicates(documents).collect()), key=str) == groups(docs)
 
 
-@pytest.mark.parametrize("span, place", [(4096, 1 << 17), (3, 200)])
+@pytest.mark.parametrize("span, place", [(4096, 1 << 16), (3, 200)])
 def test_full_buckets_lose_no_link(spark, monkeypatch, span, place):
     """Chains of made-up texts, each with a few words changed: neighbours are near, ends are not."""
     monkeypatch.setattr(minhash, "SPAN", span)
