@@ -2,10 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.workspace import join_salted, stored
+from starmart.llm.workspace import for_python, join_salted, stored
+
+#: Links that one task may hold: some 100 MB while it works on them.
+TASK_LINKS = 1 << 20
+
+
+def least_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the links ``a`` to ``b`` and the smallest node that each is connected with."""
+    nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+    least = np.arange(len(nodes))
+    while True:
+        left, right = least[ends[:len(a)]], least[ends[len(a):]]
+        apart = left != right
+        if not apart.any():
+            return nodes, nodes[least]
+        left, right = left[apart], right[apart]
+        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
+        while (least[least] != least).any():
+            least = least[least]
+
+
+def _joined_within_tasks(edges: DataFrame, tasks: int) -> DataFrame:
+    """Fewer edges that connect the same nodes: each task turns its own into stars."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[column.to_numpy() for column in batch.columns] for batch in batches]
+        if parts:
+            nodes, least = least_connected(*map(np.concatenate, zip(*parts)))
+            others = nodes != least
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[others]), pa.array(least[others])], ["node", "other"])
+
+    return for_python(edges.repartition(tasks, "node", "other")).mapInArrow(each, "node long, other long")
 
 
 def _to_least(pairs: DataFrame) -> DataFrame:
@@ -17,15 +51,21 @@ def _to_least(pairs: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """Map each node of ``links`` (a, b) to the smallest node it is connected with.
 
-    Every round first hangs each node's larger neighbours, then its smaller ones,
+    Tasks of about ``TASK_LINKS`` links first join what is connected within each.
+    If one such task holds all links, that is the result.  Otherwise rounds follow:
+    every round first hangs each node's larger neighbours, then its smaller ones,
     on the least node in reach; the edges end as stars around each component's
-    smallest node.  No task sees a whole component.  Returns node and component;
-    nodes without links to others are absent.
+    smallest node.  No task sees more links than that, however large a component.
+    Returns node and component; nodes without links to others are absent.
     """
-    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-                   .distinct(), "edges")
+    edges = stored(links.where("a <> b").select(F.greatest("a", "b").cast("long").alias("node"),
+                                                F.least("a", "b").cast("long").alias("other")), "links")
+    tasks = max(1, -(-edges.count() // TASK_LINKS))
+    edges = stored(_joined_within_tasks(edges, tasks), "edges")
+    if tasks == 1:
+        return edges.select("node", F.col("other").alias("component"))
     mark = lambda e: tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first())
-    before = mark(edges)
+    before = None
     while True:
         ways = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         high = (_to_least(ways).where("other > node")

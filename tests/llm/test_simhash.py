@@ -6,6 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from starmart.llm import simhash
+from starmart.llm import components as components_of
 from starmart.llm.components import components
 
 
@@ -65,7 +66,9 @@ def test_links_connect_all_near_prints(spark, monkeypatch, paired, distance):
     assert {n: found.get(n, n) for n in prints} == least
 
 
-def test_components_of_chains_stars_and_nothing(spark):
+@pytest.mark.parametrize("most", [1 << 20, 40])
+def test_components_of_chains_stars_and_nothing(spark, monkeypatch, most):
+    monkeypatch.setattr(components_of, "TASK_LINKS", most)
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(7, i) for i in range(1000, 1100)] + [(3, 1050), (5, 5)]
     got = {r.node: r.component for r in components(spark.createDataFrame(chain + star + chain, "a long, b long")).collect()}
