@@ -183,8 +183,8 @@ def alike(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def linked_nodes(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Map each linked node of ``nodes`` (node, size, bands, sketch) to the smallest
-    node of its component.
+    """Map each linked node of ``nodes`` (node, size, bands) to the smallest node of
+    its component.  ``texts`` has node, text, bands and sketch.
 
     Sets meet in buckets of equal bands.  In each bucket all are compared with a few
     of them, the same in most buckets of a large group, which connects most that
@@ -203,7 +203,8 @@ def linked_nodes(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -
     crowds = stored(homes.groupBy("home").agg(F.count("*").alias("n"), F.ceil(F.sum("size") / PLACE).alias("parts")), "home-sizes")
     places = stored(join_counted(homes, crowds, ["home"], "node").select(
         "node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("place")), "places")
-    texts = stored(texts.join(places, "node", "left_semi"), "candidate-texts")
+    candidates = stored(texts.join(places, "node", "left_semi"), "candidates")
+    texts = candidates.select("node", "text")
 
     hubs = met.select("node", "size", F.explode("hubs").alias("hub")).where("node <> hub.node").where(
         100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
@@ -226,7 +227,7 @@ def linked_nodes(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -
 
     rows = dealt(rows.where("part <> main"), "down", "across").withColumn("across", F.col("across") - 1).withColumn(
         "other", F.lit(False)).unionByName(dealt(rows, "across", "down").withColumn("down", F.col("down") - 1).withColumn("other", F.lit(True)))
-    rows = rows.withColumn("block", F.xxhash64("key", "across", "down")).join(nodes.select("node", "bands", "sketch"), "node")
+    rows = rows.withColumn("block", F.xxhash64("key", "across", "down")).join(candidates.select("node", "bands", "sketch"), "node")
     further = confirmed(alike(rows, percent), texts, places, words, percent)
     return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(further))
 
@@ -245,8 +246,9 @@ def near_duplicates(docs: DataFrame, words: int = 2, percent: int = 80) -> DataF
     groups = stored(rows.where("n_shingles > 0").groupBy("content").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("n")), "distinct-sets")
     nodes = stored(rows.join(groups.select("node"), F.col("row") == F.col("node"), "left_semi").select(
-        F.col("row").alias("node"), F.col("n_shingles").alias("size"), "bands", "sketch"), "nodes")
-    found = groups.join(linked_nodes(nodes, rows.select(F.col("row").alias("node"), "text"), words, percent), "node", "left")
+        F.col("row").alias("node"), F.col("n_shingles").alias("size"), "bands"), "nodes")
+    texts = rows.select(F.col("row").alias("node"), "text", "bands", "sketch")
+    found = groups.join(linked_nodes(nodes, texts, words, percent), "node", "left")
     found = found.withColumn("component", F.coalesce("component", "node"))
     firsts = found.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = stored(found.join(firsts, "component").select("content", "n", "component_id"), "components")
