@@ -40,6 +40,8 @@ from starmart.functions.validate import (
     is_email,
     is_uuid,
     is_phone,
+    packed_key,
+    unpacked_key,
     validate_email,
     validate_phone,
 )
@@ -52,10 +54,10 @@ from starmart.functions.classify import (
 __all__ = [
     "availability_flag", "canonical_uuid", "coerce_numeric", "null_sentinels", "digits_without_leading_zeros",
     "fix_typos", "format_duration", "format_duration_compat", "is_email",
-    "is_phone", "is_uuid", "normalize_identifier", "normalize_phone", "null_tokens",
+    "is_phone", "is_uuid", "normalize_identifier", "normalize_phone", "null_tokens", "packed_key",
     "parse_decimal_double", "parse_mixed_dates", "parse_price",
     "repair_integer", "round_money", "sale_date", "sale_instant",
-    "sales_channel", "strip_leading_zeros", "time_between", "timestamp_from_parts", "wall_clock_millis", "trim_blanks", "validate_email",
+    "sales_channel", "strip_leading_zeros", "time_between", "timestamp_from_parts", "wall_clock_millis", "trim_blanks", "unpacked_key", "validate_email",
     "validate_phone", "weight_class", "weight_to_kg", "weight_to_kg_compat",
     "whole_number",
 ]

@@ -330,19 +330,26 @@ def approx_top_products_by_units(star: Star, min_share: float = 0.01) -> DataFra
 
 def sales_wide_table(star: Star) -> DataFrame:
     """Every fact row with its date, user, card, store and product
-    attributes and line revenue (left joins: unmatched dimensions are NULL)."""
-    d = star.dim_date_times.select("date_uuid", "year", "month", "day", "timestamp", "time_period")
-    u = star.dim_users.select("user_uuid", F.col("country_code").alias("user_country"))
-    c = star.dim_card_details.select("card_number", "card_provider")
-    s = star.dim_store_details.select("store_code", "store_type",
-                                      F.col("country_code").alias("store_country"))
-    p = star.dim_products.select("product_code", "category", "price_gbp")
+    attributes and line revenue (left joins: unmatched dimensions are NULL).
+
+    Rows travel with packed keys and gain the widest attributes, those of the
+    date, last.  They are then dealt by year, ready to be written that way.
+    """
+    packed = ("date_uuid", "user_uuid", "card_number")
+    dims = {
+        "product_code": star.dim_products.select("product_code", "category", "price_gbp"),
+        "store_code": star.dim_store_details.select(
+            "store_code", "store_type", F.col("country_code").alias("store_country")),
+        "user_uuid": star.dim_users.select("user_uuid", F.col("country_code").alias("user_country")),
+        "card_number": star.dim_card_details.select("card_number", "card_provider"),
+        "date_uuid": star.dim_date_times.select("date_uuid", "year", "month", "day", "timestamp", "time_period"),
+    }
     fact_cols = ["date_uuid", "user_uuid", "card_number", "store_code", "product_code",
                  "product_quantity"]
-    wide = star.orders_table
-    for dim, key in ((d, "date_uuid"), (u, "user_uuid"), (c, "card_number"), (s, "store_code"),
-                     (p, "product_code")):
-        wide = left_join(wide, dim, key)
+    wide = star.orders_table.select(fact_cols).withColumns({c: sf.packed_key(c) for c in packed})
+    for key, dim in dims.items():
+        wide = left_join(wide, dim.withColumn(key, sf.packed_key(key)) if key in packed else dim, key)
+    wide = wide.hint("rebalance", F.col("year")).withColumns({c: sf.unpacked_key(c) for c in packed})
     return wide.select(*fact_cols, "year", "month", "day", "timestamp", "time_period",
                        "user_country", "card_provider", "store_type", "store_country",
                        "category", "price_gbp", line_revenue().alias("revenue"))

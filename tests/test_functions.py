@@ -135,6 +135,16 @@ def test_sales_channel(spark):
     assert got == ["Web", "Offline", "Offline", "Offline"]
 
 
+def test_packed_keys_are_short_and_give_back_the_text(spark):
+    uuid = "0a1b2c3d-4e5f-6071-8293-a4b5c6d7e8f9"
+    values = [uuid, "4000115961739", "40001159617390", "7", "9" * 30, "9" * 31, "1" * 32, "0", "07", "", " 7", "7\n",
+              uuid.upper(), uuid.replace("-", ""), "é", "\x00", "sixteen letters.", None]
+    packed = apply(spark, sf.packed_key, values)
+    assert [len(p) for p in packed[:5]] == [16, 7, 7, 1, 15]
+    assert len({bytes(p) for p in packed[:-1]}) == len(values) - 1
+    assert apply(spark, lambda c: sf.unpacked_key(sf.packed_key(c)), values) == values
+
+
 def test_null_tokens(spark):
     from starmart.schema import CSV_NULL_TOKENS
     got = apply(spark, lambda c: sf.null_tokens(c, CSV_NULL_TOKENS), ["NULL", " NULL", "nan", "x", ""])

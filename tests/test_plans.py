@@ -100,3 +100,14 @@ def test_key_audit_reads_each_table_once(spark, data_dir):
     audit = quality.constraint_audit(Star.from_sources(spark, f"{data_dir}/sf0.001"))
     plan = audit._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parquet") == 6
+
+
+def test_wide_table_rows_travel_with_packed_keys(spark):
+    from golden import golden_star
+    from starmart.plans.insights import sales_wide_table
+
+    plan = sales_wide_table(golden_star(spark))._jdf.queryExecution().analyzed()
+    while "Rebalance" not in plan.nodeName():
+        plan = plan.children().head()
+    types = dict(field.split(":", 1) for field in re.findall(r"\w+:\w+", plan.schema().simpleString()))
+    assert [types[c] for c in ("date_uuid", "user_uuid", "card_number")] == ["binary"] * 3
