@@ -1,7 +1,9 @@
 """Documents, calls and weights that must not be lost silently; all made up for the tests."""
 
 import json
+import time
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmart import functions as sf
@@ -55,6 +57,10 @@ def test_a_stopped_fetch_goes_on_with_unanswered_ids(spark, tmp_path):
     def api(run, stops):
         def fetch(store_id):
             if stops and store_id % 4 == 3:
+                # Not before another task has stored its calls.
+                until = time.time() + 60
+                while time.time() < until and not any(pq.read_metadata(f).num_rows for f in (tmp_path / "log").glob("part-*")):
+                    time.sleep(0.1)
                 raise Stopped
             name = asked / f"{run}-{store_id}"
             first = not name.exists()
