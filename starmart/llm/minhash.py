@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components
-from starmart.llm.workspace import for_python, join_counted, join_salted, stored
+from starmart.llm.workspace import among, for_python, join_counted, join_salted, stored
 
 #: Coordinates of a sketch, and how many of them form a band.  Sets that share
 #: four fifths of their shingles miss each other in all 32 bands once in 20 million.
@@ -29,6 +29,8 @@ BANDS = COORDINATES // ROWS
 HUBS = 3
 #: Sets on either side of a block of sketches, and shingles of the texts that are compared together.
 SPAN, PLACE = 4096, 1 << 16
+#: Shingles of all sets on one side of a block of sketches.
+ROOM = 1 << 22
 #: Bytes of a text whose words are hashed at once.
 SLICE = 1 << 20
 SPACE = re.compile(rb"[ \t-\r]")
@@ -146,21 +148,34 @@ def confirmed(pairs: DataFrame, texts: DataFrame, places: DataFrame, words: int,
     return stored(_in_blocks(rows, ["b", "a"], each, "a long, b long"), "links")
 
 
+def marked(texts: DataFrame, words: int) -> DataFrame:
+    """node, sketch and ``marks`` (two bytes of each shingle) of each row of ``texts`` (node, text, sketch)."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = [shingles(text, words).astype(np.uint16).tobytes() for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(marks, pa.binary())], ["node", "sketch", "marks"])
+
+    return for_python(texts.select("node", "text", "sketch")).mapInArrow(each, "node long, sketch binary, marks binary")
+
+
 def alike(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of a listed and another row of one block whose sketches agree about
-    as often as those of linked sets do, or more; each in the first band that it shares.
+    """Pairs (a, b) of a listed and another row of one block that may be linked.
+
+    Their sketches agree about as often as those of linked sets do, or more, and enough
+    marks of one are found in the other.  Equal shingles have equal marks, so the marks
+    rule out no link, and they leave few other pairs.
 
-    ``rows``: block, other (false for listed rows), node, size, part, band, bands, sketch.
+    ``rows``: block, other (false for listed rows), node, size, part, sketch, marks.
     """
     share = percent / 100
     least = COORDINATES * share - 6 * (COORDINATES * share * (1 - share)) ** 0.5
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, listed = None, []
+        current, listed, present = None, [], np.zeros(1 << 16, bool)
         for batch in batches:
-            block, other, node, size, part, band = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
-            keys = batch.column(6).flatten().to_numpy().reshape(-1, BANDS)
-            sketch = np.frombuffer(b"".join(batch.column(7).to_pylist()), np.uint8).reshape(-1, COORDINATES)
+            block, other, node, size, part = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
+            sketch = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8).reshape(-1, COORDINATES)
+            marks = [np.frombuffer(m, np.uint16) for m in batch.column(6).to_pylist()]
             edges = np.flatnonzero((block[1:] != block[:-1]) | (other[1:] != other[:-1])) + 1
             found = [np.zeros((2, 0), np.int64)]
             for start, end in pairwise([0, *edges.tolist(), len(block)]):
@@ -168,31 +183,37 @@ def alike(rows: DataFrame, percent: int) -> DataFrame:
                     current, listed = block[start], []
                 run = slice(start, end)
                 if not other[start]:
-                    listed += zip(node[run], size[run], part[run], keys[run].copy(), sketch[run].copy())
+                    listed += zip(node[run], size[run], part[run], sketch[run].copy(), marks[run])
                     continue
-                for one, length, own, its_keys, its_sketch in listed:
+                for one, length, own, its_sketch, its_marks in listed:
                     near = start + np.flatnonzero((part[run] != own) & (
                         100 * np.minimum(size[run], length) >= percent * np.maximum(size[run], length)))
                     near = near[np.count_nonzero(sketch[near] == its_sketch, axis=1) >= least]
-                    near = near[(keys[near] == its_keys).argmax(axis=1) == band[start]]
+                    if not len(near):
+                        continue
+                    present[its_marks] = True
+                    starts = np.cumsum(size[near]) - size[near]
+                    shared = np.add.reduceat(present[np.concatenate([marks[i] for i in near])], starts, dtype=np.int64)
+                    present[its_marks] = False
+                    near = near[(100 + percent) * shared >= percent * (size[near] + length)]
                     found.append(np.stack((np.minimum(node[near], one), np.maximum(node[near], one))))
             yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found, axis=1))), ["a", "b"])
 
-    columns = rows.select("block", "other", "node", "size", "part", "band", "bands", "sketch")
+    columns = rows.select("block", "other", "node", "size", "part", "sketch", "marks")
     return _in_blocks(columns, ["other"], each, "a long, b long").distinct()
 
 
 def linked_nodes(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Map each linked node of ``nodes`` (node, size, bands) to the smallest node of
-    its component.  ``texts`` has node, text, bands and sketch.
+    its component.  ``texts`` has node, text and sketch.
 
     Sets meet in buckets of equal bands.  In each bucket all are compared with a few
     of them, the same in most buckets of a large group, which connects most that
     belong together.  Those still unconnected with the first are then held against all
-    others of the bucket, by sketch and then in full.  Large buckets are cut into
-    blocks of ``SPAN`` by ``SPAN`` sets, so no link hangs on the size of a bucket.
+    others of the bucket, by sketch and marks and then in full.  Large buckets are cut
+    into blocks of ``SPAN`` by ``SPAN`` sets, so no link hangs on the size of a bucket.
     """
-    keys = nodes.select("node", "size", F.posexplode("bands").alias("band", "key"))
+    keys = nodes.select("node", "size", F.explode("bands").alias("key"))
     shared = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
     met = stored(join_counted(keys, shared, ["key"], "node"), "bucket-members")
     least = [F.min(F.struct(F.xxhash64(F.lit(i), "node").alias("rank"), "node", "size")) for i in range(HUBS)]
@@ -203,7 +224,7 @@ def linked_nodes(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -
     crowds = stored(homes.groupBy("home").agg(F.count("*").alias("n"), F.ceil(F.sum("size") / PLACE).alias("parts")), "home-sizes")
     places = stored(join_counted(homes, crowds, ["home"], "node").select(
         "node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("place")), "places")
-    candidates = stored(texts.join(places, "node", "left_semi"), "candidates")
+    candidates = stored(among(texts, places, "node"), "candidates")
     texts = candidates.select("node", "text")
 
     hubs = met.select("node", "size", F.explode("hubs").alias("hub")).where("node <> hub.node").where(
@@ -213,21 +234,23 @@ def linked_nodes(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -
 
     found = components(links)
     named = stored(met.join(found, "node", "left").select(
-        "key", "band", "node", "size", "n", F.col("hubs")[0]["node"].alias("first"), F.coalesce("component", "node").alias("part")),
+        "key", "node", "size", "n", F.col("hubs")[0]["node"].alias("first"), F.coalesce("component", "node").alias("part")),
         "named-members")
     firsts = stored(named.where("node = first").select("key", "n", F.col("part").alias("main")), "first-members")
     named = stored(join_counted(named.drop("n", "first"), firsts, ["key"], "node").drop("n"), "bucket-parts")
-    mixed = stored(named.groupBy("key").agg(F.count("*").alias("n"), F.count_if(F.col("part") != F.col("main")).alias("outside")).where("outside > 0"),
-                   "mixed-buckets")
-    rows = stored(join_counted(named, mixed, ["key"], "node").withColumns(
-        {"across": F.ceil(F.col("n") / SPAN), "down": F.ceil(F.col("outside") / SPAN)}), "mixed-members")
+    outside = F.col("part") != F.col("main")
+    mixed = stored(named.groupBy("key").agg(
+        F.count("*").alias("n"), F.ceil(F.greatest(F.count("*") / SPAN, F.sum("size") / ROOM)).alias("across"),
+        F.ceil(F.greatest(F.count_if(outside) / SPAN, F.sum(F.when(outside, F.col("size"))) / ROOM)).alias("down")).where("down > 0"),
+        "mixed-buckets")
+    rows = stored(join_counted(named, mixed, ["key"], "node"), "mixed-members")
 
     def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
         return rows.withColumn(own, F.pmod(F.xxhash64("node"), own)).withColumn(every, F.explode(F.sequence(F.lit(1), every)))
 
     rows = dealt(rows.where("part <> main"), "down", "across").withColumn("across", F.col("across") - 1).withColumn(
         "other", F.lit(False)).unionByName(dealt(rows, "across", "down").withColumn("down", F.col("down") - 1).withColumn("other", F.lit(True)))
-    rows = rows.withColumn("block", F.xxhash64("key", "across", "down")).join(candidates.select("node", "bands", "sketch"), "node")
+    rows = rows.withColumn("block", F.xxhash64("key", "across", "down")).join(marked(candidates, words), "node")
     further = confirmed(alike(rows, percent), texts, places, words, percent)
     return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(further))
 
@@ -245,9 +268,9 @@ def near_duplicates(docs: DataFrame, words: int = 2, percent: int = 80) -> DataF
     rows = stored(sketched(docs, words).withColumn("row", F.monotonically_increasing_id()), "sketches")
     groups = stored(rows.where("n_shingles > 0").groupBy("content").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("n")), "distinct-sets")
-    nodes = stored(rows.join(groups.select("node"), F.col("row") == F.col("node"), "left_semi").select(
-        F.col("row").alias("node"), F.col("n_shingles").alias("size"), "bands"), "nodes")
-    texts = rows.select(F.col("row").alias("node"), "text", "bands", "sketch")
+    nodes = stored(among(rows.withColumnRenamed("row", "node"), groups, "node").select(
+        "node", F.col("n_shingles").alias("size"), "bands"), "nodes")
+    texts = rows.select(F.col("row").alias("node"), "text", "sketch")
     found = groups.join(linked_nodes(nodes, texts, words, percent), "node", "left")
     found = found.withColumn("component", F.coalesce("component", "node"))
     firsts = found.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -65,3 +65,26 @@ def test_long_texts_in_slices(monkeypatch):
 
 def test_no_rows(no_documents):
     assert minhash.near_duplicates(no_documents).count() == 0
+
+
+def test_near_copies_below_the_limit_are_seldom_compared_in_full(spark, monkeypatch):
+    """Made-up copies of one text, each with its own changes: like the original, not quite like each other."""
+    compared, confirm = [], minhash.confirmed
+
+    def counted(pairs, *rest):
+        links = confirm(pairs, *rest)
+        compared.append((pairs.count(), links.count()))
+        return links
+
+    monkeypatch.setattr(minhash, "confirmed", counted)
+    r, docs = random.Random(5), []
+    first = [str(r.randrange(10 ** 6)) for _ in range(150)]
+    for i in range(120):
+        text = list(first)
+        for place in r.sample(range(150), r.choice([11, 12, 13])):
+            text[place] = str(r.randrange(10 ** 6))
+        docs.append((i, " ".join(text)))
+    got = minhash.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted((tuple(r) for r in got.collect()), key=str) == groups(docs)
+    pairs, links = compared[1]
+    assert pairs <= links + 20
