@@ -1,6 +1,7 @@
 import pytest
 
 from starmart.llm import suffix_dedup
+from starmart.llm.workspace import stored
 
 
 def expected(rows: list[tuple[int | None, str | None]], width: int) -> dict:
@@ -46,5 +47,20 @@ def test_slices_of_one_text():
     assert len(parts) == 2 and sum(int(c.sum()) for _, c, *_ in parts) == len(data) - 99
 
 
+def test_texts_are_shuffled_once_and_not_stored_between(documents, monkeypatch, capsys):
+    tables = []
+
+    def noted(df, label):
+        tables.append(df)
+        return stored(df, label)
+
+    monkeypatch.setattr(suffix_dedup, "stored", noted)
+    found = suffix_dedup.remove_repeats(documents)
+    found.collect()
+    found.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+    assert tables and not any(kind == "binary" for table in tables for _, kind in table.dtypes)
+
+
 def test_no_rows(no_documents):
     assert suffix_dedup.remove_repeats(no_documents).count() == 0
