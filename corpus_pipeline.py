@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import decontaminate, language_id, packing, queries, simhash, suffix_dedup
-from starmart.llm.workspace import stored
+from starmart.llm.workspace import among, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,8 +56,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     rows = numbered(docs)
     found = decontaminate.find_contamination(
         rows.select(F.col("row_number").alias("doc_id"), "row.text"), queries.table(spark, folder, "benchmark"))
-    found = found.where("contaminated").select(F.col("doc_id").alias("row_number"))
-    return rows.join(found, "row_number", "left_anti").select("row.*")
+    clean = found.where("not contaminated").select(F.col("doc_id").alias("row_number"))
+    return among(rows, clean, "row_number").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
